@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracestats import session
-from tracestats.operators import menu, quality, ranking, records, timeline, totals
+from tracestats.operators import graph, menu, quality, ranking, records, sketches, timeline, totals
 from tracestats.plans import jobs
 from tracestats.sources import tables, text
 
@@ -185,6 +185,44 @@ def distinct_peers_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.distinct_peers_per_host(_records(spark, tables_dir))
 
 
+# Size distributions and summaries
+
+
+def adu_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.adu_size_histogram(_records(spark, tables_dir))
+
+
+def adu_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.adu_size_quantiles(_records(spark, tables_dir))
+
+
+def approx_distinct_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_hosts(_records(spark, tables_dir))
+
+
+def approx_distinct_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_peers(_records(spark, tables_dir))
+
+
+def approx_top_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_receivers(_records(spark, tables_dir))
+
+
+def approx_receive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_receive_counts(_records(spark, tables_dir))
+
+
+# Graph measures
+
+
+def host_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.host_components(_records(spark, tables_dir))
+
+
+def host_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.host_pagerank(_records(spark, tables_dir))
+
+
 # Time and deliveries
 
 

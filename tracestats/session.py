@@ -32,11 +32,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tracestats/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materializes ``df`` in the reliable checkpoint folder and returns a frame
-    that reads it back, so later stages and retries after a lost executor do
-    not recompute the whole plan."""
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Writes ``df`` as a Parquet table in a fresh folder under the shared
+    checkpoint folder and returns a frame that reads it back.
+
+    Later stages then start from stored data instead of the whole plan, and a
+    task retried after a lost executor rereads the table instead of
+    recomputing everything before it.  The plan runs once; an RDD checkpoint
+    would run it a second time to write its files."""
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
