@@ -22,9 +22,12 @@ def names() -> list[str]:
     return sorted(p.name[:-4] for p in _sql_dir().iterdir() if p.name.endswith(".sql") and p.name != PRELUDE)
 
 
+def with_prelude(final: str) -> str:
+    """The shared WITH block followed by a final SELECT."""
+    prelude = _sql_dir().joinpath(PRELUDE).read_text()
+    return f"{prelude}\n{final}"
+
+
 def statement(name: str) -> str:
     """One complete statement: the shared WITH block and the query's SELECT."""
-    sql_dir = _sql_dir()
-    prelude = sql_dir.joinpath(PRELUDE).read_text()
-    final = sql_dir.joinpath(f"{name}.sql").read_text()
-    return f"{prelude}\n{final}"
+    return with_prelude(_sql_dir().joinpath(f"{name}.sql").read_text())
