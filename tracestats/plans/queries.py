@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracestats import session
-from tracestats.operators import graph, menu, quality, ranking, records, sketches, timeline, totals
+from tracestats.operators import graph, menu, profiles, quality, ranking, records, sketches, timeline, totals
 from tracestats.plans import jobs
 from tracestats.sources import tables, text
 
@@ -242,6 +242,14 @@ def host_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.host_first_last_seen(_timed_records(spark, tables_dir))
 
 
+def host_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.host_traffic_clusters(_timed_records(spark, tables_dir))
+
+
+def hourly_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.hourly_volume_anomalies(_timed_records(spark, tables_dir))
+
+
 def late_records_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.adu_lines(spark, tables_dir, ("path", "line"))
     return timeline.late_records_per_file(lines, tables.trace_files(spark, tables_dir))
