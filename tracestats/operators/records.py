@@ -45,7 +45,10 @@ def parse_records(trace: DataFrame, keep: Sequence[str] = (), with_time: bool =
     token 1 in microseconds since the epoch (null when it is not a time).
     """
     keep = list(keep)
-    toks = trace.select(*keep, "line", T.tokens("line").alias("_t"))
+    # The tokens come out of a one-element generator.  Filters on the parsed
+    # fields cannot be pushed below a generator's output, so the line is
+    # split once per row instead of once per condition of a pushed filter.
+    toks = trace.select(*keep, "line", F.inline(F.array(F.struct(T.tokens("line").alias("_t")))))
     time = [T.token("_t", 1).alias("_time")] if with_time else []
     fields = toks.select(
         *keep,

@@ -4,7 +4,9 @@ Exact answers (the size histogram) are plain aggregations.  Estimates use
 mergeable summaries so that each task keeps a fixed-size state whatever its
 share of the trace, and partial states are merged after the shuffle:
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``);
+* distinct counts: HyperLogLog sketches (``hll_sketch_agg``), which keep an
+  exact list of hashed coupons while a group is small and switch to a
+  fixed register array when it grows;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``);
 * heavy hitters by bytes: Misra-Gries summaries built per partition and
   merged by key (Agarwal et al., "Mergeable summaries", 2012);
@@ -26,8 +28,10 @@ QUANTILE_PROBABILITIES = (0.5, 0.9, 0.99, 0.999)
 # percentile_approx's rank error is 1 / accuracy; 10^4 keeps it ten times
 # below the 10^-3 the quantile report promises.
 QUANTILE_ACCURACY = 10_000
-# HyperLogLog++ relative standard deviation: 1%, so a 5% error is five sigma.
-DISTINCT_RSD = 0.01
+# HyperLogLog sketch size: 2^14 registers, about 0.8% relative standard error
+# for large groups, so a 5% error is six sigma; small groups are counted from
+# exact coupon lists.
+HLL_LG_K = 14
 
 
 def adu_size_histogram(recs: DataFrame) -> DataFrame:
@@ -67,15 +71,19 @@ def _clean_hosts(recs: DataFrame) -> DataFrame:
     return R.clean_records(recs).select(F.explode(F.array("left_host", "right_host")).alias("host"))
 
 
-def approx_distinct_hosts(recs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct hosts of clean records (HyperLogLog++)."""
-    return _clean_hosts(recs).agg(F.approx_count_distinct("host", rsd).cast("double").alias("n_hosts_estimate"))
+def _hll_count(c: str, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
-def approx_distinct_peers(recs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct peers per host of clean records.  Every host keeps a
-    fixed-size HyperLogLog state per task, so a host with millions of peers
-    costs no more memory than one with two."""
+def approx_distinct_hosts(recs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated number of distinct hosts of clean records."""
+    return _clean_hosts(recs).agg(_hll_count("host", lg_k).alias("n_hosts_estimate"))
+
+
+def approx_distinct_peers(recs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct peers per host of clean records.  A host's sketch is
+    bounded by 2^lg_k registers whatever its number of peers, so a server
+    with millions of clients costs no more memory than a fixed-size state."""
     clean = R.clean_records(recs)
     pairs = clean.select(
         F.inline(
@@ -85,7 +93,7 @@ def approx_distinct_peers(recs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFra
             )
         )
     )
-    return pairs.groupBy("host").agg(F.approx_count_distinct("peer", rsd).cast("double").alias("peers_estimate"))
+    return pairs.groupBy("host").agg(_hll_count("peer", lg_k).alias("peers_estimate"))
 
 
 # Misra-Gries counters kept per task.  The summed estimate of a host is at

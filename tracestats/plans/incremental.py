@@ -81,9 +81,12 @@ def incremental_traffic_upsert(
         n_batches = min(n_batches, max_batches)
     for batch in range(n_batches):
         version = committed_version(spark, store_dir)
-        # At most files_per_batch paths: a bounded table to broadcast.
-        paths = F.broadcast(pending.where(F.col("batch") == batch).select("path"))
-        batch_lines = lines.join(paths, "path", "left_semi")
+        # A batch names at most files_per_batch paths; as a literal IN list
+        # the filter reaches the Parquet scan, which skips row groups whose
+        # path statistics rule them out instead of reading the whole table.
+        batch_paths = [r.path for r in pending.where(F.col("batch") == batch).select("path").collect()]
+        paths = spark.createDataFrame([(p,) for p in batch_paths], "path string")
+        batch_lines = lines.where(F.col("path").isin(batch_paths))
         added = totals.host_traffic(records.parse_records(batch_lines.select("line")))
         merged = (
             stored_totals(spark, store_dir)
@@ -92,5 +95,5 @@ def incremental_traffic_upsert(
             .agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_received").alias("bytes_received"))
         )
         merged.write.mode("overwrite").parquet(f"{store_dir}/totals/v={version + 1}")
-        paths.select("path").write.mode("overwrite").parquet(f"{store_dir}/processed/v={version + 1}")
+        paths.write.mode("overwrite").parquet(f"{store_dir}/processed/v={version + 1}")
     return stored_totals(spark, store_dir)
