@@ -48,10 +48,26 @@ def cache_traffic(traffic: DataFrame) -> DataFrame:
     return traffic.persist()
 
 
-def deduplicated_records(trace: DataFrame) -> DataFrame:
-    """One row per (path, line_no): a file delivered twice counts once, while
-    equal text at different positions stays."""
-    return trace.dropDuplicates(["path", "line_no"])
+def deduplicated_host_traffic(recs: DataFrame) -> DataFrame:
+    """Per-host totals counting each (path, line_no) position once, so a file
+    delivered twice is not counted twice while equal text at different
+    positions still is.  ``recs`` must carry ``path`` and ``line_no``.
+
+    Rows at one position are copies, so refused rows can be dropped and the
+    roles resolved before deduplicating: the shuffle then carries positions
+    and three small fields instead of the raw line."""
+    clean = R.with_roles(R.clean_records(recs)).select("path", "line_no", "sender", "receiver", "n_bytes")
+    once = clean.dropDuplicates(["path", "line_no"])
+    zero = F.lit(0).cast("bigint")
+    legs = once.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("sender").alias("host"), F.col("n_bytes").alias("bytes_sent"), zero.alias("bytes_received")),
+                F.struct(F.col("receiver").alias("host"), zero.alias("bytes_sent"), F.col("n_bytes").alias("bytes_received")),
+            )
+        )
+    )
+    return _sum_legs(legs)
 
 
 def host_summary(recs: DataFrame) -> DataFrame:

@@ -44,9 +44,10 @@ def committed_version(spark: SparkSession, store_dir: str) -> int:
     return int(row[0]) if row and row[0] is not None else 0
 
 
-def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Per-host totals of the newest committed version."""
-    version = committed_version(spark, store_dir)
+def stored_totals(spark: SparkSession, store_dir: str, version: int | None = None) -> DataFrame:
+    """Per-host totals of a committed version, by default the newest."""
+    if version is None:
+        version = committed_version(spark, store_dir)
     if version == 0:
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return spark.read.schema(TOTALS_SCHEMA).parquet(f"{store_dir}/totals/v={version}")
@@ -67,7 +68,7 @@ def incremental_traffic_upsert(
     lines: DataFrame,
     files: DataFrame,
     store_dir: str,
-    files_per_batch: int = 8,
+    files_per_batch: int = 16,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Folds pending files into the store batch by batch and returns the
@@ -79,8 +80,8 @@ def incremental_traffic_upsert(
     n_batches = 0 if last is None else int(last) + 1
     if max_batches is not None:
         n_batches = min(n_batches, max_batches)
+    version = committed_version(spark, store_dir)
     for batch in range(n_batches):
-        version = committed_version(spark, store_dir)
         # A batch names at most files_per_batch paths; as a literal IN list
         # the filter reaches the Parquet scan, which skips row groups whose
         # path statistics rule them out instead of reading the whole table.
@@ -89,11 +90,12 @@ def incremental_traffic_upsert(
         batch_lines = lines.where(F.col("path").isin(batch_paths))
         added = totals.host_traffic(records.parse_records(batch_lines.select("line")))
         merged = (
-            stored_totals(spark, store_dir)
+            stored_totals(spark, store_dir, version)
             .unionByName(added)
             .groupBy("host")
             .agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_received").alias("bytes_received"))
         )
         merged.write.mode("overwrite").parquet(f"{store_dir}/totals/v={version + 1}")
         paths.write.mode("overwrite").parquet(f"{store_dir}/processed/v={version + 1}")
+        version += 1
     return stored_totals(spark, store_dir)

@@ -86,8 +86,8 @@ def host_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-host totals counting each (path, line_no) once."""
-    lines = totals.deduplicated_records(tables.adu_lines(spark, tables_dir))
-    return totals.host_traffic(records.parse_records(lines.select("line")))
+    recs = records.parse_records(tables.adu_lines(spark, tables_dir), keep=("path", "line_no"))
+    return totals.deduplicated_host_traffic(recs)
 
 
 def one_way_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
