@@ -82,3 +82,12 @@ def test_pagerank_matches_dense_power_method(spark, lines_df):
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1) < 1e-6
     assert all(abs(got[h] - want[h]) <= 1e-3 * want[h] for h in want)
+
+
+def test_pagerank_on_trace_within_tolerance(spark):
+    recs = records.parse_records(tables.trace_lines(spark, tables_dir("sf0.001")))
+    roles = records.with_roles(records.clean_records(recs)).select("sender", "receiver").collect()
+    want = dense_pagerank([(r.sender, r.receiver) for r in roles])
+    got = {r.host: r.rank for r in graph.host_pagerank(recs).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[h] - want[h]) <= 1e-3 * want[h] for h in want)
