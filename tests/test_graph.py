@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from conftest import tables_dir
+from datasets import tables_dir
 from tracestats.operators import graph, records
 from tracestats.sources import tables
 

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import tables_dir
+from datasets import tables_dir
 from tracestats.operators import records, totals
 from tracestats.plans import incremental
 from tracestats.sources import tables

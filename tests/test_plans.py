@@ -4,7 +4,7 @@ Python evaluation in the JVM-side operators."""
 
 import pytest
 
-from conftest import tables_dir
+from datasets import tables_dir
 from tracestats.plans import queries
 
 

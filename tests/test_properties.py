@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reference_parser import parse
+from line_rules import parse
 from tracestats.operators import records, totals
 
 HOSTS = ["10.0.0.1", "10.0.0.2", "192.0.2.7", "198.18.0.10", "a.b.c.d", "10.0.0", "...", "", "10.0.0.1.5"]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from datasets import tables_dir
 from tracestats.operators import records, sketches, totals
 from tracestats.sources import tables
 

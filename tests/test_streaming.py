@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from datasets import tables_dir
 from tracestats.operators import ranking, records, totals
 from tracestats.sources import tables
 from tracestats.streaming import hourly, ingest, sources

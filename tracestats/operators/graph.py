@@ -117,8 +117,8 @@ def host_pagerank(
     dangling flag together.  Ranks are cached per round and written to the
     shared checkpoint folder every ``CUT_EVERY`` rounds, which bounds the plan
     depth and the work a lost executor can cost.  Stops when the largest
-    change of any rank, times N, is below ``tolerance``; the iteration
-    contracts by the damping factor, and on host graphs the remaining
+    change of any rank, times N, is below ``tolerance``; each round
+    shrinks the error by the damping factor, and on host graphs the remaining
     relative error of every rank is about a hundredth of the last change
     times N (below 1e-6 for the default)."""
     clean = R.with_roles(R.clean_records(recs))

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries, as DuckDB statements over the same tables.
+"""Expected results of the queries, stated as DuckDB statements over the same tables.
 
 Each statement is the shared ``trace_records.sql`` WITH block followed by the
 query's own final SELECT in ``sql/<query>.sql``.  They state what a query
@@ -18,7 +18,7 @@ def _sql_dir():
 
 
 def names() -> list[str]:
-    """Queries that have a reference statement."""
+    """Queries that have an expected-result statement."""
     return sorted(p.name[:-4] for p in _sql_dir().iterdir() if p.name.endswith(".sql") and p.name != PRELUDE)
 
 

@@ -1,5 +1,5 @@
 -- Typed trace records and per-host totals, written for DuckDB over the tables
--- adu_lines, trace_files and menu_requests.  Every reference statement starts
+-- adu_lines, trace_files and menu_requests.  Every expected-result statement starts
 -- with this WITH block and adds one final SELECT.
 WITH tokens AS (
   SELECT path, line_no, line, string_split(rtrim(line, ' '), ' ') AS t FROM adu_lines
