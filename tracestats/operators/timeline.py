@@ -181,3 +181,49 @@ def link_hourly_traffic(recs: DataFrame, files: DataFrame) -> DataFrame:
         F.sum("n_clean").alias("n_clean"),
         F.coalesce(F.sum("clean_bytes"), F.lit(0).cast("bigint")).alias("clean_bytes"),
     )
+
+
+SESSION_GAP_SECONDS = 1800
+MICROS_PER_MINUTE = 60 * T.MICROS_PER_SECOND
+
+
+def host_activity_sessions(recs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Runs of activity per host in clean timed records: a new run starts when
+    more than ``gap_seconds`` of record time pass without the host in any
+    record.  One row per run: host, session_start, session_end, n_records,
+    bytes_sent, bytes_received.
+
+    Records are first summed per (host, minute) with the first and last time
+    in the minute; with a gap of a minute or more, runs never split inside a
+    minute, so the run boundaries computed from those rows are exact.  The
+    ordered pass then sees at most one row per host and minute of capture,
+    however many lines the busiest host has."""
+    if gap_seconds < 60:
+        raise ValueError("gap_seconds must be at least 60")
+    minute = F.floor(F.col("record_micros") / F.lit(MICROS_PER_MINUTE)).cast("bigint")
+    per_minute = (
+        _host_sides(recs)
+        .groupBy("host", minute.alias("minute"))
+        .agg(
+            F.min("record_micros").alias("first_micros"),
+            F.max("record_micros").alias("last_micros"),
+            F.count(F.lit(1)).alias("n_records"),
+            F.sum("bytes_sent").alias("bytes_sent"),
+            F.sum("bytes_received").alias("bytes_received"),
+        )
+    )
+    by_host = Window.partitionBy("host").orderBy("minute")
+    gap = F.col("first_micros") - F.lag("last_micros").over(by_host)
+    starts = per_minute.withColumn(
+        "_new", F.when(gap.isNull() | (gap > F.lit(gap_seconds * T.MICROS_PER_SECOND)), 1).otherwise(0)
+    )
+    numbered = starts.withColumn(
+        "_run", F.sum("_new").over(by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("host", "_run").agg(
+        T.micros_to_timestamp(F.min("first_micros")).alias("session_start"),
+        T.micros_to_timestamp(F.max("last_micros")).alias("session_end"),
+        F.sum("n_records").alias("n_records"),
+        F.sum("bytes_sent").alias("bytes_sent"),
+        F.sum("bytes_received").alias("bytes_received"),
+    ).drop("_run")

@@ -212,3 +212,26 @@ def subnet_traffic_rollup(traffic: DataFrame) -> DataFrame:
         F.sum("bytes_received").alias("bytes_received"),
         F.count(F.lit(1)).alias("n_hosts"),
     )
+
+
+def service_port_traffic(recs: DataFrame) -> DataFrame:
+    """Traffic per service port: the port of the right endpoint, which a
+    monitor writes on the server side.  Per port: clean records, bytes sent
+    towards it (``>``) and from it (``<``), and exact numbers of distinct
+    server and client hosts, each counted by a two-step grouping."""
+    clean = R.clean_records(recs).select(
+        T.port_of("right_endpoint").alias("port"), "left_host", "right_host", "direction", "n_bytes"
+    )
+    zero = F.lit(0).cast("bigint")
+    per_port = clean.groupBy("port").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum(F.when(F.col("direction") == ">", F.col("n_bytes")).otherwise(zero)).alias("bytes_to_service"),
+        F.sum(F.when(F.col("direction") == "<", F.col("n_bytes")).otherwise(zero)).alias("bytes_from_service"),
+    )
+    servers = clean.groupBy("port", "right_host").agg(F.lit(1).alias("_one")).groupBy("port").agg(
+        F.count(F.lit(1)).alias("n_servers")
+    )
+    clients = clean.groupBy("port", "left_host").agg(F.lit(1).alias("_one")).groupBy("port").agg(
+        F.count(F.lit(1)).alias("n_clients")
+    )
+    return per_port.join(servers, "port").join(clients, "port")

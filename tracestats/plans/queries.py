@@ -102,6 +102,10 @@ def endpoint_port_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.endpoint_port_traffic(_records(spark, tables_dir))
 
 
+def service_port_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.service_port_traffic(_records(spark, tables_dir))
+
+
 def subnet_traffic_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.subnet_traffic_rollup(_traffic(spark, tables_dir))
 
@@ -250,6 +254,10 @@ def hourly_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.hourly_volume_anomalies(_timed_records(spark, tables_dir))
 
 
+def host_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.host_activity_sessions(_timed_records(spark, tables_dir))
+
+
 def late_records_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.adu_lines(spark, tables_dir, ("path", "line"))
     return timeline.late_records_per_file(lines, tables.trace_files(spark, tables_dir))
