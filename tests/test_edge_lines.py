@@ -68,3 +68,11 @@ def test_all_edge_lines_together_partition(lines_df):
     assert clean + rejected == len(CASES)
     counts = {r.host: r.n for r in totals.host_counts(recs).collect()}
     assert sum(counts.values()) == 2 * sum(1 for c in CASES if c[1])
+
+
+def test_null_line_is_refused_and_unused(spark):
+    recs = records.parse_records(spark.createDataFrame([(None,), ("ADU: 1.0 10.0.0.1.5 > 192.0.2.7.80 10",)], "line string"))
+    assert sorted((r.reject_reason or "") for r in recs.collect()) == ["", "too_few_tokens"]
+    assert records.endpoint_hosts(recs).count() == 2
+    assert records.receiver_hosts(recs).count() == 1
+    assert records.traffic_legs(recs).count() == 2

@@ -112,9 +112,10 @@ def reject_reason(
     right_endpoint: Column | str = "right_endpoint",
     n_bytes: Column | str = "n_bytes",
 ) -> Column:
-    """First failed shape check of the byte job, or null for a clean line."""
+    """First failed shape check of the byte job, or null for a clean line.
+    A null line has no tokens, so it fails the first check."""
     return (
-        F.when(_col(n_tokens) < 6, F.lit("too_few_tokens"))
+        F.when(F.coalesce(_col(n_tokens), F.lit(0)) < 6, F.lit("too_few_tokens"))
         .when(~_col(tag).contains("ADU"), F.lit("not_adu"))
         .when(~has_five_parts(left_endpoint), F.lit("bad_left_endpoint"))
         .when(~has_five_parts(right_endpoint), F.lit("bad_right_endpoint"))
