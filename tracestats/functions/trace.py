@@ -28,7 +28,8 @@ REJECT_REASONS = (
 )
 
 # A size field: an optional sign, then ASCII digits only.  \A and \z anchor the
-# whole token; Java's $ would also match before a trailing carriage return.
+# whole token; a bare $ would also match before a trailing line terminator
+# such as a carriage return.
 SIZE_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # A record time: ASCII digits, optionally a dot and one to six fraction digits.
