@@ -33,7 +33,7 @@ def test_uncommitted_version_is_written_again(spark):
     incremental.incremental_traffic_upsert(spark, lines, files, store, files_per_batch=4, max_batches=1)
     # A stop between the totals write and the commit leaves a version with no path log.
     stray = incremental.stored_totals(spark, store).limit(3)
-    stray.write.parquet(os.path.join(store, "totals", "v=2"))
+    stray.write.parquet(os.path.join(store, "totals", "v=2-stopped"))
     assert incremental.committed_version(spark, store) == 1
     final = incremental.incremental_traffic_upsert(spark, lines, files, store, files_per_batch=4)
     assert rows(final) == rows(totals.host_traffic(records.parse_records(lines.select("line"))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from datasets import tables_dir
 from tracestats.operators import ranking, records, totals
 from tracestats.sources import tables
-from tracestats.streaming import hourly, ingest, sources
+from tracestats.streaming import hourly, ingest, runner, sources
 from tracestats.streaming import totals as stotals
 
 
@@ -76,8 +76,7 @@ def test_top_senders_published_every_batch(spark, lines, landing):
     got, out = two_runs(spark, landing, stotals.streaming_top_senders)
     want = ranking.top_senders(totals.host_traffic(records.parse_records(lines)), 10)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
-    history = spark.read.parquet(os.path.join(out, "history"))
-    assert history.select("batch_id").distinct().count() >= 2
+    assert runner.BatchOutputs(out).committed(spark).count() >= 2
 
 
 def test_receiver_alerts_fire_once(spark, lines, landing):
@@ -87,7 +86,8 @@ def test_receiver_alerts_fire_once(spark, lines, landing):
     got, out = two_runs(spark, landing, run)
     traffic = totals.host_traffic(records.parse_records(lines))
     assert rows(got) == rows(traffic.where(F.col("bytes_received") >= 100_000_000).select("host", "bytes_received"))
-    alerts = spark.read.parquet(os.path.join(out, "alerts"))
+    alerts = runner.BatchOutputs(os.path.join(out, "alerts")).read_all(spark, stotals.ALERT_SCHEMA)
+    assert alerts.count() > 0
     assert alerts.groupBy("host").count().where("count > 1").count() == 0
 
 
@@ -109,3 +109,15 @@ def test_hourly_watermark_closes_hours_and_drops_late_records(spark, lines):
     assert set(closed) <= set(exact)
     assert all(closed[h][0] <= exact[h][0] for h in closed)
     assert sum(v[0] for v in closed.values()) < sum(v[0] for v in exact.values())
+
+
+def test_replayed_batch_output_counts_once(spark):
+    outs = runner.BatchOutputs(os.path.join(tempfile.mkdtemp(prefix="run-"), "out"))
+    df = spark.createDataFrame([("a", 1)], "host string, n bigint")
+    outs.write(df, 0)
+    # A restart replays batch 0 from a new run, then runs batch 1.
+    replay = runner.BatchOutputs(outs.root)
+    replay.write(df, 0)
+    replay.write(spark.createDataFrame([("b", 2)], "host string, n bigint"), 1)
+    assert sorted(tuple(r) for r in replay.read_all(spark, df.schema).collect()) == [("a", 1), ("b", 2)]
+    assert [tuple(r) for r in replay.read_latest(spark, df.schema).collect()] == [("b", 2)]

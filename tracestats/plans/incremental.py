@@ -2,20 +2,24 @@
 
 The store is a folder with two tables:
 
-* ``totals/v=<k>``: the per-host totals after commit ``k``;
-* ``processed/v=<k>``: the paths folded in by commit ``k``.
+* ``totals/v=<k>-<run>``: the per-host totals written as version ``k``;
+* ``processed/v=<k>/run=<run>``: the paths folded in by commit ``k``, each
+  row also naming the totals folder of that version.
 
 A batch reads the newest committed totals, adds the batch's per-host totals
 in one grouped union (new hosts are inserted, known hosts summed), writes
-the result as version ``k+1`` and only then records its paths under
-``processed/v=<k+1>``.  That second write is the commit: a version whose
-path log is missing was never committed and is simply written again by the
-next run, so a stop at any point neither loses nor double-counts a file.
-Files are taken in order of their first arrival in the delivery log.
+the result to a fresh folder and only then records its paths in the log.
+That second write is the commit: totals whose paths were never logged were
+never committed, and the next run writes version ``k`` again in a folder of
+its own.  Nothing in the store is ever overwritten or deleted, and a stop at
+any point neither loses nor double-counts a file.  Files are taken in order
+of their first arrival in the delivery log.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -31,7 +35,14 @@ TOTALS_SCHEMA = StructType(
         StructField("bytes_received", LongType(), True),
     ]
 )
-PROCESSED_SCHEMA = StructType([StructField("path", StringType(), True), StructField("v", LongType(), True)])
+PROCESSED_SCHEMA = StructType(
+    [
+        StructField("path", StringType(), True),
+        StructField("totals", StringType(), True),
+        StructField("v", LongType(), True),
+        StructField("run", StringType(), True),
+    ]
+)
 
 
 def _processed(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -50,7 +61,8 @@ def stored_totals(spark: SparkSession, store_dir: str, version: int | None = Non
         version = committed_version(spark, store_dir)
     if version == 0:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{store_dir}/totals/v={version}")
+    folder = _processed(spark, store_dir).where(F.col("v") == version).select("totals").first()[0]
+    return spark.read.schema(TOTALS_SCHEMA).parquet(folder)
 
 
 def pending_files(spark: SparkSession, files: DataFrame, store_dir: str, files_per_batch: int) -> DataFrame:
@@ -81,12 +93,14 @@ def incremental_traffic_upsert(
     if max_batches is not None:
         n_batches = min(n_batches, max_batches)
     version = committed_version(spark, store_dir)
+    run = uuid.uuid4().hex
     for batch in range(n_batches):
         # A batch names at most files_per_batch paths; as a literal IN list
         # the filter reaches the Parquet scan, which skips row groups whose
         # path statistics rule them out instead of reading the whole table.
         batch_paths = [r.path for r in pending.where(F.col("batch") == batch).select("path").collect()]
-        paths = spark.createDataFrame([(p,) for p in batch_paths], "path string")
+        totals_folder = f"{store_dir}/totals/v={version + 1}-{run}"
+        paths = spark.createDataFrame([(p, totals_folder) for p in batch_paths], "path string, totals string")
         batch_lines = lines.where(F.col("path").isin(batch_paths))
         added = totals.host_traffic(records.parse_records(batch_lines.select("line")))
         merged = (
@@ -95,7 +109,7 @@ def incremental_traffic_upsert(
             .groupBy("host")
             .agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_received").alias("bytes_received"))
         )
-        merged.write.mode("overwrite").parquet(f"{store_dir}/totals/v={version + 1}")
-        paths.write.mode("overwrite").parquet(f"{store_dir}/processed/v={version + 1}")
+        merged.write.parquet(totals_folder)
+        paths.write.parquet(f"{store_dir}/processed/v={version + 1}/run={run}")
         version += 1
     return stored_totals(spark, store_dir)

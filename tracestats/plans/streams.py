@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracestats import session
 from tracestats.plans import incremental
 from tracestats.sources import tables
-from tracestats.streaming import ingest, menu, sources, totals
+from tracestats.streaming import ingest, menu, runner, sources, totals
 
 
 def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -57,9 +57,14 @@ def streaming_menu_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keeps the per-host totals table current from the trace stream and
     answers the request stream against it."""
     out, ck = _dirs(spark, "streaming_menu_answers")
-    totals.streaming_traffic_totals(sources.adu_lines_stream(spark, tables_dir), f"{out}/totals", f"{ck}/totals")
+    lines = sources.adu_lines_stream(spark, tables_dir)
+    totals.streaming_traffic_totals(lines, f"{out}/totals", f"{ck}/totals")
+
+    def current_totals() -> DataFrame:
+        return runner.BatchOutputs(f"{out}/totals").read_latest(spark, totals.TRAFFIC_SCHEMA)
+
     return menu.answer_requests_stream(
-        sources.menu_requests_stream(spark, tables_dir), f"{out}/totals", f"{out}/answers", f"{ck}/answers"
+        sources.menu_requests_stream(spark, tables_dir), current_totals, f"{out}/answers", f"{ck}/answers"
     )
 
 

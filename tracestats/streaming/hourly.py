@@ -4,7 +4,8 @@ Record time comes from the line itself.  The watermark trails the largest
 record time seen by the allowed lateness; an hour is final (and written
 once, in append mode) when the watermark passes its end, and records older
 than the watermark are dropped instead of reopening a closed hour.  Spark
-keeps the open hours in the checkpointed state store.
+keeps the open hours in the checkpointed state store, and closed hours are
+appended through the Parquet file sink, exactly once.
 """
 
 from __future__ import annotations
@@ -34,8 +35,5 @@ def streaming_hourly_traffic_watermark(
         .select(F.col("hour.start").alias("hour_start"), "n_records", "n_bytes")
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(runner.batch_path(out_dir, batch_id))
-
-    runner.run(hourly, write, checkpoint_dir, "append")
+    runner.run_to_files(hourly, out_dir, checkpoint_dir)
     return lines.sparkSession.read.parquet(out_dir).select("hour_start", "n_records", "n_bytes")

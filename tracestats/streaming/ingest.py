@@ -1,70 +1,49 @@
 """Stateless streaming ingest: typed clean records and a quarantine.
 
-Every micro-batch is parsed once and split in two: clean records go on to
-the record table, refused lines with their reason to the quarantine.  Each
-batch overwrites only its own ``batch_id=<k>`` folder in both tables, so a
-batch replayed after a restart neither loses nor repeats rows, and the
-checkpoint's offset log makes sure no file is skipped.
+Two streaming queries read the same source: one appends clean records to
+the record table, the other appends refused lines with their reason to the
+quarantine.  Both write through Structured Streaming's Parquet file sink,
+whose metadata log commits each batch's files exactly once, so a restart
+neither loses nor repeats rows, and the checkpoint's offset log makes sure
+no file is skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tracestats.operators import records
 from tracestats.streaming import runner
 
-QUARANTINE_SCHEMA = StructType(
-    [
-        StructField("path", StringType(), True),
-        StructField("line_no", LongType(), True),
-        StructField("line", StringType(), True),
-        StructField("reject_reason", StringType(), True),
-    ]
-)
-
-CLEAN_SCHEMA = StructType(
-    [
-        StructField("path", StringType(), True),
-        StructField("line_no", LongType(), True),
-        StructField("sender", StringType(), True),
-        StructField("receiver", StringType(), True),
-        StructField("n_bytes", LongType(), True),
-    ]
-)
-
-
-def _split_writer(clean_dir: str, quarantine_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = records.with_roles(records.parse_records(batch, keep=("path", "line_no"))).persist()
-        try:
-            records.rejected_lines(parsed, keep=("path", "line_no")).write.mode("overwrite").parquet(
-                runner.batch_path(quarantine_dir, batch_id)
-            )
-            records.clean_records(parsed).select(*CLEAN_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-                runner.batch_path(clean_dir, batch_id)
-            )
-        finally:
-            parsed.unpersist()
-
-    return write
+CLEAN_COLUMNS = ("path", "line_no", "sender", "receiver", "n_bytes")
+QUARANTINE_COLUMNS = ("path", "line_no", "line", "reject_reason")
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    return records.with_roles(records.parse_records(lines, keep=("path", "line_no")))
+
+
+def quarantine_stream(lines: DataFrame) -> DataFrame:
+    return records.rejected_lines(_parsed(lines), keep=("path", "line_no"))
+
+
+def clean_stream(lines: DataFrame) -> DataFrame:
+    return records.clean_records(_parsed(lines)).select(*CLEAN_COLUMNS)
 
 
 def _ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> tuple[DataFrame, DataFrame]:
     clean_dir, quarantine_dir = f"{out_dir}/records", f"{out_dir}/quarantine"
-    runner.run(lines, _split_writer(clean_dir, quarantine_dir), checkpoint_dir, "append")
+    runner.run_to_files(quarantine_stream(lines), quarantine_dir, f"{checkpoint_dir}/quarantine")
+    runner.run_to_files(clean_stream(lines), clean_dir, f"{checkpoint_dir}/records")
     spark = lines.sparkSession
-    clean = runner.read_or_empty(spark, clean_dir, CLEAN_SCHEMA).select(*CLEAN_SCHEMA.fieldNames())
-    quarantine = runner.read_or_empty(spark, quarantine_dir, QUARANTINE_SCHEMA).select(
-        *QUARANTINE_SCHEMA.fieldNames()
-    )
+    clean = spark.read.parquet(clean_dir).select(*CLEAN_COLUMNS)
+    quarantine = spark.read.parquet(quarantine_dir).select(*QUARANTINE_COLUMNS)
     return clean, quarantine
 
 
 def streaming_quarantine(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Appends every streamed line that fails the shape checks to the
-    quarantine table (clean lines go to the record table) and returns the
+    quarantine table (clean lines go on to the record table) and returns the
     quarantine."""
     return _ingest(lines, out_dir, checkpoint_dir)[1]
 

@@ -7,22 +7,36 @@ table as it stands when the batch runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tracestats.operators import menu
 from tracestats.streaming import runner
 
 
-def answer_requests_stream(requests: DataFrame, totals_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Answers every streamed request batch against the current totals in
-    ``totals_dir``; answers of batch ``k`` are written to their own folder."""
+ANSWER_SCHEMA = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("position", IntegerType()),
+        StructField("host", StringType()),
+        StructField("bytes_sent", LongType()),
+        StructField("bytes_received", LongType()),
+    ]
+)
+
+
+def answer_requests_stream(
+    requests: DataFrame, current_totals: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str
+) -> DataFrame:
+    """Answers every streamed request batch against ``current_totals()`` as it
+    stands when the batch runs; each batch's answers are committed once."""
     spark = requests.sparkSession
+    answers = runner.BatchOutputs(out_dir)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        totals = spark.read.parquet(totals_dir)
-        menu.interactive_menu_session(batch, totals).write.mode("overwrite").parquet(
-            runner.batch_path(out_dir, batch_id)
-        )
+        answers.write(menu.interactive_menu_session(batch, current_totals()), batch_id)
 
     runner.run(requests, answer, checkpoint_dir, "append")
-    return spark.read.parquet(out_dir).select(*menu.ANSWER_COLUMNS)
+    return answers.read_all(spark, ANSWER_SCHEMA).select(*menu.ANSWER_COLUMNS)

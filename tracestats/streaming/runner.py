@@ -1,20 +1,28 @@
-"""Starting micro-batch queries and running them until their input is done.
+"""Starting micro-batch queries and keeping their outputs exactly once.
 
-Every query here writes through ``foreachBatch`` and makes each batch's
-write idempotent (a batch overwrites its own output, or the whole snapshot),
-so a batch that is replayed after a restart from the checkpoint leaves the
-output as if it had run once.  ``availableNow`` processes all input present
-at start, in as many micro-batches as the source limits allow, then stops.
+Outputs never overwrite or delete anything.  Append-only results go to
+Structured Streaming's file sink, whose metadata log makes every committed
+file visible exactly once.  Results computed per micro-batch in
+``foreachBatch`` (snapshots of running totals, alerts, answers) are written
+to a fresh folder per batch and run, then registered in an append-only
+commit log of (batch_id, folder).  A batch replayed after a restart writes a
+second, identical folder; readers take one folder per batch id, so the
+replay changes nothing.  ``availableNow`` processes all input present at
+start, in as many micro-batches as the source limits allow, then stops.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False), StructField("folder", StringType(), False)])
 
 
 def start(
@@ -23,29 +31,42 @@ def start(
     checkpoint_dir: str,
     output_mode: str = "append",
     available_now: bool = True,
-    name: str | None = None,
 ) -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).option(
         "checkpointLocation", checkpoint_dir
     )
-    if name:
-        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def _wait(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    exc = query.exception()
+    if exc is not None:
+        raise exc
+
+
 def run(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     output_mode: str = "append",
 ) -> None:
-    """Processes everything available now and waits until the query stops."""
-    query = start(stream, on_batch, checkpoint_dir, output_mode)
-    query.awaitTermination()
-    exc = query.exception()
-    if exc is not None:
-        raise exc
+    """Processes everything available now through ``on_batch`` and waits."""
+    _wait(start(stream, on_batch, checkpoint_dir, output_mode))
+
+
+def run_to_files(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Appends the stream's rows to a Parquet file sink and waits."""
+    query = (
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _wait(query)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -56,5 +77,43 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+class BatchOutputs:
+    """Per-batch result folders under ``root`` with their commit log.
+
+    ``write`` stores one batch's result in a fresh folder and then appends
+    the (batch_id, folder) row that commits it; ``committed`` gives one folder
+    per batch id."""
+
+    def __init__(self, root: str):
+        self.root = root
+        self.run_id = uuid.uuid4().hex
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        folder = f"{self.root}/data/{batch_id:012d}-{self.run_id}"
+        df.write.parquet(folder)
+        commit = df.sparkSession.createDataFrame([(int(batch_id), folder)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+
+    def committed(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        log = read_or_empty(spark, f"{self.root}/commits", COMMIT_SCHEMA)
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        return log.groupBy("batch_id").agg(F.min("folder").alias("folder"))
+
+    def _folders(self, spark: SparkSession, before: int | None = None) -> list[str]:
+        # One short path per committed batch: metadata, never data rows.
+        return [r.folder for r in self.committed(spark, before).orderBy("batch_id").collect()]
+
+    def read_all(self, spark: SparkSession, schema: StructType, before: int | None = None) -> DataFrame:
+        """The union of every committed batch's result."""
+        folders = self._folders(spark, before)
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*folders)
+
+    def read_latest(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The result of the newest committed batch (a snapshot)."""
+        row = self.committed(spark).orderBy(F.col("batch_id").desc()).select("folder").first()
+        if row is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(row.folder)

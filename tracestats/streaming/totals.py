@@ -3,7 +3,9 @@
 The aggregations are ordinary ``groupBy`` plans on a streaming DataFrame:
 Spark keeps the running sums in its checkpointed state store, so a restart
 resumes from the last committed batch and no line is counted twice.  Each
-batch publishes the complete current result as a snapshot table.
+batch publishes the complete current result as a snapshot (see
+:class:`tracestats.streaming.runner.BatchOutputs`); the newest committed
+snapshot is the current answer.
 """
 
 from __future__ import annotations
@@ -16,16 +18,11 @@ from tracestats.operators import ranking, records, totals
 from tracestats.streaming import runner
 
 
-def _snapshot_writer(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-
-    return write
-
-
 def _run_snapshot(lines: DataFrame, aggregate, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    runner.run(aggregate(records.parse_records(lines)), _snapshot_writer(out_dir), checkpoint_dir, "complete")
-    return lines.sparkSession.read.parquet(out_dir)
+    result = aggregate(records.parse_records(lines))
+    snapshots = runner.BatchOutputs(out_dir)
+    runner.run(result, snapshots.write, checkpoint_dir, "complete")
+    return snapshots.read_latest(lines.sparkSession, result.schema)
 
 
 def streaming_traffic_totals(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -45,57 +42,61 @@ def streaming_receive_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str
 
 def streaming_top_senders(lines: DataFrame, out_dir: str, checkpoint_dir: str, n: int = 10) -> DataFrame:
     """Keeps per-host totals in state and, after every batch, publishes the
-    current top ``n`` senders to ``out_dir/top`` (and to a per-batch history
-    under ``out_dir/history``)."""
+    current top ``n`` senders; the committed batches under ``out_dir`` are the
+    history, the newest one the current list."""
     n = ranking.check_top_n(n)
+    traffic = totals.host_traffic(records.parse_records(lines))
+    published = runner.BatchOutputs(out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        top = ranking.top_senders(batch, n)
-        top.write.mode("overwrite").parquet(f"{out_dir}/top")
-        top.write.mode("overwrite").parquet(runner.batch_path(f"{out_dir}/history", batch_id))
+        published.write(ranking.top_senders(batch, n), batch_id)
 
-    runner.run(totals.host_traffic(records.parse_records(lines)), publish, checkpoint_dir, "complete")
-    return lines.sparkSession.read.parquet(f"{out_dir}/top").orderBy(*ranking.by_measure("bytes_sent"))
+    runner.run(traffic, publish, checkpoint_dir, "complete")
+    schema = StructType([StructField("host", StringType()), StructField("bytes_sent", LongType())])
+    return published.read_latest(lines.sparkSession, schema).orderBy(*ranking.by_measure("bytes_sent"))
 
 
-ALERT_SCHEMA = StructType(
+TRAFFIC_SCHEMA = StructType(
     [
         StructField("host", StringType(), True),
-        StructField("alert_bytes_received", LongType(), True),
-        StructField("batch_id", LongType(), True),
+        StructField("bytes_sent", LongType(), True),
+        StructField("bytes_received", LongType(), True),
     ]
 )
 
+ALERT_SCHEMA = StructType(
+    [StructField("host", StringType(), True), StructField("alert_bytes_received", LongType(), True)]
+)
+
 
 def streaming_receiver_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str, mb: int = 1500) -> DataFrame:
     """One alert per host when its running received bytes first reach ``mb``
-    x 10^6.  Alerts of batch ``k`` are those hosts over the threshold that no
-    batch before ``k`` alerted; batch ``k`` overwrites only its own alert
-    folder, so a replayed batch writes the same alerts again.  Returns the
-    alerted hosts whose final total is still at or above the threshold, with
-    that final total."""
+    x 10^6.  The alerts of batch ``k`` are the hosts over the threshold that no
+    committed batch before ``k`` alerted, so a replayed batch computes the
+    same alerts again.  Returns the alerted hosts whose final total is still
+    at or above the threshold, with that final total."""
     mb = ranking._require_int(mb, "mb", ranking.RECEIVER_MB_MIN)
     threshold = mb * ranking.BYTES_PER_MB
     spark = lines.sparkSession
-    alerts_dir, totals_dir = f"{out_dir}/alerts", f"{out_dir}/totals"
+    traffic = totals.host_traffic(records.parse_records(lines))
+    alerts = runner.BatchOutputs(f"{out_dir}/alerts")
+    snapshots = runner.BatchOutputs(f"{out_dir}/totals")
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(totals_dir)
-            earlier = runner.read_or_empty(spark, alerts_dir, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
+            snapshots.write(batch, batch_id)
+            earlier = alerts.read_all(spark, ALERT_SCHEMA, before=batch_id)
             fresh = batch.where(F.col("bytes_received") >= F.lit(threshold)).join(
                 earlier.select("host"), "host", "left_anti"
             )
-            fresh.select("host", F.col("bytes_received").alias("alert_bytes_received")).write.mode(
-                "overwrite"
-            ).parquet(runner.batch_path(alerts_dir, batch_id))
+            alerts.write(fresh.select("host", F.col("bytes_received").alias("alert_bytes_received")), batch_id)
         finally:
             batch.unpersist()
 
-    runner.run(totals.host_traffic(records.parse_records(lines)), alert, checkpoint_dir, "complete")
-    alerted = runner.read_or_empty(spark, alerts_dir, ALERT_SCHEMA).select("host")
-    final = spark.read.parquet(totals_dir)
+    runner.run(traffic, alert, checkpoint_dir, "complete")
+    final = snapshots.read_latest(spark, traffic.schema)
+    alerted = alerts.read_all(spark, ALERT_SCHEMA).select("host")
     return final.join(alerted, "host").where(F.col("bytes_received") >= F.lit(threshold)).select(
         "host", "bytes_received"
     )
