@@ -8,6 +8,7 @@ import pytest
 
 from tracestats.operators import records, totals
 
+# Made up for the test: deliberately malformed lines with invented addresses.
 CASES = [
     ("ADU: 1.0 10.0.0.1.5 > 192.0.2.7.80 10", ["10.0.0.1", "192.0.2.7"], "192.0.2.7", None, 10),
     ("xADUx 1.0 10.0.0.1.5 < 192.0.2.7.80 10", ["10.0.0.1", "192.0.2.7"], "10.0.0.1", None, 10),

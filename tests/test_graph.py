@@ -29,7 +29,8 @@ def union_find(pairs):
 
 
 def chain_lines(n):
-    """A long path graph plus a separate triangle and a self loop."""
+    """A long path graph plus a separate triangle and a self loop (made up for
+    the test, with invented addresses)."""
     hosts = [f"10.{i // 65536}.{(i // 256) % 256}.{i % 256}" for i in range(n)]
     lines = [f"ADU: 1.0 {hosts[i]}.1 > {hosts[i + 1]}.2 10" for i in range(n - 1)]
     lines += ["ADU: 1.0 192.0.2.1.1 > 192.0.2.2.2 5", "ADU: 1.0 192.0.2.2.1 < 192.0.2.3.2 5",

@@ -8,6 +8,7 @@ from tracestats.operators import menu
 
 T0 = dt.datetime(2026, 3, 9, 12, 0, 0)
 
+# Made up for the test: invented requests with padded, malformed and null arguments.
 # (request_id, session_id, choice, argument, expected status)
 REQUESTS = [
     (1, 1, 0, None, "export"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from line_rules import parse
 from tracestats.operators import records, totals
 
+# Made up for the test: invented addresses, tags and sizes, many of them broken.
 HOSTS = ["10.0.0.1", "10.0.0.2", "192.0.2.7", "198.18.0.10", "a.b.c.d", "10.0.0", "...", "", "10.0.0.1.5"]
 PORTS = ["80", "443", "", "5000"]
 TAGS = ["ADU:", "SYN:", "adu:", "xADUx", "", "RTT:"]

@@ -63,7 +63,8 @@ def test_heavy_receivers(recs):
 
 
 def test_heavy_receivers_with_few_counters_still_bounded(spark, lines_df):
-    # Many small receivers and a few heavy ones; eight counters force pruning.
+    # Made up for the test: many small receivers and one heavy one; eight
+    # counters force pruning.
     lines = [f"ADU: 1.0 10.0.0.1.5 > 192.0.{i % 250}.{i % 7}.80 {1 + i % 5}" for i in range(3000)]
     lines += [f"ADU: 1.0 10.0.0.1.5 > 198.18.0.10.80 {900}" for _ in range(40)]
     recs_ = records.parse_records(lines_df(lines).repartition(4))
