@@ -69,20 +69,35 @@ def host_features(recs: DataFrame) -> DataFrame:
     )
 
 
-def _log_features(df: DataFrame) -> DataFrame:
+def _model_features(df: DataFrame) -> DataFrame:
+    """Log-scaled features plus two shape features: fan-out (distinct peers
+    per record, near 1 for a host that meets a new peer on every record) and
+    the share of its bytes a host sends."""
     # Negative byte totals are possible in dirty traces; clamp before the log.
-    return df.withColumns({f"log_{c}": F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) for c in FEATURES})
+    clamped = {c: F.greatest(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES}
+    total = clamped["bytes_sent"] + clamped["bytes_received"]
+    return df.withColumns(
+        {
+            **{f"log_{c}": F.log1p(v) for c, v in clamped.items()},
+            "fan_out": F.col("n_peers") / F.greatest(F.col("n_records"), F.lit(1)),
+            "sent_share": F.when(total > 0, clamped["bytes_sent"] / total).otherwise(F.lit(0.5)),
+        }
+    )
+
+
+MODEL_COLUMNS = tuple(f"log_{c}" for c in FEATURES) + ("fan_out", "sent_share")
 
 
 def host_traffic_clusters(recs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Clusters hosts by traffic profile with k-means on standardized log
-    features and names each cluster by its centre: ``scanner`` for the
-    cluster with the fewest bytes per record when its hosts meet a new peer
-    on most records (peers at least 80% of records), ``server`` when its
-    hosts send more than they receive (answers outweigh requests), and
-    ``client`` otherwise."""
-    feats = _log_features(host_features(recs))
-    cols = [f"log_{c}" for c in FEATURES]
+    """Clusters hosts by traffic profile with k-means on standardized
+    features (log bytes, records, peers and active hours, fan-out and sent
+    share) and names each cluster by its centre: among clusters with more
+    peers than the average cluster, the one with the fewest bytes per record
+    is ``scanner`` when its hosts meet a new peer on most records (fan-out
+    at least 0.8); otherwise a cluster is ``server`` when its hosts send more
+    than they receive (answers outweigh requests), and ``client`` if not."""
+    feats = _model_features(host_features(recs))
+    cols = list(MODEL_COLUMNS)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="_raw"),
@@ -95,19 +110,21 @@ def host_traffic_clusters(recs: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     per_byte = F.log1p(
         (F.col("bytes_sent") + F.col("bytes_received")).cast("double") / F.greatest(F.col("n_records"), F.lit(1))
     )
-    fan_out = F.col("n_peers") / F.greatest(F.col("n_records"), F.lit(1))
     centres = assigned.groupBy("cluster").agg(
         F.avg("log_bytes_sent").alias("_sent"),
         F.avg("log_bytes_received").alias("_recv"),
-        F.avg(fan_out).alias("_fan_out"),
+        F.avg("log_n_peers").alias("_peers"),
+        F.avg("fan_out").alias("_fan_out"),
         F.avg(F.greatest(per_byte, F.lit(0.0))).alias("_per_record"),
     )
-    # At most k rows: a window over the cluster centres is bounded.
+    # At most k rows: windows over the cluster centres are bounded.
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    labelled = centres.select(
+    wide = centres.withColumn("_wide", F.col("_peers") > F.avg("_peers").over(everything))
+    lowest = F.min(F.when(F.col("_wide"), F.col("_per_record"))).over(everything)
+    labelled = wide.select(
         "cluster",
         F.when(
-            (F.col("_per_record") == F.min("_per_record").over(everything)) & (F.col("_fan_out") >= 0.8),
+            F.col("_wide") & (F.col("_per_record") == lowest) & (F.col("_fan_out") >= 0.8),
             F.lit("scanner"),
         )
         .when(F.col("_sent") > F.col("_recv"), F.lit("server"))
