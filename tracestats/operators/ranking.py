@@ -24,7 +24,7 @@ RECEIVER_MB_MIN = 100
 BYTES_PER_MB = 1_000_000
 
 
-def _require_int(value: object, name: str, low: int | None = None, high: int | None = None) -> int:
+def require_int(value: object, name: str, low: int | None = None, high: int | None = None) -> int:
     if isinstance(value, bool) or not isinstance(value, Integral):
         raise ValueError(f"{name} must be an integer, not {value!r}")
     v = int(value)
@@ -35,7 +35,7 @@ def _require_int(value: object, name: str, low: int | None = None, high: int | N
 
 
 def check_top_n(n: object) -> int:
-    return _require_int(n, "n", TOP_N_MIN, TOP_N_MAX)
+    return require_int(n, "n", TOP_N_MIN, TOP_N_MAX)
 
 
 def check_ip(ip: object) -> str:
@@ -72,26 +72,26 @@ def top_receivers(traffic: DataFrame, n: int = 10) -> DataFrame:
 
 def top_receive_counts(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` (1..100) hosts that received the most records."""
-    k = _require_int(k, "k", TOP_N_MIN, TOP_N_MAX)
+    k = require_int(k, "k", TOP_N_MIN, TOP_N_MAX)
     return counts.select("host", "n").orderBy(*by_measure("n")).limit(k)
 
 
 def frequent_receivers(counts: DataFrame, k: int = 100) -> DataFrame:
     """Every host that received at least ``k`` records, most first, no cap."""
-    k = _require_int(k, "k", 1)
+    k = require_int(k, "k", 1)
     return counts.where(F.col("n") >= k).select("host", "n").orderBy(*by_measure("n"))
 
 
 def senders_at_least(traffic: DataFrame, mb: int = 2000) -> DataFrame:
     """Hosts that sent at least ``mb`` x 10^6 bytes (``mb`` >= 1000), largest first.
     The bound is multiplied out in Python, so no SQL integer can overflow."""
-    mb = _require_int(mb, "mb", SENDER_MB_MIN)
+    mb = require_int(mb, "mb", SENDER_MB_MIN)
     return rank_senders(traffic.where(F.col("bytes_sent") >= F.lit(mb * BYTES_PER_MB)))
 
 
 def receivers_at_least(traffic: DataFrame, mb: int = 1500) -> DataFrame:
     """Hosts that received at least ``mb`` x 10^6 bytes (``mb`` >= 100), largest first."""
-    mb = _require_int(mb, "mb", RECEIVER_MB_MIN)
+    mb = require_int(mb, "mb", RECEIVER_MB_MIN)
     return rank_receivers(traffic.where(F.col("bytes_received") >= F.lit(mb * BYTES_PER_MB)))
 
 
@@ -102,7 +102,7 @@ def lookup_host(traffic: DataFrame, ip: str = "198.18.0.10") -> DataFrame:
 
 def top_host_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` directed pairs that moved the most bytes."""
-    k = _require_int(k, "k", 1)
+    k = require_int(k, "k", 1)
     return pairs.select("sender", "receiver", "n_bytes", "n_records").orderBy(
         *by_measure("n_bytes", "sender", "receiver")
     ).limit(k)

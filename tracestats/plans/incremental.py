@@ -85,7 +85,7 @@ def incremental_traffic_upsert(
 ) -> DataFrame:
     """Folds pending files into the store batch by batch and returns the
     stored totals.  ``max_batches`` stops early (a later call resumes)."""
-    files_per_batch = ranking._require_int(files_per_batch, "files_per_batch", 1)
+    files_per_batch = ranking.require_int(files_per_batch, "files_per_batch", 1)
     # Numbered once: the path log changes with every commit below.
     pending = cut_lineage(pending_files(spark, files, store_dir, files_per_batch), "pending_files")
     last = pending.agg(F.max("batch")).first()[0]

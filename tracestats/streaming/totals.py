@@ -75,7 +75,7 @@ def streaming_receiver_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: st
     committed batch before ``k`` alerted, so a replayed batch computes the
     same alerts again.  Returns the alerted hosts whose final total is still
     at or above the threshold, with that final total."""
-    mb = ranking._require_int(mb, "mb", ranking.RECEIVER_MB_MIN)
+    mb = ranking.require_int(mb, "mb", ranking.RECEIVER_MB_MIN)
     threshold = mb * ranking.BYTES_PER_MB
     spark = lines.sparkSession
     traffic = totals.host_traffic(records.parse_records(lines))
