@@ -1,7 +1,7 @@
 """Graph measures over the who-talks-to-whom graph of clean records.
 
 Both algorithms are iterative DataFrame plans driven by a short loop on the
-driver that only reads one number per round (whether anything changed).
+driver that only reads one or two numbers per round (whether to stop).
 Each round's working relation is written to the shared checkpoint folder
 and reread, so the plan never grows past one round and a lost executor
 recomputes at most one round.
@@ -62,9 +62,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _signature(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.bit_xor(F.xxhash64("u", "v")), F.lit(0)).alias("h")).first()
-    return int(row["n"]), int(row["h"])
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every stored pair (u < v) joins a leaf v to its only centre u
+    and no centre is itself a leaf: each component is then a star around its
+    smallest host, the fixed point of the star rounds."""
+    multi_centre = edges.groupBy("v").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).count()
+    if multi_centre:
+        return False
+    leaves = edges.select(F.col("v").alias("u"))
+    return edges.select("u").join(leaves, "u", "left_semi").limit(1).count() == 0
 
 
 def host_components(recs: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -72,21 +78,18 @@ def host_components(recs: DataFrame, max_rounds: int = 200) -> DataFrame:
     direction: one row per host with the smallest host text of its component
     and the component's size.
 
-    Runs alternating large-star and small-star rounds until the edge set
-    stops changing; then every edge joins a node to its component minimum.
-    The rounds needed grow with the logarithm of the component size, not with
-    its diameter.  Each round's edges are written once and reread, so the
-    plan stays one round deep."""
+    Runs alternating large-star and small-star rounds (Kiveris et al., 2014)
+    until every component is a star around its smallest host; every edge then
+    joins a host to its component minimum.  The rounds needed grow with the
+    logarithm of the component size, not with its diameter.  Each round's
+    edges are written once and reread, so the plan stays one round deep."""
     edges = cut_lineage(_undirected_edges(recs), "components")
-    previous = _signature(edges)
-    for _ in range(max_rounds):
+    rounds = 0
+    while not _is_star_forest(edges):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         edges = cut_lineage(_small_star(_large_star(edges)), "components")
-        current = _signature(edges)
-        if current == previous:
-            break
-        previous = current
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        rounds += 1
     labels = edges.groupBy(F.col("v").alias("host")).agg(F.min("u").alias("component"))
     nodes = _clean_nodes(recs)
     labelled = nodes.join(labels, "host", "left").select(
