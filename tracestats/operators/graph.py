@@ -16,22 +16,18 @@ from tracestats.operators import records as R
 from tracestats.session import cut_lineage
 
 
-def _undirected_edges(recs: DataFrame) -> DataFrame:
-    """Distinct host pairs (u < v) linked by at least one clean record."""
+def _host_pairs(recs: DataFrame) -> DataFrame:
+    """Distinct host pairs (u <= v) of clean records, self pairs included, so
+    that both the edges and the full node set come from one scan."""
     clean = R.clean_records(recs).select("left_host", "right_host")
-    return (
-        clean.where(F.col("left_host") != F.col("right_host"))
-        .select(
-            F.least("left_host", "right_host").alias("u"),
-            F.greatest("left_host", "right_host").alias("v"),
-        )
-        .distinct()
-    )
+    return clean.select(
+        F.least("left_host", "right_host").alias("u"),
+        F.greatest("left_host", "right_host").alias("v"),
+    ).distinct()
 
 
-def _clean_nodes(recs: DataFrame) -> DataFrame:
-    clean = R.clean_records(recs)
-    return clean.select(F.explode(F.array("left_host", "right_host")).alias("host")).distinct()
+def _nodes_of(pairs: DataFrame, a: str = "u", b: str = "v") -> DataFrame:
+    return pairs.select(F.explode(F.array(a, b)).alias("host")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -83,7 +79,8 @@ def host_components(recs: DataFrame, max_rounds: int = 200) -> DataFrame:
     joins a host to its component minimum.  The rounds needed grow with the
     logarithm of the component size, not with its diameter.  Each round's
     edges are written once and reread, so the plan stays one round deep."""
-    edges = cut_lineage(_undirected_edges(recs), "components")
+    pairs = cut_lineage(_host_pairs(recs), "components")
+    edges = pairs.where(F.col("u") != F.col("v"))
     rounds = 0
     while not _is_star_forest(edges):
         if rounds == max_rounds:
@@ -91,7 +88,7 @@ def host_components(recs: DataFrame, max_rounds: int = 200) -> DataFrame:
         edges = cut_lineage(_small_star(_large_star(edges)), "components")
         rounds += 1
     labels = edges.groupBy(F.col("v").alias("host")).agg(F.min("u").alias("component"))
-    nodes = _clean_nodes(recs)
+    nodes = _nodes_of(pairs)
     labelled = nodes.join(labels, "host", "left").select(
         "host", F.coalesce("component", "host").alias("component")
     )
@@ -125,8 +122,9 @@ def host_pagerank(
     relative error of every rank is about a hundredth of the last change
     times N (below 1e-6 for the default)."""
     clean = R.with_roles(R.clean_records(recs))
-    weights = clean.groupBy(F.col("sender").alias("u"), F.col("receiver").alias("v")).agg(
-        F.count(F.lit(1)).alias("w")
+    weights = cut_lineage(
+        clean.groupBy(F.col("sender").alias("u"), F.col("receiver").alias("v")).agg(F.count(F.lit(1)).alias("w")),
+        "pagerank",
     )
     per_sender = weights.groupBy("u").agg(F.sum("w").alias("out_w"), F.min("v").alias("first_v"))
     edges = cut_lineage(
@@ -135,7 +133,7 @@ def host_pagerank(
         ),
         "pagerank",
     ).persist()
-    nodes = cut_lineage(_clean_nodes(recs), "pagerank")
+    nodes = cut_lineage(_nodes_of(weights), "pagerank")
     stats = nodes.agg(F.count(F.lit(1)).alias("n")).first()
     n = int(stats["n"])
     if n == 0:
