@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tracestats.functions import trace as T
 from tracestats.operators import records as R
-from tracestats.operators import timeline, totals
+from tracestats.operators import timeline
+from tracestats.session import cut_lineage
 
 FEATURES = ("bytes_sent", "bytes_received", "n_records", "n_peers", "hours_active")
 
@@ -27,43 +28,60 @@ FEATURES = ("bytes_sent", "bytes_received", "n_records", "n_peers", "hours_activ
 def host_features(recs: DataFrame) -> DataFrame:
     """One row per host of clean records: bytes sent and received, records it
     took part in, distinct peers, and distinct UTC hours with a timed record.
-    ``recs`` must carry ``record_micros``.  Distinct counts are two-step
-    groupings (deduplicate pairs, then count), never sets held in one task."""
+    ``recs`` must carry ``record_micros``.
+
+    The trace is read once: records are summed per (host, peer, hour) and
+    that compact table is written; the per-host measures, including the two
+    distinct counts, are groupings over it, so no task holds a large set."""
     clean = R.with_roles(R.clean_records(recs))
     self_traffic = F.col("sender") == F.col("receiver")
+    zero = F.lit(0).cast("bigint")
+    hour = T.hour_start_of("record_micros")
     sides = clean.select(
         F.inline(
             F.array(
                 F.struct(
                     F.col("sender").alias("host"),
                     F.col("receiver").alias("peer"),
-                    T.hour_start_of("record_micros").alias("hour"),
-                    F.lit(1).alias("n"),
+                    hour.alias("hour"),
+                    F.lit(1).cast("bigint").alias("n"),
+                    F.col("n_bytes").alias("sent"),
+                    zero.alias("received"),
                 ),
                 F.struct(
                     F.col("receiver").alias("host"),
                     F.col("sender").alias("peer"),
-                    T.hour_start_of("record_micros").alias("hour"),
-                    F.when(self_traffic, 0).otherwise(1).alias("n"),
+                    hour.alias("hour"),
+                    F.when(self_traffic, 0).otherwise(1).cast("bigint").alias("n"),
+                    zero.alias("sent"),
+                    F.col("n_bytes").alias("received"),
                 ),
             )
         )
     )
-    records_per_host = sides.groupBy("host").agg(F.sum("n").cast("bigint").alias("n_records"))
-    peers = sides.groupBy("host", "peer").agg(F.lit(1).alias("_one")).groupBy("host").agg(
+    compact = cut_lineage(
+        sides.groupBy("host", "peer", "hour").agg(
+            F.sum("n").alias("n"), F.sum("sent").alias("sent"), F.sum("received").alias("received")
+        ),
+        "host_features",
+    )
+    per_host = compact.groupBy("host").agg(
+        F.sum("sent").alias("bytes_sent"),
+        F.sum("received").alias("bytes_received"),
+        F.sum("n").alias("n_records"),
+    )
+    peers = compact.groupBy("host", "peer").agg(F.lit(1).alias("_one")).groupBy("host").agg(
         F.count(F.lit(1)).alias("n_peers")
     )
     hours = (
-        sides.where(F.col("hour").isNotNull())
+        compact.where(F.col("hour").isNotNull())
         .groupBy("host", "hour")
         .agg(F.lit(1).alias("_one"))
         .groupBy("host")
         .agg(F.count(F.lit(1)).alias("hours_active"))
     )
-    traffic = totals.host_traffic(recs)
     return (
-        traffic.join(records_per_host, "host")
-        .join(peers, "host")
+        per_host.join(peers, "host")
         .join(hours, "host", "left")
         .select("host", *FEATURES[:-1], F.coalesce("hours_active", F.lit(0)).cast("bigint").alias("hours_active"))
     )
@@ -148,8 +166,12 @@ def hourly_volume_anomalies(recs: DataFrame, z: float = ANOMALY_Z, min_hours: in
     host's usual hourly volume: robust z-score of the log volume against the
     host's median and median absolute deviation over its active hours.
     ``recs`` must carry ``record_micros``."""
-    hourly = timeline.hourly_host_traffic(recs).select(
-        "host", "hour_start", (F.col("bytes_sent") + F.col("bytes_received")).alias("n_bytes")
+    # Written once: the host-hour table is read by three steps below.
+    hourly = cut_lineage(
+        timeline.hourly_host_traffic(recs).select(
+            "host", "hour_start", (F.col("bytes_sent") + F.col("bytes_received")).alias("n_bytes")
+        ),
+        "hourly_volume",
     )
     logged = hourly.withColumn("_log", F.log1p(F.greatest(F.col("n_bytes").cast("double"), F.lit(0.0))))
     centre = logged.groupBy("host").agg(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracestats.operators import records as R
-from tracestats.operators import totals
 
 
 def _status() -> F.Column:
@@ -82,30 +81,49 @@ def traffic_reconciliation(recs: DataFrame) -> DataFrame:
     """One row checking that clean plus refused lines make all lines and that
     clean bytes equal the summed per-host totals on both sides.
 
-    The line counts come from one pass over the records; the per-host side
-    is the real ``host_traffic`` aggregate, so the check exercises the same
-    plan users run."""
-    lines = recs.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(R.is_clean(), 1)).alias("n_clean"),
-        F.count(F.when(~R.is_clean(), 1)).alias("n_rejected"),
-        F.coalesce(F.sum(F.when(R.is_clean(), F.col("n_bytes"))), F.lit(0).cast("bigint")).alias("clean_bytes"),
-    )
-    hosts = totals.host_traffic(recs).agg(
-        F.coalesce(F.sum("bytes_sent"), F.lit(0).cast("bigint")).alias("total_sent"),
-        F.coalesce(F.sum("bytes_received"), F.lit(0).cast("bigint")).alias("total_received"),
-        F.count(F.lit(1)).alias("n_hosts"),
+    One scan: every line emits a line-statistics row under a null host and,
+    when clean, its two per-host legs; one grouping by host then yields the
+    per-host totals and, under the null key, the line counts (combined
+    map-side like any other key).  A second aggregation over that small
+    result gives the single row."""
+    clean = R.is_clean()
+    zero = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    n_bytes = F.col("n_bytes")
+    measures = ("n_rows", "n_clean", "n_rejected", "clean_bytes", "sent", "received")
+
+    def row(host: F.Column, keep: F.Column, **values: F.Column) -> F.Column:
+        return F.struct(host.alias("host"), *[values.get(m, zero).alias(m) for m in measures], keep.alias("_keep"))
+
+    rows = R.with_roles(recs).select(
+        F.inline(
+            F.array(
+                row(
+                    F.lit(None).cast("string"),
+                    F.lit(True),
+                    n_rows=one,
+                    n_clean=F.when(clean, one).otherwise(zero),
+                    n_rejected=F.when(clean, zero).otherwise(one),
+                    clean_bytes=F.when(clean, n_bytes).otherwise(zero),
+                ),
+                row(F.col("sender"), clean, sent=n_bytes),
+                row(F.col("receiver"), clean, received=n_bytes),
+            )
+        )
+    ).where("_keep")
+    per_host = rows.groupBy("host").agg(*[F.sum(m).alias(m) for m in measures])
+    total = per_host.agg(
+        *[F.coalesce(F.sum(m), zero).alias(m) for m in measures[:4]],
+        F.coalesce(F.sum("sent"), zero).alias("total_sent"),
+        F.coalesce(F.sum("received"), zero).alias("total_received"),
+        F.count("host").alias("n_hosts"),
     )
-    # Both sides are single-row aggregates; joining them on a constant key
-    # pairs exactly one row with one row.
-    key = F.lit(0).alias("_k")
-    both = lines.select(key, "*").join(hosts.select(key, "*"), "_k")
     balanced = (
         (F.col("n_clean") + F.col("n_rejected") == F.col("n_rows"))
         & (F.col("clean_bytes") == F.col("total_sent"))
         & (F.col("clean_bytes") == F.col("total_received"))
     )
-    return both.select(
+    return total.select(
         "n_rows", "n_clean", "n_rejected", "clean_bytes", "total_sent", "total_received", "n_hosts",
         balanced.alias("balanced"),
     )

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracestats.operators import records as R
+from tracestats.session import cut_lineage
 
 QUANTILE_PROBABILITIES = (0.5, 0.9, 0.99, 0.999)
 # percentile_approx's rank error is 1 / accuracy; 10^4 keeps it ten times
@@ -103,25 +104,33 @@ HEAVY_HITTER_SHARE = 0.01
 HEAVY_HITTER_FLOOR = 0.005
 
 
+# Key of the row each summary adds with its partition's total weight.
+TOTAL_KEY = "="
+
+
 def misra_gries_summarizer(counters: int):
     """Returns a function for ``mapInPandas`` that builds the weighted
     Misra-Gries summary of one partition of (key, weight) rows with
     non-negative weights: at most ``counters`` keys survive, each estimate at
-    most (partition weight) / (counters + 1) below the truth.
+    most (partition weight) / (counters + 1) below the truth.  One more row,
+    keyed ``TOTAL_KEY``, carries the partition's total weight.
 
     The function is created here rather than at module level so that it is
     shipped to the Python workers by value."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="float64")
+        total = 0.0
         for batch in batches:
             if batch.empty:
                 continue
+            total += float(batch["weight"].sum())
             summary = summary.add(batch.groupby("key")["weight"].sum().astype("float64"), fill_value=0.0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"key": summary.index.astype(str), "estimate": summary.to_numpy(dtype="float64")})
+        keys = [*summary.index.astype(str), TOTAL_KEY]
+        yield pd.DataFrame({"key": keys, "estimate": [*summary.to_numpy(dtype="float64"), total]})
 
     return summarize
 
@@ -150,15 +159,17 @@ def approx_top_receivers(
         )
     ).where(F.col("weight") > 0)
     summaries = legs.mapInPandas(misra_gries_summarizer(counters), "key string, estimate double")
-    merged = summaries.groupBy("key").agg(F.sum("estimate").alias("estimate"))
-    signed = merged.select(
+    # Merged summaries: at most counters + 1 rows per task, written once and
+    # read twice (the estimates and the total weight T).
+    merged = cut_lineage(summaries.groupBy("key").agg(F.sum("estimate").alias("estimate")), "heavy_hitters")
+    signed = merged.where(F.col("key") != TOTAL_KEY).select(
         F.expr("substring(key, 2)").alias("host"),
         F.when(F.col("key").startswith("+"), F.col("estimate")).otherwise(-F.col("estimate")).alias("estimate"),
     )
     estimates = signed.groupBy("host").agg(F.sum("estimate").alias("bytes_estimate"))
-    total = clean.agg(F.sum(F.abs("n_bytes")).cast("double").alias("_t"))
+    total = merged.where(F.col("key") == TOTAL_KEY).select(F.col("estimate").alias("_t"))
     cutoff = (share + share / 2) / 2
-    # The total is a single-row aggregate: joining it on a constant key is bounded.
+    # The total is a single row: joining it on a constant key is bounded.
     key = F.lit(0).alias("_k")
     return (
         estimates.select(key, "host", "bytes_estimate")
@@ -192,12 +203,25 @@ def approx_receive_counts(recs: DataFrame, depth: int = CMS_DEPTH, width: int =
     whatever the trace size, so broadcasting it to the per-host lookup is
     bounded.  The host set itself is exact (a distinct over receivers)."""
     receivers = R.receiver_hosts(recs)
-    sketch = (
-        receivers.select(F.inline(_cells(F.col("host"), depth, width)))
-        .groupBy("row", "cell")
-        .agg(F.count(F.lit(1)).alias("count"))
+    # One scan and one grouping build both the sketch cells and the host set:
+    # each record adds to its depth cells and to a host key, a null cell
+    # standing for the host key.  The grouped table is written once.
+    keys = receivers.select(
+        F.inline(
+            F.concat(
+                F.transform(
+                    _cells(F.col("host"), depth, width),
+                    lambda c: F.struct(
+                        F.lit(None).cast("string").alias("host"), c["row"].alias("row"), c["cell"].alias("cell")
+                    ),
+                ),
+                F.array(F.struct(F.col("host").alias("host"), F.lit(None).cast("int").alias("row"), F.lit(None).cast("bigint").alias("cell"))),
+            )
+        )
     )
-    hosts = receivers.distinct()
+    grouped = cut_lineage(keys.groupBy("host", "row", "cell").agg(F.count(F.lit(1)).alias("count")), "count_min")
+    sketch = grouped.where(F.col("host").isNull()).select("row", "cell", "count")
+    hosts = grouped.where(F.col("host").isNotNull()).select("host")
     probes = hosts.select("host", F.inline(_cells(F.col("host"), depth, width)))
     return (
         probes.join(F.broadcast(sketch), ["row", "cell"])
