@@ -49,3 +49,19 @@ def test_lookup_filters_below_the_aggregate(spark, sf):
     agg_at = optimized.find("Aggregate")
     filter_at = optimized.find("Filter", agg_at)
     assert filter_at > agg_at, optimized
+
+
+ONE_SCAN = [
+    "host_summary", "traffic_reconciliation", "service_port_traffic", "distinct_host_counts",
+    "distinct_peers_per_host", "one_way_hosts", "file_quality_report", "duplicate_lines",
+    "deduplicated_host_traffic", "hourly_host_traffic", "host_first_last_seen", "endpoint_port_traffic",
+    "subnet_traffic_rollup", "approx_receive_counts", "approx_top_receivers", "adu_size_quantiles",
+    "hourly_volume_anomalies", "link_hourly_traffic", "late_records_per_file", "menu_request_validation",
+]
+
+
+@pytest.mark.parametrize("name", ONE_SCAN)
+def test_trace_is_read_at_most_once(spark, sf, name):
+    lines = plan(getattr(queries, name)(spark, sf)).splitlines()
+    scans = [line for line in lines if "FileScan" in line and "adu_lines" in line]
+    assert len(scans) <= 1, "\n".join(lines)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tracestats.functions import trace as T
 from tracestats.operators import records as R
+from tracestats.session import cut_lineage
 
 
 def _count_by_host(hosts: DataFrame) -> DataFrame:
@@ -218,20 +219,36 @@ def service_port_traffic(recs: DataFrame) -> DataFrame:
     """Traffic per service port: the port of the right endpoint, which a
     monitor writes on the server side.  Per port: clean records, bytes sent
     towards it (``>``) and from it (``<``), and exact numbers of distinct
-    server and client hosts, each counted by a two-step grouping."""
-    clean = R.clean_records(recs).select(
-        T.port_of("right_endpoint").alias("port"), "left_host", "right_host", "direction", "n_bytes"
-    )
+    server and client hosts.
+
+    The trace is read once into a table per (port, server, client), written
+    to the shared folder; the sums and both distinct counts are groupings
+    over that compact table."""
     zero = F.lit(0).cast("bigint")
-    per_port = clean.groupBy("port").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.sum(F.when(F.col("direction") == ">", F.col("n_bytes")).otherwise(zero)).alias("bytes_to_service"),
-        F.sum(F.when(F.col("direction") == "<", F.col("n_bytes")).otherwise(zero)).alias("bytes_from_service"),
+    d = F.col("direction")
+    compact = cut_lineage(
+        R.clean_records(recs)
+        .groupBy(
+            T.port_of("right_endpoint").alias("port"),
+            F.col("right_host").alias("server"),
+            F.col("left_host").alias("client"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.sum(F.when(d == ">", F.col("n_bytes")).otherwise(zero)).alias("bytes_to_service"),
+            F.sum(F.when(d == "<", F.col("n_bytes")).otherwise(zero)).alias("bytes_from_service"),
+        ),
+        "service_ports",
+    )
+    per_port = compact.groupBy("port").agg(
+        F.sum("n_records").alias("n_records"),
+        F.sum("bytes_to_service").alias("bytes_to_service"),
+        F.sum("bytes_from_service").alias("bytes_from_service"),
     )
-    servers = clean.groupBy("port", "right_host").agg(F.lit(1).alias("_one")).groupBy("port").agg(
+    servers = compact.groupBy("port", "server").agg(F.lit(1).alias("_one")).groupBy("port").agg(
         F.count(F.lit(1)).alias("n_servers")
     )
-    clients = clean.groupBy("port", "left_host").agg(F.lit(1).alias("_one")).groupBy("port").agg(
+    clients = compact.groupBy("port", "client").agg(F.lit(1).alias("_one")).groupBy("port").agg(
         F.count(F.lit(1)).alias("n_clients")
     )
     return per_port.join(servers, "port").join(clients, "port")
