@@ -1,16 +1,17 @@
 """Stateless streaming ingest: typed clean records and a quarantine.
 
-Two streaming queries read the same source: one appends clean records to
-the record table, the other appends refused lines with their reason to the
-quarantine.  Both write through Structured Streaming's Parquet file sink,
-whose metadata log commits each batch's files exactly once, so a restart
-neither loses nor repeats rows, and the checkpoint's offset log makes sure
-no file is skipped.
+Each micro-batch is read and parsed once and split in two: clean records go
+on to the record table, refused lines with their reason to the quarantine.
+Both tables are per-batch folders with a commit log (see
+:class:`tracestats.streaming.runner.BatchOutputs`), so a batch replayed after
+a restart neither loses nor repeats rows, and the checkpoint's offset log
+makes sure no file is skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tracestats.operators import records
 from tracestats.streaming import runner
@@ -19,26 +20,41 @@ CLEAN_COLUMNS = ("path", "line_no", "sender", "receiver", "n_bytes")
 QUARANTINE_COLUMNS = ("path", "line_no", "line", "reject_reason")
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    return records.with_roles(records.parse_records(lines, keep=("path", "line_no")))
-
-
-def quarantine_stream(lines: DataFrame) -> DataFrame:
-    return records.rejected_lines(_parsed(lines), keep=("path", "line_no"))
-
-
-def clean_stream(lines: DataFrame) -> DataFrame:
-    return records.clean_records(_parsed(lines)).select(*CLEAN_COLUMNS)
+CLEAN_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("line_no", LongType()),
+        StructField("sender", StringType()),
+        StructField("receiver", StringType()),
+        StructField("n_bytes", LongType()),
+    ]
+)
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+        StructField("reject_reason", StringType()),
+    ]
+)
 
 
 def _ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> tuple[DataFrame, DataFrame]:
-    clean_dir, quarantine_dir = f"{out_dir}/records", f"{out_dir}/quarantine"
-    runner.run_to_files(quarantine_stream(lines), quarantine_dir, f"{checkpoint_dir}/quarantine")
-    runner.run_to_files(clean_stream(lines), clean_dir, f"{checkpoint_dir}/records")
+    clean_out = runner.BatchOutputs(f"{out_dir}/records")
+    quarantine_out = runner.BatchOutputs(f"{out_dir}/quarantine")
+    keep = ("path", "line_no")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        parsed = records.with_roles(records.parse_records(batch, keep=keep)).persist()
+        try:
+            quarantine_out.write(records.rejected_lines(parsed, keep=keep), batch_id)
+            clean_out.write(records.clean_records(parsed).select(*CLEAN_COLUMNS), batch_id)
+        finally:
+            parsed.unpersist()
+
+    runner.run(lines, split, checkpoint_dir, "append")
     spark = lines.sparkSession
-    clean = spark.read.parquet(clean_dir).select(*CLEAN_COLUMNS)
-    quarantine = spark.read.parquet(quarantine_dir).select(*QUARANTINE_COLUMNS)
-    return clean, quarantine
+    return clean_out.read_all(spark, CLEAN_SCHEMA), quarantine_out.read_all(spark, QUARANTINE_SCHEMA)
 
 
 def streaming_quarantine(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
