@@ -139,6 +139,7 @@ def approx_top_receivers(
     recs: DataFrame,
     share: float = HEAVY_HITTER_SHARE,
     counters: int = HEAVY_HITTER_COUNTERS,
+    floor: float | None = None,
 ) -> DataFrame:
     """Heavy-hitter receivers by bytes with estimated totals.
 
@@ -146,9 +147,12 @@ def approx_top_receivers(
     both stay non-negative; a host's estimate is their difference.  Each
     estimate is within T / (counters + 1) of the true received bytes, T being
     the sum of absolute sizes.  Hosts are reported when their estimate reaches
-    the midpoint between ``share`` and half of it, which with 2000 counters
-    keeps every host at ``share`` x T and none below half of it.
+    the midpoint between ``share`` and ``floor`` (by default half of
+    ``share``), which with 2000 counters keeps every host at ``share`` x T and
+    none below ``floor`` x T.
     """
+    if floor is None:
+        floor = share * HEAVY_HITTER_FLOOR / HEAVY_HITTER_SHARE
     clean = R.with_roles(R.clean_records(recs)).select(F.col("receiver").alias("host"), "n_bytes")
     legs = clean.select(
         F.inline(
@@ -168,7 +172,7 @@ def approx_top_receivers(
     )
     estimates = signed.groupBy("host").agg(F.sum("estimate").alias("bytes_estimate"))
     total = merged.where(F.col("key") == TOTAL_KEY).select(F.col("estimate").alias("_t"))
-    cutoff = (share + share / 2) / 2
+    cutoff = (share + floor) / 2
     # The total is a single row: joining it on a constant key is bounded.
     key = F.lit(0).alias("_k")
     return (
