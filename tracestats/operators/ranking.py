@@ -117,21 +117,26 @@ def with_rank(
     """Adds a 1-based position in ``order`` (which must be a total order) and
     optional running sums, without moving all rows into one partition.
 
-    The rows are range-partitioned by ``order`` and numbered inside each range;
-    the size (and sum) of every range, one row per partition, then gives each
-    range its offset.  The numbered rows are checkpointed once so that the
-    offsets and the rows come from the same partitioning, also when a task is
+    The rows are range-partitioned by ``order`` and sorted inside each range,
+    where ``monotonically_increasing_id`` (partition index in the high bits,
+    row position in the low ones) numbers them without another shuffle; the
+    size (and sum) of every range, one row per partition, then gives each
+    range its offset.  The numbered rows are written once so that the offsets
+    and the rows come from the same partitioning, also when a task is
     retried.  ``running_sums`` maps an output column to the column it sums;
     each also gets ``<output>_total``, the sum over all rows.
     """
     running_sums = running_sums or {}
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
-    in_part = Window.partitionBy("_part").orderBy(*order)
-    upto_here = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local_rank", F.row_number().over(in_part))
-    for out, src in running_sums.items():
-        local = local.withColumn(f"_local_{out}", F.sum(src).over(upto_here))
+    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    local = ranged.select("*", part.alias("_part"), (position + 1).alias("_local_rank"))
+    if running_sums:
+        upto_here = Window.partitionBy("_part").orderBy("_local_rank").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        local = local.withColumns({f"_local_{out}": F.sum(src).over(upto_here) for out, src in running_sums.items()})
     local = cut_lineage(local)
 
     per_part = local.groupBy("_part").agg(
