@@ -55,7 +55,7 @@ ONE_SCAN = [
     "host_summary", "traffic_reconciliation", "service_port_traffic", "distinct_host_counts",
     "distinct_peers_per_host", "one_way_hosts", "file_quality_report", "duplicate_lines",
     "deduplicated_host_traffic", "hourly_host_traffic", "host_first_last_seen", "endpoint_port_traffic",
-    "subnet_traffic_rollup", "approx_receive_counts", "approx_top_receivers", "adu_size_quantiles",
+    "subnet_traffic_rollup", "client_server_pairs", "approx_receive_counts", "approx_top_receivers", "adu_size_quantiles",
     "hourly_volume_anomalies", "link_hourly_traffic", "late_records_per_file", "menu_request_validation",
 ]
 

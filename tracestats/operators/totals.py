@@ -252,3 +252,29 @@ def service_port_traffic(recs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_clients")
     )
     return per_port.join(servers, "port").join(clients, "port")
+
+
+def client_server_pairs(recs: DataFrame) -> DataFrame:
+    """Client-server view of clean records: the left endpoint's host is the
+    client and the right endpoint's host the server, as a monitor writes
+    them.  Per (client, server): request records and bytes (``>``, client to
+    server), response records and bytes (``<``), and the distinct server ports
+    used, counted by a two-step grouping over one scan."""
+    zero = F.lit(0).cast("bigint")
+    d = F.col("direction")
+    per_port = R.clean_records(recs).groupBy(
+        F.col("left_host").alias("client"), F.col("right_host").alias("server"),
+        T.port_of("right_endpoint").alias("port"),
+    ).agg(
+        F.sum(F.when(d == ">", 1).otherwise(0)).cast("bigint").alias("requests"),
+        F.sum(F.when(d == ">", F.col("n_bytes")).otherwise(zero)).alias("request_bytes"),
+        F.sum(F.when(d == "<", 1).otherwise(0)).cast("bigint").alias("responses"),
+        F.sum(F.when(d == "<", F.col("n_bytes")).otherwise(zero)).alias("response_bytes"),
+    )
+    return per_port.groupBy("client", "server").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("request_bytes").alias("request_bytes"),
+        F.sum("responses").alias("responses"),
+        F.sum("response_bytes").alias("response_bytes"),
+        F.count(F.lit(1)).alias("n_ports"),
+    )

@@ -102,6 +102,10 @@ def endpoint_port_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.endpoint_port_traffic(_records(spark, tables_dir))
 
 
+def client_server_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.client_server_pairs(_records(spark, tables_dir))
+
+
 def service_port_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.service_port_traffic(_records(spark, tables_dir))
 
