@@ -64,14 +64,17 @@ def traffic_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoint appearances per host."""
     return totals.host_counts(_records(spark, tables_dir))
 
 
 def receive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records received per host."""
     return totals.receive_counts(_records(spark, tables_dir))
 
 
 def host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes sent and received per host over clean records."""
     return _traffic(spark, tables_dir)
 
 
@@ -81,6 +84,7 @@ def cache_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appearances, records received and bytes per host in one pass."""
     return totals.host_summary(_records(spark, tables_dir))
 
 
@@ -91,26 +95,32 @@ def deduplicated_host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def one_way_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts that only send or only receive."""
     return totals.one_way_hosts(_records(spark, tables_dir))
 
 
 def host_pair_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and bytes per directed host pair."""
     return totals.host_pair_traffic(_records(spark, tables_dir))
 
 
 def endpoint_port_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and records per endpoint (host and port)."""
     return totals.endpoint_port_traffic(_records(spark, tables_dir))
 
 
 def client_server_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and responses per client-server pair."""
     return totals.client_server_pairs(_records(spark, tables_dir))
 
 
 def service_port_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic, servers and clients per service port."""
     return totals.service_port_traffic(_records(spark, tables_dir))
 
 
 def subnet_traffic_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte totals rolled up to /24, /16, /8 and overall."""
     return totals.subnet_traffic_rollup(_traffic(spark, tables_dir))
 
 
@@ -118,46 +128,57 @@ def subnet_traffic_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All hosts by bytes sent."""
     return ranking.rank_senders(_traffic(spark, tables_dir))
 
 
 def rank_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All hosts by bytes received."""
     return ranking.rank_receivers(_traffic(spark, tables_dir))
 
 
 def top_senders(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n hosts that sent the most bytes."""
     return ranking.top_senders(_traffic(spark, tables_dir), n)
 
 
 def top_receivers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n hosts that received the most bytes."""
     return ranking.top_receivers(_traffic(spark, tables_dir), n)
 
 
 def top_receive_counts(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k hosts that received the most records."""
     return ranking.top_receive_counts(totals.receive_counts(_records(spark, tables_dir)), k)
 
 
 def frequent_receivers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """Hosts that received at least k records."""
     return ranking.frequent_receivers(totals.receive_counts(_records(spark, tables_dir)), k)
 
 
 def senders_at_least(spark: SparkSession, tables_dir: str, mb: int = 2000) -> DataFrame:
+    """Hosts that sent at least mb megabytes."""
     return ranking.senders_at_least(_traffic(spark, tables_dir), mb)
 
 
 def receivers_at_least(spark: SparkSession, tables_dir: str, mb: int = 1500) -> DataFrame:
+    """Hosts that received at least mb megabytes."""
     return ranking.receivers_at_least(_traffic(spark, tables_dir), mb)
 
 
 def lookup_host(spark: SparkSession, tables_dir: str, ip: str = "198.18.0.10") -> DataFrame:
+    """Both byte totals of one host."""
     return ranking.lookup_host(_traffic(spark, tables_dir), ip)
 
 
 def ranked_senders_with_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sender ranking with rank, share and cumulative share."""
     return ranking.ranked_senders_with_share(_traffic(spark, tables_dir))
 
 
 def top_host_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k directed pairs that moved the most bytes."""
     return ranking.top_host_pairs(totals.host_pair_traffic(_records(spark, tables_dir)), k)
 
 
@@ -165,31 +186,38 @@ def top_host_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per status with their share."""
     return quality.reject_reason_counts(_records(spark, tables_dir))
 
 
 def record_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and clean lines per record tag."""
     return quality.record_tag_counts(_records(spark, tables_dir))
 
 
 def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, clean, refused and repeated rows per file."""
     recs = records.parse_records(tables.adu_lines(spark, tables_dir), keep=("path", "line_no"))
     return quality.file_quality_report(recs)
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line texts held by two or more rows."""
     return quality.duplicate_lines(tables.adu_lines(spark, tables_dir))
 
 
 def traffic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row balance check of lines and byte totals."""
     return quality.traffic_reconciliation(_records(spark, tables_dir))
 
 
 def distinct_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct hosts under each acceptance rule."""
     return quality.distinct_host_counts(_records(spark, tables_dir))
 
 
 def distinct_peers_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct peers each host sent to and received from."""
     return quality.distinct_peers_per_host(_records(spark, tables_dir))
 
 
@@ -197,26 +225,32 @@ def distinct_peers_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adu_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ADU sizes in power-of-two buckets per direction."""
     return sketches.adu_size_histogram(_records(spark, tables_dir))
 
 
 def adu_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate size quantiles per direction."""
     return sketches.adu_size_quantiles(_records(spark, tables_dir))
 
 
 def approx_distinct_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct hosts."""
     return sketches.approx_distinct_hosts(_records(spark, tables_dir))
 
 
 def approx_distinct_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct peers per host."""
     return sketches.approx_distinct_peers(_records(spark, tables_dir))
 
 
 def approx_top_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter receivers by bytes, from bounded summaries."""
     return sketches.approx_top_receivers(_records(spark, tables_dir))
 
 
 def approx_receive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records received per host read from a count-min sketch."""
     return sketches.approx_receive_counts(_records(spark, tables_dir))
 
 
@@ -224,10 +258,12 @@ def approx_receive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the host graph."""
     return graph.host_components(_records(spark, tables_dir))
 
 
 def host_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of hosts on the sender-to-receiver graph."""
     return graph.host_pagerank(_records(spark, tables_dir))
 
 
@@ -239,43 +275,53 @@ def _timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean records and bytes per UTC hour of record time."""
     return timeline.hourly_traffic(_timed_records(spark, tables_dir))
 
 
 def hourly_host_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes sent and received per host and UTC hour."""
     return timeline.hourly_host_traffic(_timed_records(spark, tables_dir))
 
 
 def host_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last record time per host."""
     return timeline.host_first_last_seen(_timed_records(spark, tables_dir))
 
 
 def host_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts clustered by traffic profile with a name per cluster."""
     return profiles.host_traffic_clusters(_timed_records(spark, tables_dir))
 
 
 def hourly_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host-hours whose volume deviates strongly from the host's usual."""
     return profiles.hourly_volume_anomalies(_timed_records(spark, tables_dir))
 
 
 def host_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of activity per host split by idle gaps."""
     return timeline.host_activity_sessions(_timed_records(spark, tables_dir))
 
 
 def late_records_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines timed before their file's capture hour, per file."""
     lines = tables.adu_lines(spark, tables_dir, ("path", "line"))
     return timeline.late_records_per_file(lines, tables.trace_files(spark, tables_dir))
 
 
 def missing_trace_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link-hours without a delivered file."""
     return timeline.missing_trace_hours(tables.trace_files(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered more than once."""
     return timeline.redelivered_files(tables.trace_files(spark, tables_dir))
 
 
 def link_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, clean records and bytes per link and capture hour."""
     recs = records.parse_records(tables.adu_lines(spark, tables_dir, ("path", "line")), keep=("path",))
     return timeline.link_hourly_traffic(recs, tables.trace_files(spark, tables_dir))
 
@@ -284,18 +330,22 @@ def link_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def menu_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every logged tool request."""
     return menu.menu_request_validation(tables.menu_requests(spark, tables_dir), _traffic(spark, tables_dir))
 
 
 def menu_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, span, invalid requests and exit per session."""
     return menu.menu_session_summary(tables.menu_requests(spark, tables_dir))
 
 
 def popular_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most looked-up hosts and from how many sessions."""
     return menu.popular_lookups(tables.menu_requests(spark, tables_dir))
 
 
 def lookup_hosts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every well-formed host lookup answered in one join."""
     return menu.lookup_hosts_batch(tables.menu_requests(spark, tables_dir), _traffic(spark, tables_dir))
 
 
@@ -332,27 +382,32 @@ def write_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes host: n appearance lines and returns them parsed back."""
     out = session.new_work_dir(spark, "host_count_job")
     return jobs.host_count_job(spark, tables.trace_lines(spark, tables_dir), out)
 
 
 def receive_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes host: n receive-count lines and returns them parsed back."""
     out = session.new_work_dir(spark, "receive_count_job")
     return jobs.receive_count_job(spark, tables.trace_lines(spark, tables_dir), out)
 
 
 def receive_count_top100_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the top 100 receive counts in rank order."""
     out = session.new_work_dir(spark, "receive_count_top100_job")
     return jobs.receive_count_top100_job(spark, tables.trace_lines(spark, tables_dir), out)
 
 
 def traffic_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports tab-separated byte totals and returns them parsed back."""
     out = session.new_work_dir(spark, "traffic_totals_job")
     written, _ = jobs.traffic_totals_job(spark, tables.trace_lines(spark, tables_dir), out)
     return written
 
 
 def trace_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads typed records and a quarantine, returns the records."""
     out = session.new_work_dir(spark, "trace_ingest_job")
     typed, _ = jobs.trace_ingest_job(spark, tables.adu_lines(spark, tables_dir), out)
     return typed
