@@ -32,9 +32,12 @@ def _nodes_of(pairs: DataFrame, a: str = "u", b: str = "v") -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connects every larger neighbour of a node to the smallest node of its
-    closed neighbourhood (Kiveris et al., 2014)."""
+    closed neighbourhood (Kiveris et al., 2014).
+
+    The smallest nodes are written before the join: both of its inputs then
+    come from a plain shuffle, and adaptive execution can split a hub's edges."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    low = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "components")
     return (
         both.where(F.col("v") > F.col("u"))
         .join(low, "u")
@@ -45,15 +48,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Connects a node and all its smaller neighbours to the smallest of them."""
-    # Each stored pair has u < v: v is the larger end, u a smaller neighbour of v.
-    low = edges.groupBy("v").agg(F.min("u").alias("m"))
-    linked = edges.join(low, "v")
+    """Connects a node and all its smaller neighbours to the smallest of them.
+
+    Each stored pair has u < v: v is the larger end, u a smaller neighbour of v."""
+    low = cut_lineage(edges.groupBy("v").agg(F.min("u").alias("m")), "components")
+    linked = edges.join(low, "v").select(F.col("u").alias("a"), "m").where(F.col("a") != F.col("m"))
     return (
-        linked.select(F.col("u").alias("a"), "m")
-        .unionByName(linked.select(F.col("v").alias("a"), "m"))
+        linked.unionByName(low.select(F.col("v").alias("a"), "m"))
         .select(F.least("a", "m").alias("u"), F.greatest("a", "m").alias("v"))
-        .where(F.col("u") != F.col("v"))
         .distinct()
     )
 
@@ -61,36 +63,44 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every stored pair (u < v) joins a leaf v to its only centre u
     and no centre is itself a leaf: each component is then a star around its
-    smallest host, the fixed point of the star rounds."""
-    multi_centre = edges.groupBy("v").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).count()
-    if multi_centre:
-        return False
-    leaves = edges.select(F.col("v").alias("u"))
-    return edges.select("u").join(leaves, "u", "left_semi").limit(1).count() == 0
+    smallest node, the fixed point of the star rounds."""
+    roles = edges.select(F.inline(F.expr("array(struct(u AS node, 0 AS up), struct(v AS node, 1 AS up))")))
+    ups = roles.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("low"))
+    return ups.where("ups > 1 or (ups = 1 and low = 0)").limit(1).count() == 0
+
+
+def smallest_connected(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """The smallest node that each node can reach, for every node that is not
+    itself the smallest: columns ``node`` and ``root``.
+
+    ``links`` has two columns ``u`` and ``v`` of one orderable type; order,
+    repeats and self links do not matter.  Runs alternating large-star and
+    small-star rounds (Kiveris et al., 2014) until every component is a star
+    around its smallest node.  The rounds needed grow with the logarithm of
+    the component size, not with its diameter.  Each round's edges are written
+    once and reread, so the plan stays one round deep."""
+    ordered = links.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+    edges = cut_lineage(ordered.where(F.col("u") != F.col("v")).distinct(), "components")
+    rounds = 0
+    while not _is_star_forest(edges):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        between = cut_lineage(_large_star(edges), "components")
+        edges = cut_lineage(_small_star(between), "components")
+        rounds += 1
+    return edges.select(F.col("v").alias("node"), F.col("u").alias("root"))
 
 
 def host_components(recs: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of hosts linked by clean records, ignoring
     direction: one row per host with the smallest host text of its component
-    and the component's size.
-
-    Runs alternating large-star and small-star rounds (Kiveris et al., 2014)
-    until every component is a star around its smallest host; every edge then
-    joins a host to its component minimum.  The rounds needed grow with the
-    logarithm of the component size, not with its diameter.  Each round's
-    edges are written once and reread, so the plan stays one round deep."""
+    and the component's size."""
     pairs = cut_lineage(_host_pairs(recs), "components")
-    edges = pairs.where(F.col("u") != F.col("v"))
-    rounds = 0
-    while not _is_star_forest(edges):
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-        edges = cut_lineage(_small_star(_large_star(edges)), "components")
-        rounds += 1
-    labels = edges.groupBy(F.col("v").alias("host")).agg(F.min("u").alias("component"))
-    nodes = _nodes_of(pairs)
-    labelled = nodes.join(labels, "host", "left").select(
-        "host", F.coalesce("component", "host").alias("component")
+    roots = smallest_connected(pairs, max_rounds)
+    labelled = (
+        _nodes_of(pairs)
+        .join(roots, F.col("host") == F.col("node"), "left")
+        .select("host", F.coalesce("root", "host").alias("component"))
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component").select("host", "component", "component_size")
