@@ -218,6 +218,8 @@ def find_contamination(
     ).where("item is not null and text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = -(-chars // block_chars) or 1
+    if n_blocks > 1:  # every pass must see the same row numbers
+        source = cut_lineage(source, "documents")
     id_type = source.schema["doc_id"].dataType.simpleString()
     schema = (
         f"row bigint, doc_id {id_type}, n_words int, runs array<struct<begin int, end int>>, "

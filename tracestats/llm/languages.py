@@ -35,8 +35,10 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters_only(text: str) -> bytes:
-    """Lower-cased words of letters, single-spaced, in UTF-8."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip().encode()
+    """Lower-cased words of letters in UTF-8, a space before, between and after
+    them; empty if there are none."""
+    words = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    return f" {words} ".encode() if words else b""
 
 
 def learn_dictionaries(
@@ -70,7 +72,7 @@ def learn_dictionaries(
         ranked = sorted(counts, key=lambda word: (-counts[word], word))
         sizes = np.cumsum([len(word) + 1 for word in ranked])
         if kept := ranked[: int(np.searchsorted(sizes, dictionary_bytes, "right"))]:
-            learned[lang] = b" ".join(reversed(kept))
+            learned[lang] = b" %b " % b" ".join(reversed(kept))
     return learned
 
 
