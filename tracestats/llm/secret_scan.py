@@ -114,7 +114,8 @@ def learn_log_ratios(labelled: DataFrame) -> list[float]:
 
     Only the counts of character pairs reach the driver.  Each model gives the
     share ``UNSEEN`` to all characters alike, so a pair that neither has seen
-    decides nothing, and a model without examples is uniform."""
+    decides nothing, and a model without examples is uniform.  Only pairs of
+    two different letters or digits count: rulers and dashes are no secrets."""
     codes = labelled.select("is_random", _codes(F.col("value")).alias("codes"))
     pairs = codes.select(
         "is_random",
@@ -133,7 +134,12 @@ def learn_log_ratios(labelled: DataFrame) -> list[float]:
         learned = counts[label].get(pair, 0) / seen if seen else 1 / ALPHABET
         return math.log((1 - UNSEEN) * learned + UNSEEN / ALPHABET)
 
-    return [log_chance(True, pair) - log_chance(False, pair) for pair in range(ASCII * ASCII)]
+    def ratio(first: int, second: int) -> float:
+        if first == second or not (chr(first).isalnum() and chr(second).isalnum()):
+            return 0.0
+        return log_chance(True, first * ASCII + second) - log_chance(False, first * ASCII + second)
+
+    return [ratio(first, second) for first in range(ASCII) for second in range(ASCII)]
 
 
 def log_ratio(token: Column, log_ratios: list[float]) -> Column:
