@@ -91,12 +91,12 @@ def _bucket_links(radius: int):
         """Each bucket's fingerprints linked into trees, by search over the near ones."""
         found = []
         for bucket in buckets:
-            pairs, left = [], np.asarray(bucket)
+            pairs, left = [], np.asarray(bucket, np.int64)
             while len(left):
                 root, left = left[0], left[1:]
                 reached = [root]
                 while reached and len(left):
-                    near = np.bitwise_count(left ^ reached.pop()) <= radius
+                    near = np.bitwise_count((left ^ reached.pop()).view(np.uint64)) <= radius
                     reached.extend(left[near])
                     pairs.extend({"u": int(root), "v": int(other)} for other in left[near])
                     left = left[~near]
