@@ -41,6 +41,9 @@ RULES = {
     "word_length": ("not word_chars between 2.5 * n_words and 12 * n_words", "word_chars between 3.5 * n_words and 7 * n_words"),
 }
 AGAINST, ABSTAINS, FOR = 0, 1, 2
+# How often a rule is expected to vote against, abstain and vote for, before any data.
+EXPECTED = {"good": (0.01, 0.19, 0.8), "bad": (0.3, 0.3, 0.4)}
+EXPECTED_WEIGHT = 0.02
 
 
 def _repeated(words: list[bytes], window: int) -> int:
@@ -105,20 +108,22 @@ def probability_good(patterns: dict[str, int], rounds: int = 200, tolerance: flo
 
     ``patterns`` counts the documents of each; there are at most 3 per rule to
     the power of the rules, however many documents there are.  The estimate
-    starts from rules that are seldom wrong when they vote against a text and
-    often silent, and is smoothed by one imagined document per vote."""
+    starts from the view that one vote against is enough.  The expected votes
+    weigh as much as a small share of the documents; they keep the two classes
+    from changing places where one kind of text is rare."""
     names = sorted(patterns)
     if not names:
         return {}
     weight = np.array([patterns[name] for name in names], float)
     cast = np.array([[int(vote) for vote in name] for name in names])
     is_vote = np.stack([cast == vote for vote in (AGAINST, ABSTAINS, FOR)], axis=2).astype(float)
-    good = np.where((cast == AGAINST).any(axis=1), 0.1, 0.95)
+    good = np.where((cast == AGAINST).any(axis=1), 0.01, 0.99)
+    held = 1 + EXPECTED_WEIGHT * weight.sum()
     for _ in range(rounds):
         log_odds = 0.0
-        for share, sign in ((good, 1), (1 - good, -1)):
+        for kind, share, sign in (("good", good, 1), ("bad", 1 - good, -1)):
             mass = weight * share
-            seen = np.einsum("p,prv->rv", mass, is_vote) + 1
+            seen = np.einsum("p,prv->rv", mass, is_vote) + held * np.array(EXPECTED[kind])
             chance = seen / seen.sum(axis=1, keepdims=True)
             log_odds = log_odds + sign * (np.log(mass.sum() + 1) + np.einsum("prv,rv->p", is_vote, np.log(chance)))
         updated = 1 / (1 + np.exp(-np.clip(log_odds, -50, 50)))
