@@ -40,6 +40,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SIBLING_SHARE = 0.2
 
 _WORDS = re.compile(r"[a-z]+")
+_CUT_TAG = re.compile(r"<(?:[A-Za-z/!][^>]*)?")
 
 
 @dataclass
@@ -133,8 +134,12 @@ def article_text(html: str | None) -> str:
     If the best element lies in an ``article`` or ``main`` element, that whole
     element is taken.  Everything outside page furniture is kept, short blocks
     included."""
+    html = html or ""
+    last = html.rfind("<")
+    if last >= 0 and _CUT_TAG.fullmatch(html, last):
+        html = html[:last]
     page = ArticleParser()
-    page.feed(html or "")
+    page.feed(html)
     page.close()
     if not page.blocks:
         return ""
