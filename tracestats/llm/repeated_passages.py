@@ -30,7 +30,7 @@ from tracestats.sources.tables import read_table
 LENGTH = 200
 TRIGGER_BYTES = 32
 CHUNK_BYTES = 1 << 20
-SORTED_PHRASES = 2000
+SORTED_PHRASES = 20_000
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -93,32 +93,47 @@ def parse(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, schema)
 
 
-def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of each run of consecutive numbers."""
-    breaks = np.flatnonzero(np.diff(places) != 1) + 1
-    starts = np.concatenate([[0], breaks]).astype(np.int64)
-    return places[starts], np.diff(np.append(starts, len(places)))
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct keys."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.empty(len(keys), np.uint32)
+    ranks[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+    return ranks
+
+
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of all suffixes by their first ``length`` bytes, by prefix doubling."""
+    keys, width = data.astype(np.uint64), 1
+    while width < 8:
+        keys = keys[:-width] << np.uint64(8 * width) | keys[width:]
+        width *= 2
+    ranks = _ranks(keys)
+    while width < length:
+        step = min(width, length - width)
+        ranks = _ranks(ranks[:-step].astype(np.uint64) << np.uint64(32) | ranks[step:])
+        width += step
+    return ranks
 
 
 def _sort_suffixes(phrases: pd.DataFrame, length: int) -> pd.DataFrame:
     """Repeated places of a dictionary's phrases, from its sorted suffixes."""
-    windows = [
-        np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), length) for data in phrases["data"]
-    ]
-    owner = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
-    place = np.concatenate([np.arange(len(w)) for w in windows])
-    suffixes = np.concatenate(windows).view(f"V{length}").ravel()
-    order = np.argsort(suffixes, kind="stable")
-    same = suffixes[order[1:]] == suffixes[order[:-1]]
-    repeated = np.union1d(order[1:][same], order[:-1][same])
-    found = []
-    for k in np.unique(owner[repeated]):
-        starts, places = _runs(place[repeated[owner[repeated] == k]])
-        found.append(pd.DataFrame({"row": k, "start": starts, "places": places}))
-    runs = pd.concat(found) if found else pd.DataFrame({"row": [], "start": [], "places": []}, dtype="int64")
-    source = phrases.iloc[runs["row"].to_numpy()]
+    sizes = phrases["data"].map(len).to_numpy()
+    ranks = suffix_ranks(np.frombuffer(b"".join(phrases["data"]), np.uint8), length)
+    places = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), places)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(places) - places, places)
+    own = ranks[np.repeat(np.cumsum(sizes) - sizes, places) + offset]
+    repeated = np.flatnonzero(np.bincount(own)[own] > 1)
+    owner, offset = owner[repeated], offset[repeated]
+    first = np.flatnonzero((np.diff(repeated, prepend=-2) != 1) | (np.diff(owner, prepend=-1) != 0))
+    source = phrases.iloc[owner[first]]
     return pd.DataFrame(
-        {"doc": source["doc"].to_numpy(), "start": source["start"].to_numpy() + runs["start"].to_numpy(), "places": runs["places"].to_numpy()}
+        {
+            "doc": source["doc"].to_numpy(),
+            "start": source["start"].to_numpy() + offset[first],
+            "places": np.diff(np.append(first, len(repeated))),
+        }
     )
 
 
