@@ -18,6 +18,7 @@ from tracestats.llm.languages import identify_languages, learn_dictionaries
 from tracestats.llm.near_duplicates import near_duplicate_groups
 from tracestats.llm.packing import pack_documents
 from tracestats.llm.secret_scan import find_secrets, labelled_strings, learn_log_ratios, masked
+from tracestats.llm.texts import hand_over_few_rows
 from tracestats.session import cut_lineage
 from tracestats.sources.tables import read_table
 
@@ -34,6 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drops documents in no recognisable language, null and letterless texts
     included; fills in missing languages.  Learns from all labelled documents.
     Without any label there is nothing to compare with, and all stay."""
+    hand_over_few_rows(spark)
     dictionaries = learn_dictionaries(docs)
     if not dictionaries:
         return docs
@@ -45,6 +47,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group: the smallest id, null
     last.  Of repeated rows one stays; texts without words form one group."""
+    hand_over_few_rows(spark)
     key = _unused(docs, "key")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
     numbered = cut_lineage(docs.withColumn(key, order), "documents")
@@ -55,6 +58,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark passage.  Null and empty texts hold none."""
+    hand_over_few_rows(spark)
     key = _unused(docs, "key")
     keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("mark")))
     judged = find_contamination(keyed, read_table(spark, sf_dir, "benchmark", ("item_id", "text")), id_col=key)
@@ -71,6 +75,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the remaining documents into training sequences."""
+    hand_over_few_rows(spark)
     return pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 

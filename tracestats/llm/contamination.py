@@ -19,9 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.llm.texts import plain_words, sha256_of
+from tracestats.llm.texts import plain_words, read_texts, sha256_of
 from tracestats.session import cut_lineage
-from tracestats.sources.tables import read_table
 
 WINDOW_WORDS = 10
 NEAR_TERMS = 4
@@ -255,5 +254,5 @@ def find_contamination(
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in the whole ``documents`` table."""
-    docs = read_table(spark, tables_dir, "documents", ("doc_id", "text"))
-    return find_contamination(docs, read_table(spark, tables_dir, "benchmark", ("item_id", "text")))
+    docs = read_texts(spark, tables_dir, "documents", ("doc_id", "text"))
+    return find_contamination(docs, read_texts(spark, tables_dir, "benchmark", ("item_id", "text")))

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.sources.tables import read_table
+from tracestats.llm.texts import read_texts
 
 UNDETERMINED = "und"
 SAMPLES_PER_LANGUAGE = 512
@@ -146,7 +146,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the labelled four fifths."""
-    docs = read_table(spark, tables_dir, "documents", ("doc_id", "text", "lang"))
+    docs = read_texts(spark, tables_dir, "documents", ("doc_id", "text", "lang"))
     dictionaries = learn_dictionaries(docs.where(~held_out()))
     found = identify_languages(docs.select("doc_id", "text"), dictionaries)
     return found.select(

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.sources.tables import read_table
+from tracestats.llm.texts import read_texts
 
 # Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -174,5 +174,5 @@ def extract_articles(pages: DataFrame, html_col: str = "html", into: str = "text
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article text of the whole ``pages`` table."""
-    found = extract_articles(read_table(spark, tables_dir, "pages", ("page_id", "url", "html")))
+    found = extract_articles(read_texts(spark, tables_dir, "pages", ("page_id", "url", "html")))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -19,10 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.llm.texts import spaced_words
+from tracestats.llm.texts import read_texts, spaced_words
 from tracestats.operators.graph import smallest_connected
 from tracestats.session import cut_lineage
-from tracestats.sources.tables import read_table
 
 FINGERPRINT_BITS = 64
 SHINGLE_WORDS = 3
@@ -172,4 +171,4 @@ def near_duplicate_groups(
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents", ("doc_id", "text")))
+    return near_duplicate_groups(read_texts(spark, tables_dir, "documents", ("doc_id", "text")))

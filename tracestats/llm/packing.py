@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.sources.tables import read_table
+from tracestats.llm.texts import read_texts
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
@@ -165,5 +165,5 @@ def pack_documents(
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of the whole ``documents`` table."""
-    docs = read_table(spark, tables_dir, "documents", ("doc_id", "text"))
+    docs = read_texts(spark, tables_dir, "documents", ("doc_id", "text"))
     return pack_documents(docs, os.environ["TOKENIZER_DIR"])

@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.llm.texts import sha256_of
-from tracestats.sources.tables import read_table
+from tracestats.llm.texts import read_texts, sha256_of
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "account")
@@ -149,7 +148,7 @@ def of_kinds(spans: Column, kinds: tuple[str, ...]) -> Column:
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in the whole ``documents`` table."""
-    found = find_personal_data(read_table(spark, tables_dir, "documents", ("doc_id", "text")))
+    found = find_personal_data(read_texts(spark, tables_dir, "documents", ("doc_id", "text")))
     spans = F.col("personal")
     return found.select(
         "doc_id",

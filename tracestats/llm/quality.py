@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracestats.llm.texts import read_texts
 from tracestats.session import cut_lineage
-from tracestats.sources.tables import read_table
 
 WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
@@ -167,6 +167,6 @@ def judge_quality(
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality verdicts for the whole ``documents`` table."""
-    judged = judge_quality(read_table(spark, tables_dir, "documents", ("doc_id", "text")))
+    judged = judge_quality(read_texts(spark, tables_dir, "documents", ("doc_id", "text")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "votes", "p_good")

@@ -24,8 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracestats.llm.texts import read_texts
 from tracestats.session import cut_lineage
-from tracestats.sources.tables import read_table
 
 LENGTH = 200
 TRIGGER_BYTES = 32
@@ -267,5 +267,5 @@ def remove_repeated_passages(
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once repeated passages are removed."""
-    left = remove_repeated_passages(read_table(spark, tables_dir, "documents", ("doc_id", "text")))
+    left = remove_repeated_passages(read_texts(spark, tables_dir, "documents", ("doc_id", "text")))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

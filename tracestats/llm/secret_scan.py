@@ -15,8 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.llm.texts import sha256_of
-from tracestats.sources.tables import read_table
+from tracestats.llm.texts import read_texts, sha256_of
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -205,7 +204,7 @@ def joined_spans(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in the whole ``documents`` table."""
-    docs = read_table(spark, tables_dir, "documents", ("doc_id", "text"))
+    docs = read_texts(spark, tables_dir, "documents", ("doc_id", "text"))
     found = find_secrets(docs, learn_log_ratios(labelled_strings(docs)))
     spans = F.col("secrets")
     of_rank = lambda rank: F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")

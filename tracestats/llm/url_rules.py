@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.sources.tables import read_table
+from tracestats.llm.texts import read_texts
 
 ALLOW, BLOCK = "allow", "block"
 RULES = (
@@ -153,5 +153,5 @@ def judge_urls(
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict for the address of every row of ``pages``."""
-    pages = read_table(spark, tables_dir, "pages", ("page_id", "url"))
+    pages = read_texts(spark, tables_dir, "pages", ("page_id", "url"))
     return judge_urls(pages, spark.createDataFrame(RULES, "host string, path string, verdict string"))
