@@ -58,3 +58,11 @@ def test_spike_hour_is_flagged(lines_df):
     rows = flagged.where(F.col("host") == "10.0.0.5").collect()
     assert [(r.hour_start.hour, r.kind) for r in rows] == [(7, "spike")]
     assert rows[0].active_hours == 24
+
+
+def test_steady_host_and_silent_hours_are_flagged(lines_df):
+    # Made-up traffic: exactly 1,000 bytes in every hour but one of 50 MB and one without any.
+    lines = [line(h * HOUR + 30, "10.0.0.6", "198.18.0.10", 50_000_000 if h == 9 else 1000) for h in range(24) if h != 15]
+    flagged = profiles.hourly_volume_anomalies(records.parse_records(lines_df(lines), with_time=True))
+    rows = {(r.hour_start.hour, r.kind, r.n_bytes) for r in flagged.where(F.col("host") == "10.0.0.6").collect()}
+    assert rows == {(9, "spike", 50_000_000), (15, "drop", 0)}

@@ -4,6 +4,7 @@ The first run processes what is there, a second delivery adds more files,
 and a second run from the same checkpoint must end where a single batch
 computation over all lines ends: nothing lost, nothing counted twice."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -91,24 +92,38 @@ def test_receiver_alerts_fire_once(spark, lines, landing):
     assert alerts.groupBy("host").count().where("count > 1").count() == 0
 
 
-def test_hourly_watermark_closes_hours_and_drops_late_records(spark, lines):
+def hour(n):
+    return dt.datetime(2026, 3, 2, n)
+
+
+def sent(n, minute=0, size=10):
+    """A made-up record of the n-th hour of 2 March 2026, in UTC."""
+    seconds = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) + n * 3600 + minute * 60
+    return f"ADU: {seconds}.000000 10.0.0.1.5 > 198.18.0.10.80 {size}"
+
+
+def test_every_record_is_counted_or_set_aside(spark):
+    files = {
+        "a": (1, [sent(1), sent(1, 59), sent(0, 30)]),
+        "b": (2, [sent(2), sent(900), "ADU: broken"]),  # one clock is weeks ahead
+        "c": (3, [sent(3), sent(2, 5), sent(1, 5)]),
+        "d": (9, [sent(9), sent(3, 1), sent(8)]),  # hour 3 has closed by hour 9
+        "e": (3, [sent(3, 2), sent(9, 5)]),
+    }
     folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "landing")
-    # Deliver the trace file by file, so record time moves forward batch by batch.
-    for path in sorted(r.path for r in lines.select("path").distinct().collect()):
-        deliver(lines.where(F.col("path") == path), folder, 1)
+    captures = spark.createDataFrame([(path, hour(n)) for path, (n, _) in files.items()], "path string, hour_start timestamp")
     root = tempfile.mkdtemp(prefix="run-")
-    got = hourly.streaming_hourly_traffic_watermark(
-        sources.landing_stream(spark, folder, 1), os.path.join(root, "out"), os.path.join(root, "ck")
-    )
-    closed = {r.hour_start: (r.n_records, r.n_bytes) for r in got.collect()}
-    from tracestats.operators import timeline
-
-    exact = {r.hour_start: (r.n_records, r.n_bytes) for r in
-             timeline.hourly_traffic(records.parse_records(lines, with_time=True)).collect()}
-    assert closed, "no hour was closed"
-    assert set(closed) <= set(exact)
-    assert all(closed[h][0] <= exact[h][0] for h in closed)
-    assert sum(v[0] for v in closed.values()) < sum(v[0] for v in exact.values())
+    for path, (_, texts) in files.items():
+        rows_of = [(path, k, text) for k, text in enumerate(texts, 1)]
+        deliver(spark.createDataFrame(rows_of, "path string, line_no long, line string"), folder, 1)
+        counted, aside = hourly.streaming_hourly_traffic_watermark(  # resumes after each delivery
+            sources.landing_stream(spark, folder, 1), captures, os.path.join(root, "out"), os.path.join(root, "ck"), lateness_hours=4
+        )
+    assert rows(counted) == [
+        (hour(0), 1, 10), (hour(1), 3, 30), (hour(2), 2, 20), (hour(3), 2, 20), (hour(8), 1, 10), (hour(9), 1, 10),
+    ]
+    set_aside = sorted((r["path"], r["line"], r["reason"]) for r in aside.collect())
+    assert set_aside == [("b", sent(900), "ahead"), ("e", sent(3, 2), "late"), ("e", sent(9, 5), "ahead")]
 
 
 def test_replayed_batch_output_counts_once(spark):

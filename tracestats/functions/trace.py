@@ -102,7 +102,7 @@ def hour_start_of(micros: Column | str) -> Column:
     """Start of the UTC hour holding a microsecond instant.  Computed on the
     epoch number, so the session time zone cannot shift it."""
     m = _col(micros)
-    return F.timestamp_micros(F.floor(m / F.lit(MICROS_PER_HOUR)).cast("bigint") * MICROS_PER_HOUR)
+    return F.timestamp_micros(m - F.pmod(m, F.lit(MICROS_PER_HOUR)))
 
 
 def reject_reason(

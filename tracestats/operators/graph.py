@@ -196,5 +196,7 @@ def host_pagerank(
         dangling_mass = float(row["dangling_mass"])
         if float(row["change"] or 0.0) * n < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iterations} rounds")
     edges.unpersist()
     return ranks

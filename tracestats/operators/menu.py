@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tracestats.functions import menu as M
 from tracestats.operators import ranking
 
+POSITION_BLOCK = 10_000
 ANSWER_COLUMNS = ("request_id", "position", "host", "bytes_sent", "bytes_received")
 
 
@@ -21,25 +22,22 @@ def menu_request_validation(requests: DataFrame, traffic: DataFrame) -> DataFram
     """Status of every request: ``export``, ``exit``, ``bad_choice``,
     ``bad_argument``, ``not_found`` (a well-formed host with no clean role) or
     ``ok``."""
-    arg = M.trimmed("argument")
     ch = F.col("choice")
-    base = requests.select(
-        "request_id",
-        "choice",
-        M.argument_ok().alias("_ok"),
-        F.when((ch == M.LOOKUP) & M.argument_ok(), arg).alias("_ip"),
-    )
-    hosts = traffic.select(F.col("host").alias("_ip"), F.lit(True).alias("_found"))
-    joined = base.join(hosts, "_ip", "left")
+    is_lookup = (ch == M.LOOKUP) & M.argument_ok()
     status = (
         F.when(ch == M.EXPORT, F.lit("export"))
         .when(ch == M.EXIT, F.lit("exit"))
         .when(~ch.between(1, 5), F.lit("bad_choice"))
-        .when(~F.col("_ok"), F.lit("bad_argument"))
-        .when((ch == M.LOOKUP) & F.col("_found").isNull(), F.lit("not_found"))
+        .when(~M.argument_ok(), F.lit("bad_argument"))
         .otherwise(F.lit("ok"))
     )
-    return joined.select("request_id", status.alias("status"))
+    # Only well-formed lookups need the totals; the others would all share a null key.
+    looked = lookup_hosts_batch(requests, traffic)
+    return (
+        requests.where(~F.coalesce(is_lookup, F.lit(False)))
+        .select("request_id", status.alias("status"))
+        .unionByName(looked.select("request_id", F.when(F.col("found"), "ok").otherwise("not_found").alias("status")))
+    )
 
 
 def menu_session_summary(requests: DataFrame) -> DataFrame:
@@ -104,7 +102,8 @@ def _top_answers(requests: DataFrame, traffic: DataFrame, choice: int, measure:
 def _threshold_answers(requests: DataFrame, ranked: DataFrame, choice: int, measure: str) -> DataFrame:
     """Answers to at-least-K requests.  Hosts over a threshold are a prefix of
     the ranking, so a request needs only the count c(K) of qualifying hosts:
-    positions 1..c(K) then join the ranked hosts by position.
+    it asks for the blocks of ``POSITION_BLOCK`` positions that reach to c(K),
+    these join the ranked hosts, and positions after c(K) fall away.
 
     c(K) comes from one ordered pass over host megabyte values and the asked
     thresholds together (a running count of hosts at or above each value),
@@ -121,11 +120,14 @@ def _threshold_answers(requests: DataFrame, ranked: DataFrame, choice: int, meas
     order = [F.col("mb").desc(), F.col("kind").asc()]
     counted = ranking.with_rank(marks, order, "_rank", {"n_at_least": "n"})
     limits = counted.where(F.col("kind") == 1).select(F.col("mb").alias("k"), "n_at_least")
-    positions = asks.join(limits, "k").select(
-        "request_id", F.explode(F.sequence(F.lit(1), F.col("n_at_least"))).alias("position")
-    ).where(F.col("position") >= 1)
-    hosts = ranked.select(F.col("rank").alias("position"), "host", "bytes_sent", "bytes_received")
-    return positions.join(hosts, "position")
+    block = lambda position: F.expr(f"({position} - 1) div {POSITION_BLOCK}")
+    blocks = asks.join(limits.where("n_at_least > 0"), "k").select(
+        "request_id", "n_at_least", F.explode(F.sequence(F.lit(0).cast("bigint"), block("n_at_least"))).alias("block")
+    )
+    hosts = ranked.select(
+        F.col("rank").alias("position"), block("rank").alias("block"), "host", "bytes_sent", "bytes_received"
+    )
+    return blocks.join(hosts, "block").where(F.col("position") <= F.col("n_at_least")).drop("block", "n_at_least")
 
 
 def interactive_menu_session(requests: DataFrame, traffic: DataFrame) -> DataFrame:

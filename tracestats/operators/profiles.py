@@ -155,41 +155,72 @@ def host_traffic_clusters(recs: DataFrame, k: int = 4, seed: int = 7) -> DataFra
 
 
 # A host-hour is unusual when its robust z-score reaches this value; hosts need
-# this many active hours before their usual volume is trusted.
+# this many active hours before their usual volume is trusted, and must be
+# active in this share of their hours before a silent one means anything.
 ANOMALY_Z = 3.5
 MIN_ACTIVE_HOURS = 6
+MIN_ACTIVE_SHARE = 0.75
 MAD_TO_SIGMA = 1.4826
+MEAN_DEVIATION_TO_SIGMA = 1.2533
+# Least spread of the log volume: hosts never repeat an hour more exactly than
+# to about a tenth.
+MIN_SIGMA = 0.1
+
+
+def _with_silences(hourly: DataFrame) -> DataFrame:
+    """Adds, for each gap between two active hours of a host, its first silent
+    hour with no bytes: one row per gap, however long it is."""
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("hour_start").over(Window.partitionBy("host").orderBy("hour_start"))
+    silent = hourly.withColumn("next", following).where(F.col("next") > F.col("hour_start") + hour)
+    return hourly.withColumn("silent", F.lit(False)).unionByName(
+        silent.select(
+            "host", (F.col("hour_start") + hour).alias("hour_start"), F.lit(0).cast("bigint").alias("n_bytes"), F.lit(True).alias("silent")
+        )
+    )
 
 
 def hourly_volume_anomalies(recs: DataFrame, z: float = ANOMALY_Z, min_hours: int = MIN_ACTIVE_HOURS) -> DataFrame:
     """Host-hours whose bytes (sent plus received) deviate strongly from the
     host's usual hourly volume: robust z-score of the log volume against the
-    host's median and median absolute deviation over its active hours.
-    ``recs`` must carry ``record_micros``."""
-    # Written once: the host-hour table is read by three steps below.
+    host's median over its active hours.
+
+    The spread is the median absolute deviation; for a host so steady that it
+    is zero, the mean absolute deviation, and never less than ``MIN_SIGMA``.
+    A host that is active nearly every hour is also flagged, as ``drop``, for
+    the first hour of each silence.  ``recs`` must carry ``record_micros``."""
+    # Written once: the host-hour table is read by the steps below.
     hourly = cut_lineage(
         timeline.hourly_host_traffic(recs).select(
             "host", "hour_start", (F.col("bytes_sent") + F.col("bytes_received")).alias("n_bytes")
         ),
         "hourly_volume",
     )
-    logged = hourly.withColumn("_log", F.log1p(F.greatest(F.col("n_bytes").cast("double"), F.lit(0.0))))
-    centre = logged.groupBy("host").agg(
-        F.percentile_approx("_log", 0.5, 10_000).alias("_median"), F.count(F.lit(1)).alias("active_hours")
-    )
-    with_centre = logged.join(centre.where(F.col("active_hours") >= min_hours), "host")
-    spread = with_centre.groupBy("host").agg(
-        F.percentile_approx(F.abs(F.col("_log") - F.col("_median")), 0.5, 10_000).alias("_mad")
-    )
-    scored = with_centre.join(spread, "host").withColumn(
-        "robust_z",
-        F.when(F.col("_mad") > 0, (F.col("_log") - F.col("_median")) / (F.lit(MAD_TO_SIGMA) * F.col("_mad"))),
+    log_volume = F.log1p(F.greatest(F.col("n_bytes").cast("double"), F.lit(0.0)))
+    span_hours = (F.unix_timestamp(F.max("hour_start")) - F.unix_timestamp(F.min("hour_start"))) / 3600 + 1
+    usual = hourly.groupBy("host").agg(
+        F.percentile_approx(log_volume, 0.5, 10_000).alias("median"),
+        F.count(F.lit(1)).alias("active_hours"),
+        (F.count(F.lit(1)) / span_hours).alias("active_share"),
+    )
+    usual = cut_lineage(usual.where(F.col("active_hours") >= min_hours), "hourly_volume")
+    away = F.abs(log_volume - F.col("median"))
+    spread = hourly.join(usual, "host").groupBy("host").agg(
+        F.percentile_approx(away, 0.5, 10_000).alias("mad"), F.avg(away).alias("mean_deviation")
+    )
+    sigma = F.when(F.col("mad") > 0, F.col("mad") * MAD_TO_SIGMA).otherwise(F.col("mean_deviation") * MEAN_DEVIATION_TO_SIGMA)
+    scored = (
+        _with_silences(hourly)
+        .join(usual, "host")
+        .join(spread, "host")
+        .where(~F.col("silent") | (F.col("active_share") >= MIN_ACTIVE_SHARE))
+        .withColumn("robust_z", (log_volume - F.col("median")) / F.greatest(sigma, F.lit(MIN_SIGMA)))
     )
     return scored.where(F.abs("robust_z") >= z).select(
         "host",
         "hour_start",
         "n_bytes",
-        F.round(F.expm1("_median")).cast("bigint").alias("expected_bytes"),
+        F.round(F.expm1("median")).cast("bigint").alias("expected_bytes"),
         "robust_z",
         F.when(F.col("robust_z") > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("kind"),
         "active_hours",

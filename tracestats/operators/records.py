@@ -133,23 +133,19 @@ def receiver_hosts(recs: DataFrame) -> DataFrame:
     )
 
 
-def traffic_legs(recs: DataFrame) -> DataFrame:
-    """Two legs per clean record: ``(sender, n_bytes, 0)`` and
-    ``(receiver, 0, n_bytes)``.  One generator, so the records are read once."""
+def legs_of(roles: DataFrame) -> DataFrame:
+    """Two legs per row with ``sender``, ``receiver`` and ``n_bytes``:
+    ``(sender, n_bytes, 0)`` and ``(receiver, 0, n_bytes)``.  One generator, so
+    the rows are read once."""
     zero = F.lit(0).cast("bigint")
-    return with_roles(clean_records(recs)).select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("sender").alias("host"),
-                    F.col("n_bytes").alias("bytes_sent"),
-                    zero.alias("bytes_received"),
-                ),
-                F.struct(
-                    F.col("receiver").alias("host"),
-                    zero.alias("bytes_sent"),
-                    F.col("n_bytes").alias("bytes_received"),
-                ),
-            )
-        )
-    )
+
+    def leg(host: str, sent: Column, received: Column) -> Column:
+        return F.struct(F.col(host).alias("host"), sent.alias("bytes_sent"), received.alias("bytes_received"))
+
+    n_bytes = F.col("n_bytes")
+    return roles.select(F.inline(F.array(leg("sender", n_bytes, zero), leg("receiver", zero, n_bytes))))
+
+
+def traffic_legs(recs: DataFrame) -> DataFrame:
+    """The sending and the receiving leg of every clean record."""
+    return legs_of(with_roles(clean_records(recs)))

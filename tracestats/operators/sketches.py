@@ -8,17 +8,12 @@ share of the trace, and partial states are merged after the shuffle:
   exact list of hashed coupons while a group is small and switch to a
   fixed register array when it grows;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters by bytes: Misra-Gries summaries built per partition and
-  merged by key (Agarwal et al., "Mergeable summaries", 2012);
 * per-host counts from a fixed-size table: a count-min sketch (Cormode and
   Muthukrishnan, 2005) built as a grouped count over hashed cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,88 +92,33 @@ def approx_distinct_peers(recs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return pairs.groupBy("host").agg(_hll_count("peer", lg_k).alias("peers_estimate"))
 
 
-# Misra-Gries counters kept per task.  The summed estimate of a host is at
-# most total_weight / (counters + 1) below its true weight.
-HEAVY_HITTER_COUNTERS = 2_000
 HEAVY_HITTER_SHARE = 0.01
-HEAVY_HITTER_FLOOR = 0.005
-
-
-# Key of the row each summary adds with its partition's total weight.
-TOTAL_KEY = "="
-
-
-def misra_gries_summarizer(counters: int):
-    """Returns a function for ``mapInPandas`` that builds the weighted
-    Misra-Gries summary of one partition of (key, weight) rows with
-    non-negative weights: at most ``counters`` keys survive, each estimate at
-    most (partition weight) / (counters + 1) below the truth.  One more row,
-    keyed ``TOTAL_KEY``, carries the partition's total weight.
-
-    The function is created here rather than at module level so that it is
-    shipped to the Python workers by value."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="float64")
-        total = 0.0
-        for batch in batches:
-            if batch.empty:
-                continue
-            total += float(batch["weight"].sum())
-            summary = summary.add(batch.groupby("key")["weight"].sum().astype("float64"), fill_value=0.0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        keys = [*summary.index.astype(str), TOTAL_KEY]
-        yield pd.DataFrame({"key": keys, "estimate": [*summary.to_numpy(dtype="float64"), total]})
-
-    return summarize
-
-
-def approx_top_receivers(
-    recs: DataFrame,
-    share: float = HEAVY_HITTER_SHARE,
-    counters: int = HEAVY_HITTER_COUNTERS,
-    floor: float | None = None,
-) -> DataFrame:
-    """Heavy-hitter receivers by bytes with estimated totals.
-
-    Positive and negative sizes get separate Misra-Gries summaries so that
-    both stay non-negative; a host's estimate is their difference.  Each
-    estimate is within T / (counters + 1) of the true received bytes, T being
-    the sum of absolute sizes.  Hosts are reported when their estimate reaches
-    the midpoint between ``share`` and ``floor`` (by default half of
-    ``share``), which with 2000 counters keeps every host at ``share`` x T and
-    none below ``floor`` x T.
-    """
-    if floor is None:
-        floor = share * HEAVY_HITTER_FLOOR / HEAVY_HITTER_SHARE
-    clean = R.with_roles(R.clean_records(recs)).select(F.col("receiver").alias("host"), "n_bytes")
-    legs = clean.select(
-        F.inline(
-            F.array(
-                F.struct(F.concat(F.lit("+"), "host").alias("key"), F.greatest("n_bytes", F.lit(0)).cast("double").alias("weight")),
-                F.struct(F.concat(F.lit("-"), "host").alias("key"), F.greatest(-F.col("n_bytes"), F.lit(0)).cast("double").alias("weight")),
-            )
-        )
-    ).where(F.col("weight") > 0)
-    summaries = legs.mapInPandas(misra_gries_summarizer(counters), "key string, estimate double")
-    # Merged summaries: at most counters + 1 rows per task, written once and
-    # read twice (the estimates and the total weight T).
-    merged = cut_lineage(summaries.groupBy("key").agg(F.sum("estimate").alias("estimate")), "heavy_hitters")
-    signed = merged.where(F.col("key") != TOTAL_KEY).select(
-        F.expr("substring(key, 2)").alias("host"),
-        F.when(F.col("key").startswith("+"), F.col("estimate")).otherwise(-F.col("estimate")).alias("estimate"),
+# Hosts are reported from this share of the cut on, halfway between the share
+# that must appear and the half of it that must not.
+HEAVY_HITTER_CUT = 0.75
+
+
+def approx_top_receivers(recs: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """Receivers of at least about ``share`` of all bytes, with their totals.
+
+    Bytes are summed per receiver in one hash aggregation, which combines
+    within each task first and spills, so memory stays bounded however many
+    receivers there are; the share is taken of the summed absolute sizes.
+    Sizes are summed as doubles: the smallest 64-bit size has no positive
+    counterpart, and totals may leave the 64-bit range."""
+    size = F.col("n_bytes").cast("double")
+    per_host = cut_lineage(
+        R.with_roles(R.clean_records(recs))
+        .groupBy(F.col("receiver").alias("host"))
+        .agg(F.sum(size).alias("bytes_estimate"), F.sum(F.abs(size)).alias("volume")),
+        "heavy_hitters",
     )
-    estimates = signed.groupBy("host").agg(F.sum("estimate").alias("bytes_estimate"))
-    total = merged.where(F.col("key") == TOTAL_KEY).select(F.col("estimate").alias("_t"))
-    cutoff = (share + floor) / 2
-    # The total is a single row: joining it on a constant key is bounded.
-    key = F.lit(0).alias("_k")
+    # A single row: joining it on a constant key is bounded.
+    total = per_host.agg(F.sum("volume").alias("total")).select(F.lit(0).alias("one"), "total")
     return (
-        estimates.select(key, "host", "bytes_estimate")
-        .join(F.broadcast(total.select(key, "_t")), "_k")
-        .where(F.col("bytes_estimate") >= F.lit(cutoff) * F.col("_t"))
+        per_host.select(F.lit(0).alias("one"), "host", "bytes_estimate")
+        .join(F.broadcast(total), "one")
+        .where(F.col("bytes_estimate") >= F.lit(HEAVY_HITTER_CUT * share) * F.col("total"))
         .select("host", "bytes_estimate")
     )
 
@@ -205,30 +145,11 @@ def approx_receive_counts(recs: DataFrame, depth: int = CMS_DEPTH, width: int =
 
     The sketch is a grouped count over (row, cell), at most depth x width rows
     whatever the trace size, so broadcasting it to the per-host lookup is
-    bounded.  The host set itself is exact (a distinct over receivers)."""
-    receivers = R.receiver_hosts(recs)
-    # One scan and one grouping build both the sketch cells and the host set:
-    # each record adds to its depth cells and to a host key, a null cell
-    # standing for the host key.  The grouped table is written once.
-    keys = receivers.select(
-        F.inline(
-            F.concat(
-                F.transform(
-                    _cells(F.col("host"), depth, width),
-                    lambda c: F.struct(
-                        F.lit(None).cast("string").alias("host"), c["row"].alias("row"), c["cell"].alias("cell")
-                    ),
-                ),
-                F.array(F.struct(F.col("host").alias("host"), F.lit(None).cast("int").alias("row"), F.lit(None).cast("bigint").alias("cell"))),
-            )
-        )
-    )
-    grouped = cut_lineage(keys.groupBy("host", "row", "cell").agg(F.count(F.lit(1)).alias("count")), "count_min")
-    sketch = grouped.where(F.col("host").isNull()).select("row", "cell", "count")
-    hosts = grouped.where(F.col("host").isNotNull()).select("host")
-    probes = hosts.select("host", F.inline(_cells(F.col("host"), depth, width)))
-    return (
-        probes.join(F.broadcast(sketch), ["row", "cell"])
-        .groupBy("host")
-        .agg(F.min("count").alias("n_estimate"))
+    bounded.  Records are counted per host before they are spread over the
+    cells, so each host, not each record, is sent on ``depth`` times."""
+    hosts = cut_lineage(
+        R.receiver_hosts(recs).groupBy("host").agg(F.count(F.lit(1)).alias("n")), "count_min"
     )
+    cells = hosts.select("host", "n", F.inline(_cells(F.col("host"), depth, width)))
+    sketch = cells.groupBy("row", "cell").agg(F.sum("n").alias("count"))
+    return cells.join(F.broadcast(sketch), ["row", "cell"]).groupBy("host").agg(F.min("count").alias("n_estimate"))

@@ -109,24 +109,20 @@ def late_records_per_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per file, lines with a readable record time, those before the file's
     capture hour, and the largest lateness in seconds.
 
-    The per-file aggregate happens before the join with the delivery log, so
-    the join sees one row per file on each side."""
-    toks = lines.select("path", T.tokens("line").alias("_t"))
-    timed = toks.select(
-        "path", T.record_time_micros(T.token("_t", 1)).alias("record_micros")
-    ).where(F.col("record_micros").isNotNull())
-    capture = first_deliveries(files).select(
-        "path", (F.unix_micros("hour_start")).alias("_capture_micros")
+    Capture hours start on the hour, so records are first counted per file and
+    record hour, with the earliest time; the join with the delivery log sees
+    those few rows, never the lines, and a very large file is no hot key."""
+    timed = R.parse_records(lines, keep=("path",), with_time=True).where(F.col("record_micros").isNotNull())
+    hours = timed.groupBy("path", T.hour_start_of("record_micros").alias("record_hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("record_micros").alias("first_micros")
     )
-    # One row per file on the log side; adaptive execution broadcasts it when
-    # its measured size is under the broadcast threshold and shuffles otherwise.
-    joined = timed.join(capture, "path")
-    late = F.col("record_micros") < F.col("_capture_micros")
-    lateness = (F.col("_capture_micros") - F.col("record_micros")) / F.lit(T.MICROS_PER_SECOND)
-    return joined.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_timed"),
-        F.count(F.when(late, 1)).alias("n_late"),
-        F.max(F.when(late, lateness)).alias("max_late_seconds"),
+    capture = first_deliveries(files).select("path", "hour_start")
+    late = F.col("record_hour") < F.col("hour_start")
+    seconds = (F.unix_micros("hour_start") - F.col("first_micros")) / F.lit(T.MICROS_PER_SECOND)
+    return hours.join(capture, "path").groupBy("path").agg(
+        F.sum("n").alias("n_timed"),
+        F.sum(F.when(late, F.col("n")).otherwise(0)).alias("n_late"),
+        F.max(F.when(late, seconds)).alias("max_late_seconds"),
     )
 
 

@@ -56,19 +56,9 @@ def deduplicated_host_traffic(recs: DataFrame) -> DataFrame:
 
     Rows at one position are copies, so refused rows can be dropped and the
     roles resolved before deduplicating: the shuffle then carries positions
-    and three small fields instead of the raw line."""
+    and three small fields instead of the raw line, in hash aggregations."""
     clean = R.with_roles(R.clean_records(recs)).select("path", "line_no", "sender", "receiver", "n_bytes")
-    once = clean.dropDuplicates(["path", "line_no"])
-    zero = F.lit(0).cast("bigint")
-    legs = once.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("sender").alias("host"), F.col("n_bytes").alias("bytes_sent"), zero.alias("bytes_received")),
-                F.struct(F.col("receiver").alias("host"), zero.alias("bytes_sent"), F.col("n_bytes").alias("bytes_received")),
-            )
-        )
-    )
-    return _sum_legs(legs)
+    return _sum_legs(R.legs_of(clean.distinct()))
 
 
 def host_summary(recs: DataFrame) -> DataFrame:

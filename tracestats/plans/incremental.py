@@ -110,6 +110,7 @@ def incremental_traffic_upsert(
             .agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_received").alias("bytes_received"))
         )
         merged.write.parquet(totals_folder)
-        paths.write.parquet(f"{store_dir}/processed/v={version + 1}/run={run}")
+        # One file, so the commit is seen whole or not at all.
+        paths.coalesce(1).write.parquet(f"{store_dir}/processed/v={version + 1}/run={run}")
         version += 1
     return stored_totals(spark, store_dir)

@@ -7,10 +7,13 @@ output without recomputing it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracestats.operators import ranking, records, totals
+from tracestats.session import cut_lineage
 from tracestats.sources import text
 
 
@@ -24,13 +27,15 @@ def read_count_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_traffic_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Parses ``host<TAB>sent<TAB>received`` lines back into a Traffic relation."""
+    """Parses ``host<TAB>sent<TAB>received`` lines back into a Traffic relation.
+    A host may hold tabs itself, so the numbers are taken from the right."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    parts = F.split("value", "\t", -1)
+    numbers = F.substring_index("value", "\t", -2)
+    host = F.col("value").substr(F.lit(1), F.length("value") - F.length(numbers) - 1)
     return lines.select(
-        F.get(parts, 0).alias("host"),
-        F.get(parts, 1).cast("bigint").alias("bytes_sent"),
-        F.get(parts, 2).cast("bigint").alias("bytes_received"),
+        host.alias("host"),
+        F.substring_index(numbers, "\t", 1).cast("bigint").alias("bytes_sent"),
+        F.substring_index(numbers, "\t", -1).cast("bigint").alias("bytes_received"),
     )
 
 
@@ -73,6 +78,50 @@ def traffic_totals_job(
     return read_traffic_lines(spark, out_path), n_hosts
 
 
+DEFAULT_QUESTIONS = ((1, 10), (2, 10), (3, 1000), (4, 100), (5, "198.18.0.10"))
+
+
+def _answer(traffic: DataFrame, choice: int, argument: int | str) -> DataFrame:
+    """Answer lines (``position``, ``host`` and both totals) of one question."""
+    columns = ("position", "host", "bytes_sent", "bytes_received")
+    if choice == 5:
+        return traffic.where(F.col("host") == ranking.check_ip(argument)).select(F.lit(1).alias("position"), *columns[1:])
+    if choice not in (1, 2, 3, 4):
+        raise ValueError(f"choice must be 1 to 5, got {choice!r}")
+    measure = "bytes_sent" if choice in (1, 3) else "bytes_received"
+    order = ranking.by_measure(measure)
+    if choice in (1, 2):
+        n = ranking.require_int(argument, "N", 1, ranking.TOP_N_MAX)
+        asked = traffic.orderBy(*order).limit(n)
+    else:
+        least = ranking.SENDER_MB_MIN if choice == 3 else ranking.RECEIVER_MB_MIN
+        mb = ranking.require_int(argument, "K", least)
+        asked = traffic.where(F.col(measure) >= mb * ranking.BYTES_PER_MB)
+    return ranking.with_rank(asked, order, "position").select(*columns)
+
+
+def text_trace_query_job(
+    spark: SparkSession, trace_path: str | list[str], questions: Sequence[tuple[int, int | str]] = DEFAULT_QUESTIONS
+) -> DataFrame:
+    """Answers questions about a plain text trace: a file, folder, glob or list of them.
+
+    A question is a choice and its argument: 1 or 2, the N hosts that sent or
+    received the most bytes; 3 or 4, all hosts that sent or received at least K
+    x 10^6 bytes; 5, one host.  Returns ``question`` (its place in the list, from
+    1), ``position``, ``host`` and both totals.  The totals are computed once for
+    all questions; a wrong choice or argument raises ``ValueError``."""
+    traffic = cut_lineage(totals.host_traffic(records.parse_records(text.read_trace(spark, trace_path))), "totals")
+    answers = None
+    for number, (choice, argument) in enumerate(questions, 1):
+        answer = _answer(traffic, choice, argument).select(
+            F.lit(number).alias("question"), F.col("position").cast("int").alias("position"), "host", "bytes_sent", "bytes_received"
+        )
+        answers = answer if answers is None else answers.unionByName(answer)
+    if answers is None:
+        raise ValueError("no question asked")
+    return answers
+
+
 def trace_ingest_job(
     spark: SparkSession, lines: DataFrame, out_path: str, mode: str = "errorifexists"
 ) -> tuple[DataFrame, DataFrame]:

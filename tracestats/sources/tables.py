@@ -27,20 +27,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequenc
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer input splits than the cluster has
-    cores (a small table, or a file written as a single row group) over all
-    cores, so parsing is not left to one task.  A large table already has
-    more splits than cores and is returned unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def adu_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("path", "line_no", "line")) -> DataFrame:
-    """Trace lines: ``path``, ``line_no`` and the raw ``line`` text."""
-    return spread(read_table(spark, tables_dir, ADU_LINES, columns))
+SCAN_PARTITIONS_CONF = "spark.tracestats.scanPartitions"
+
+
+def adu_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    columns: Sequence[str] = ("path", "line_no", "line"),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Trace lines: ``path``, ``line_no`` and the raw ``line`` text.
+
+    ``partitions`` deals the rows out again over so many tasks, for a table
+    stored as a single row group, which Spark can only read in one.  It costs a
+    shuffle of all lines, so it is off unless asked for here or with the
+    session setting ``spark.tracestats.scanPartitions``."""
+    lines = read_table(spark, tables_dir, ADU_LINES, columns)
+    wanted = partitions or int(spark.conf.get(SCAN_PARTITIONS_CONF, "0"))
+    return lines.repartition(wanted) if wanted else lines
 
 
 def trace_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

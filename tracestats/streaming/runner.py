@@ -70,10 +70,14 @@ def run_to_files(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table, or an empty frame of ``schema`` when nothing was written yet."""
+    """A stored table, or an empty frame of ``schema`` when nothing was written
+    yet.  Any other failure to read is raised: taking an unreadable log for an
+    empty one would count stored work again."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -111,9 +115,9 @@ class BatchOutputs:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*folders)
 
-    def read_latest(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read_latest(self, spark: SparkSession, schema: StructType, before: int | None = None) -> DataFrame:
         """The result of the newest committed batch (a snapshot)."""
-        row = self.committed(spark).orderBy(F.col("batch_id").desc()).select("folder").first()
+        row = self.committed(spark, before).orderBy(F.col("batch_id").desc()).select("folder").first()
         if row is None:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(row.folder)

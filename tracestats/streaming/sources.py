@@ -27,14 +27,25 @@ def _table_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
+# Input of one micro-batch; a single larger file is still read whole.
+MAX_BATCH_BYTES = "64g"
+
+
 def table_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    max_batch_bytes: str = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """One stored table read as a stream with the schema of its static read."""
+    """One stored table read as a stream with the schema of its static read, at
+    most ``max_batch_bytes`` or ``max_files_per_trigger`` files per micro-batch."""
     schema = tables.read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(_table_glob(tables_dir, name))
 
 
