@@ -28,7 +28,7 @@ def _table_glob(tables_dir: str, name: str) -> str:
 
 
 # Input of one micro-batch; a single larger file is still read whole.
-MAX_BATCH_BYTES = "64g"
+MAX_BATCH_BYTES = 64 << 30
 
 
 def table_stream(
@@ -36,7 +36,7 @@ def table_stream(
     tables_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
-    max_batch_bytes: str = MAX_BATCH_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """One stored table read as a stream with the schema of its static read, at
     most ``max_batch_bytes`` or ``max_files_per_trigger`` files per micro-batch."""
