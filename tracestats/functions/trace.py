@@ -94,6 +94,11 @@ def record_time_micros(field: Column | str) -> Column:
     )
 
 
+def is_plausible_time(micros: Column | str) -> Column:
+    """A record time of at most ten digits of seconds; null is not plausible."""
+    return F.coalesce(_col(micros) < F.lit(10**10 * MICROS_PER_SECOND), F.lit(False))
+
+
 def micros_to_timestamp(micros: Column | str) -> Column:
     return F.timestamp_micros(_col(micros))
 

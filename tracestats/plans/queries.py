@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracestats import session
-from tracestats.operators import graph, menu, profiles, quality, ranking, records, sketches, timeline, totals
+from tracestats.operators import billing, exchanges, graph, menu, profiles, quality, ranking, records, sketches, timeline, totals
 from tracestats.plans import jobs
 from tracestats.sources import tables, text
 
@@ -411,3 +411,27 @@ def trace_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = session.new_work_dir(spark, "trace_ingest_job")
     typed, _ = jobs.trace_ingest_job(spark, tables.adu_lines(spark, tables_dir), out)
     return typed
+
+
+# Connections and links
+
+
+def request_response_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request-response exchanges of the edge trace, written as a table and read back."""
+    found = exchanges.request_response_exchanges(tables.edge_lines(spark, tables_dir))
+    return session.cut_lineage(found, "exchanges")
+
+
+def server_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median response time per server and hour against the server's usual one."""
+    return exchanges.server_response_times(tables.edge_lines(spark, tables_dir))
+
+
+def port_scan_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts that probe many server ports with tiny units within a minute."""
+    return exchanges.port_scan_suspects(tables.edge_lines(spark, tables_dir))
+
+
+def link_billing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95th percentile and peak of each link's load in 5-minute slots."""
+    return billing.link_billing_report(tables.adu_lines(spark, tables_dir), tables.trace_files(spark, tables_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 ADU_LINES = "adu_lines"
 TRACE_FILES = "trace_files"
 MENU_REQUESTS = "menu_requests"
+EDGE_LINES = "edge_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -60,3 +61,8 @@ def trace_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def menu_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged tool requests: ``request_id``, ``session_id``, ``asked_at``, ``choice``, ``argument``."""
     return read_table(spark, tables_dir, MENU_REQUESTS)
+
+
+def edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the edge monitors: ``line_id``, ``link`` and the raw ``line``."""
+    return read_table(spark, tables_dir, EDGE_LINES, ("line_id", "link", "line"))
