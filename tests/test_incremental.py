@@ -3,6 +3,9 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from datasets import tables_dir
 from tracestats.operators import records, totals
 from tracestats.plans import incremental
@@ -37,3 +40,18 @@ def test_uncommitted_version_is_written_again(spark):
     assert incremental.committed_version(spark, store) == 1
     final = incremental.incremental_traffic_upsert(spark, lines, files, store, files_per_batch=4)
     assert rows(final) == rows(totals.host_traffic(records.parse_records(lines.select("line"))))
+
+
+def test_commit_is_one_file_and_an_unreadable_log_is_no_empty_one(spark):
+    d = tables_dir("sf0.001")
+    lines, files = tables.adu_lines(spark, d), tables.trace_files(spark, d)
+    store = os.path.join(tempfile.mkdtemp(prefix="run-"), "store")
+    incremental.incremental_traffic_upsert(spark, lines, files, store, files_per_batch=5, max_batches=1)
+    commits = [name for _, _, names in os.walk(os.path.join(store, "processed")) for name in names if name.endswith(".parquet")]
+    assert len(commits) == 1
+    unreadable = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([(1,)], "n int").write.parquet(os.path.join(unreadable, "processed", "a=1"))
+    spark.createDataFrame([(1,)], "n int").write.parquet(os.path.join(unreadable, "processed", "b=1"))
+    with pytest.raises(Exception) as failure:
+        incremental.committed_version(spark, unreadable)
+    assert not isinstance(failure.value, AnalysisException) or failure.value.getCondition() != "PATH_NOT_FOUND"
