@@ -119,7 +119,8 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
                 found.append((names[best], score))
             yield pd.DataFrame(found, columns=["lang", "score"])
 
-    return predict(text)
+    # Marked so that a filter on the result does not compress every text again.
+    return predict.asNondeterministic()(text)
 
 
 def identify_languages(
