@@ -21,6 +21,16 @@ def test_siblings_with_points_belong_to_the_article():
     assert article_text(page) == "one, two, three, four\nfive, six, seven"
 
 
+def test_text_around_the_best_element_is_kept():
+    entry = "".join(f"<p>paragraph {k}, with, some, commas</p>" for k in range(10))
+    post = f"<h1><a href=/>Title</a></h1><p>A long lead</p><div class=entry>{entry}</div><p>closing</p>"
+    short = "<section><h2>More</h2><ul><li>short</ul></section>"
+    links = "<ul><li><a href=a>one</a><li><a href=b>two</a></ul>"
+    want = ["Title", "A long lead", *(f"paragraph {k}, with, some, commas" for k in range(10)), "closing", "More", "short"]
+    page = f"<body><div class=site-footer>Imprint</div>{links}<div id=page><div class=post>{post}</div>{short}</div></body>"
+    assert article_text(page).split("\n") == want
+
+
 def test_whole_article_element_is_kept():
     page = "<article><section><p>a, b, c, d, e</p></section><section><p>f</p><form>g</form></section></article><p>h</p>"
     assert article_text(page) == "a, b, c, d, e\nf"

@@ -2,7 +2,9 @@
 
 Every paragraph earns points for its length and commas, less the share of it
 that is links, and passes them on to the elements around it.  The element with
-the most points holds the article; siblings that score like it belong to it.
+the most points is the core of the article.  If an ``article`` or ``main``
+element holds it, that is the article; otherwise the text around the core
+belongs to it too, except page furniture and blocks that are mostly links.
 """
 
 from __future__ import annotations
@@ -34,20 +36,25 @@ NOISE_WORDS = frozenset(
     "cookie cookies footer header menu nav navbar navigation newsletter notice popup promo related share sharing "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
-WHOLE = frozenset(("html", "body", "main", "article"))
+ARTICLES = frozenset(("main", "article"))
+WHOLE = ARTICLES | {"html", "body"}
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 CLOSES_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SIBLING_SHARE = 0.2
+LINK_SHARE = 0.5
 
 _WORDS = re.compile(r"[a-z]+")
 _CUT_TAG = re.compile(r"<(?:[A-Za-z/!][^>]*)?")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     parent: Element | None
     noise: bool
+    chars: int = 0
+    link_chars: int = 0
     score: float = 0.0
     kept: bool = False
 
@@ -58,6 +65,14 @@ class Element:
             element = element.parent
 
 
+@dataclass(eq=False)
+class Block:
+    inside: Element
+    text: str
+    points: float
+    link_chars: int
+
+
 class ArticleParser(HTMLParser):
     """Collects a page's text blocks, each with the element that holds it."""
 
@@ -65,7 +80,7 @@ class ArticleParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.inside = Element("", None, False)
         self.elements = [self.inside]
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[Block] = []
         self._open: Counter[str] = Counter()
         self._text: list[str] = []
         self._link_chars = 0
@@ -74,12 +89,9 @@ class ArticleParser(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            points *= 1 - min(self._link_chars / len(text), 1)
-            holder = self.inside.parent if self.inside.tag == "p" and self.inside.parent else self.inside
-            for distance, element in zip((1, 2, 4, 8), holder.around()):
-                element.score += points / distance
-            self.blocks.append((self.inside, text))
+            link_chars = min(self._link_chars, len(text))
+            points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - link_chars / len(text))
+            self.blocks.append(Block(self.inside, text, points, link_chars))
         self._text, self._link_chars, self._in_link = [], 0, False
 
     def _leave(self, tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
@@ -132,8 +144,9 @@ def article_text(html: str | None) -> str:
     """The page's article, one line per block; empty if there is no text.
 
     If the best element lies in an ``article`` or ``main`` element, that whole
-    element is taken.  Everything outside page furniture is kept, short blocks
-    included."""
+    element is taken.  Otherwise the best element is taken with all that stands
+    around it on the page, short blocks included, except page furniture and
+    parts that are mostly links; headings stay even as links."""
     html = html or ""
     last = html.rfind("<")
     if last >= 0 and _CUT_TAG.fullmatch(html, last):
@@ -143,13 +156,32 @@ def article_text(html: str | None) -> str:
     page.close()
     if not page.blocks:
         return ""
+    for block in page.blocks:
+        block.inside.chars += len(block.text)
+        block.inside.link_chars += block.link_chars
+        holder = block.inside.parent if block.inside.tag == "p" and block.inside.parent else block.inside
+        for distance, element in zip((1, 2, 4, 8), holder.around()):
+            element.score += block.points / distance
+    for element in reversed(page.elements[1:]):  # children come after their parents
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
     best = max(page.elements, key=lambda element: element.score)
-    best = next((element for element in best.around() if element.tag in ("article", "main")), best)
+    article = next((element for element in best.around() if element.tag in ARTICLES), None)
+    best = article or best
+    around = set() if article else set(best.around()) - {best}
     for element in page.elements:  # parents come before their children
-        beside = element.parent is not None and element.parent is best.parent
-        belongs = element is best or beside and element.score >= SIBLING_SHARE * best.score
-        element.kept = belongs or element.parent is not None and element.parent.kept
-    return "\n".join(text for holder, text in page.blocks if holder.kept)
+        if article:
+            beside = element.parent is not None and element.parent is best.parent
+            belongs = beside and element.score >= SIBLING_SHARE * best.score
+        else:
+            is_text = element.tag in HEADINGS or element.link_chars <= LINK_SHARE * element.chars
+            belongs = element.parent in around and element not in around and is_text
+        element.kept = element is best or belongs or element.parent is not None and element.parent.kept
+    return "\n".join(
+        block.text
+        for block in page.blocks
+        if block.inside.kept or block.inside in around and block.link_chars <= LINK_SHARE * len(block.text)
+    )
 
 
 def article_of(html: Column) -> Column:
