@@ -31,6 +31,31 @@ def test_text_around_the_best_element_is_kept():
     assert article_text(page).split("\n") == want
 
 
+def test_head_ends_where_the_body_starts():
+    head = "<html><head><title>No</title><noscript><img src=x></noscript><meta charset=utf-8>"
+    for body in ("<body><p>one</p>two", "<p>one</p>two", "<span>one</span><div>two</div>", "one<p>two"):
+        assert article_text(head + body) == "one\ntwo", body
+
+
+def test_wrappers_of_the_page_are_no_furniture():
+    text = "<h1>Title</h1><p>one, two, three</p><p>four, five, six</p>"
+    want = "Title\none, two, three\nfour, five, six"
+    extra = "<div class=comments><p>so, many, more, commas, than, the, text, has, in, all, its, lines</p></div>"
+    for name in ("content has-sidebar", "social-science", "content widget"):
+        assert article_text(f"<div class='{name}'>{text}{extra}</div><div class=sidebar>Ads</div>") == want, name
+    header = "<div class=entry-header><h1>Title</h1></div>"
+    assert article_text(f"<div class=post>{header}{text[14:]}<div class=post-comments>So nice</div></div>") == want
+    search = "<div><form>Search</form></div>"
+    assert article_text(f"<body><form action=/page.aspx>{text}{extra}<div class=footer>Imprint</div></form></body>") == want
+    assert article_text(f"<body>{search}{text}</body>") == want
+
+
+def test_furniture_longer_than_the_article_stays_out():
+    long = "<div class=sidebar><p>a, b, c, d, e, f, g</p><p>a, b, c, d, e, f, g</p></div>"
+    assert article_text(f"<form><article><p>short</p></article>{long}</form>") == "short"
+    assert article_text(f"<div class=sidebar><article>x</article></div><div class=widget>{'<p>a, b, c</p>' * 2}</div>") == "a, b, c\na, b, c"
+
+
 def test_whole_article_element_is_kept():
     page = "<article><section><p>a, b, c, d, e</p></section><section><p>f</p><form>g</form></section></article><p>h</p>"
     assert article_text(page) == "a, b, c, d, e\nf"

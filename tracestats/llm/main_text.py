@@ -28,14 +28,26 @@ BLOCKS = frozenset(
 )
 # Elements whose text is never part of an article.
 NOISE_TAGS = frozenset(
-    "aside button footer form head header iframe nav noscript object script select style svg template textarea".split()
+    "aside button footer head header iframe nav noscript object script select style svg template textarea title".split()
 )
-# Words in a class, id or role that mark an element as page furniture.
-NOISE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer header menu nav navbar navigation newsletter notice popup promo related share sharing "
-    "sidebar social sponsor sponsored subscribe widget".split()
+# What may stand in the head; anything else ends it, as its end tag is optional.
+HEAD_TAGS = frozenset("base head html link meta noscript object script style template title".split())
+# Names in a class, id or role of texts that can outgrow the article, but are never it.
+OTHER_TEXTS = frozenset(
+    "breadcrumb breadcrumbs comment comments consent cookie cookies nav navbar navigation related".split()
 )
+# Names of page furniture that wrappers of whole pages bear at times.
+FURNITURE = frozenset(
+    "ad ads advert advertisement banner complementary contentinfo footer header menu newsletter notice popup promo "
+    "share sharing sidebar social sponsor sponsored subscribe widget".split()
+)
+# Words that say where or how furniture stands: "site-footer" is a footer, "has-sidebar" no sidebar.
+PLACES = frozenset(
+    "area bar block bottom box buttons container global inner item items left links list main posts primary right "
+    "secondary section site text top wrap wrapper".split()
+)
+# With these, a header is the article's own, which holds its title; comments stay comments.
+OWNERS = frozenset(("article", "entry", "page", "post"))
 ARTICLES = frozenset(("main", "article"))
 WHOLE = ARTICLES | {"html", "body"}
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -53,8 +65,12 @@ class Element:
     tag: str
     parent: Element | None
     noise: bool
+    marked: bool = False
+    points: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    articles_inside: int = 0
+    articles_around: int = 0
     score: float = 0.0
     kept: bool = False
 
@@ -73,6 +89,16 @@ class Block:
     link_chars: int
 
 
+def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """Words of the class, id and role names that consist of names of furniture and places only."""
+    found: set[str] = set()
+    for name in " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower().split():
+        words = set(_WORDS.findall(name))
+        if words <= OTHER_TEXTS | FURNITURE | PLACES or words - OTHER_TEXTS <= OWNERS | PLACES:
+            found |= words
+    return found
+
+
 class ArticleParser(HTMLParser):
     """Collects a page's text blocks, each with the element that holds it."""
 
@@ -109,6 +135,8 @@ class ArticleParser(HTMLParser):
             self._in_link = True
         if tag == "br":
             self._text.append(" ")
+        if tag == "body" or self.inside.tag == "head" and tag not in HEAD_TAGS:
+            self._leave(("head",))
         if tag in BLOCKS:
             self._end_block()
             if self.inside.tag == "p":
@@ -116,9 +144,9 @@ class ArticleParser(HTMLParser):
             self._leave(CLOSES_ITSELF.get(tag, ()), ("ul", "ol", "dl", "table"))
         if tag in VOID or tag not in BLOCKS and tag not in NOISE_TAGS:
             return
-        words = _WORDS.findall(" ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower())
-        noise = tag in NOISE_TAGS or tag not in WHOLE and not NOISE_WORDS.isdisjoint(words)
-        self.inside = Element(tag, self.inside, noise or self.inside.noise)
+        names = set() if tag in WHOLE else _names(attrs)
+        noise = self.inside.noise or tag in NOISE_TAGS or not OTHER_TEXTS.isdisjoint(names)
+        self.inside = Element(tag, self.inside, noise, tag == "form" or not FURNITURE.isdisjoint(names))
         self.elements.append(self.inside)
         self._open[tag] += 1
 
@@ -131,6 +159,8 @@ class ArticleParser(HTMLParser):
             self._leave((tag,))
 
     def handle_data(self, data: str) -> None:
+        if self.inside.tag == "head" and data.strip():
+            self._leave(("head",))
         if not self.inside.noise:
             self._text.append(data)
             self._link_chars += len(data) * self._in_link
@@ -140,6 +170,35 @@ class ArticleParser(HTMLParser):
         self._end_block()
 
 
+def _drop_furniture(page: ArticleParser) -> None:
+    """Turns marked elements into noise and removes their blocks.
+
+    A form or an element named like furniture that holds most of the page's
+    points is a wrapper and stays, unless an ``article`` or ``main`` element
+    with text stands beside it."""
+    for block in page.blocks:
+        block.inside.points += block.points
+        block.inside.chars += len(block.text)
+        block.inside.link_chars += block.link_chars
+    for element in reversed(page.elements[1:]):  # children come after their parents
+        element.parent.points += element.points
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+    top = page.elements[0]
+    for element in page.elements[1:]:
+        small = element.marked and element.points <= top.points / 2
+        element.noise = element.noise or element.parent.noise or small
+    is_article = lambda element: element.tag in ARTICLES and element.points > 0 and not element.noise
+    for element in reversed(page.elements[1:]):
+        element.articles_inside += is_article(element)
+        element.parent.articles_inside += element.articles_inside
+    for element in page.elements[1:]:
+        element.articles_around = element.parent.articles_around + is_article(element.parent)
+        beside = element.articles_inside + element.articles_around < top.articles_inside
+        element.noise = element.noise or element.parent.noise or element.marked and beside
+    page.blocks = [block for block in page.blocks if not block.inside.noise]
+
+
 def article_text(html: str | None) -> str:
     """The page's article, one line per block; empty if there is no text.
 
@@ -154,17 +213,13 @@ def article_text(html: str | None) -> str:
     page = ArticleParser()
     page.feed(html)
     page.close()
+    _drop_furniture(page)
     if not page.blocks:
         return ""
     for block in page.blocks:
-        block.inside.chars += len(block.text)
-        block.inside.link_chars += block.link_chars
         holder = block.inside.parent if block.inside.tag == "p" and block.inside.parent else block.inside
         for distance, element in zip((1, 2, 4, 8), holder.around()):
             element.score += block.points / distance
-    for element in reversed(page.elements[1:]):  # children come after their parents
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
     best = max(page.elements, key=lambda element: element.score)
     article = next((element for element in best.around() if element.tag in ARTICLES), None)
     best = article or best
