@@ -167,8 +167,8 @@ def find_secrets(
     """``docs`` with one more column ``into``: structs of ``start``, ``rank``
     (the kind's place in ``KINDS``) and ``end``, by start, then kind.
 
-    Places are code points, ends exclusive.  Tokens that a fixed pattern covers
-    are not reported again as random.  Null and empty texts have no spans;
+    Places are code points, ends exclusive.  Tokens that fixed patterns cover
+    from end to end are not reported again as random.  Null and empty texts have no spans;
     repeated rows are treated alike; a column already named ``into`` is
     replaced."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -179,8 +179,9 @@ def find_secrets(
 
     found = docs.withColumn(into, F.struct(base_spans(text).alias("base"), located(text, TOKEN, "random", looks_random).alias("random")))
     base, random = F.col(f"{into}.base"), F.col(f"{into}.random")
-    overlaps = lambda a: F.exists(base, lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"]))
-    return found.withColumn(into, F.array_sort(F.concat(base, F.filter(random, lambda a: ~overlaps(a)))))
+    further = lambda upto, b: F.when(b["start"] <= upto, F.greatest(upto, b["end"])).otherwise(upto)
+    covered = lambda a: F.aggregate(base, a["start"], further) >= a["end"]
+    return found.withColumn(into, F.array_sort(F.concat(base, F.filter(random, lambda a: ~covered(a)))))
 
 
 def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
