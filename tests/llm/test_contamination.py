@@ -27,7 +27,7 @@ def by_windows(docs, items):
                 if matched := windows.get(tuple(own[at : at + size])):
                     found |= matched
                     hit.update(range(at, at + size))
-        judged.append((doc, len(own), len(hit), sorted(found)))
+        judged.append((doc, len(own), len(hit), sorted(found - {None})))
     return sorted(judged, key=repr)
 
 
@@ -54,7 +54,7 @@ def test_same_as_looking_up_every_window(spark, texts, block_chars):
         block_chars=block_chars,
     )
     got = sorted(((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in judged.collect()), key=repr)
-    assert got == by_windows(docs, [item for item in items if item[0] is not None])
+    assert got == by_windows(docs, items)
 
 
 def test_reordered_passage_is_near_but_no_hit(spark):
@@ -64,6 +64,13 @@ def test_reordered_passage_is_near_but_no_hit(spark):
     assert {r["doc_id"]: (r["contaminated"], r["near_items"]) for r in judged.collect()} == {1: (False, ["a"]), 2: (False, [])}
 
 
+def test_items_without_an_id_are_hit_but_not_named(spark):
+    docs = spark.createDataFrame([(1, "x a b c d"), (2, "x y")], "doc_id int, text string")
+    items = spark.createDataFrame([(None, "a b c"), ("i", "b c d"), (None, "a b c")], "item_id string, text string")
+    judged = {r["doc_id"]: (r["n_hit"], r["contaminated"], r["n_items"], r["items"]) for r in find_contamination(docs, items).collect()}
+    assert judged == {1: (4, True, 1, ["i"]), 2: (0, False, 0, [])}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c", 3)], "doc_id int, text string, n_words int")
     items = spark.createDataFrame([("x", "a b c")], "item_id string, text string")

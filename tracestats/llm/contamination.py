@@ -28,10 +28,10 @@ NEAR_WORDS = 20
 BLOCK_CHARS = 20_000_000
 SHARDS_PER_TASK = 1 << 24
 
-Windows = list[tuple[str, tuple[bytes, ...]]]
+Windows = list[tuple[str | None, tuple[bytes, ...]]]
 
 
-def item_windows(items: list[tuple[str, str | None]], window_words: int) -> Windows:
+def item_windows(items: list[tuple[str | None, str | None]], window_words: int) -> Windows:
     """(item, words) for each run of ``window_words`` consecutive words of an
     item; an item with fewer words, but not none, is one window."""
     found = set()
@@ -39,7 +39,7 @@ def item_windows(items: list[tuple[str, str | None]], window_words: int) -> Wind
         words = plain_words(text)
         for at in range(max(min(len(words), 1), len(words) - window_words + 1)):
             found.add((item, tuple(words[at : at + window_words])))
-    return sorted(found)
+    return sorted(found, key=lambda window: (window[0] or "", window[1]))
 
 
 def index_positions(docs: DataFrame, terms: frozenset[bytes]) -> DataFrame:
@@ -138,8 +138,8 @@ def _matcher(windows: Windows, frequency: dict[str, int], near_terms: int, near_
             for term, at in zip(postings["term"], postings["positions"])
         }
         starts = docs["start"].to_numpy()
-        exact: dict[int, dict[str, list]] = {}
-        near: dict[int, set[str]] = {}
+        exact: dict[int, dict[str | None, list]] = {}
+        near: dict[int, set[str | None]] = {}
         for item, size, rarest, distinct in plans:
             if distinct[0] not in lists:
                 continue
@@ -154,8 +154,8 @@ def _matcher(windows: Windows, frequency: dict[str, int], near_terms: int, near_
         for doc in range(len(starts)):
             hits = exact.get(doc, {})
             runs.append([run for found in hits.values() for run in found])
-            items.append(sorted(hits))
-            close.append(sorted(near.get(doc, ())))
+            items.append(sorted(item for item in hits if item is not None))
+            close.append(sorted(item for item in near.get(doc, ()) if item is not None))
         run_type = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
         return pa.table(
             {
@@ -203,8 +203,9 @@ def find_contamination(
     neighbouring documents of a shard the count may run over; it is a hint for
     review, not a verdict).
 
-    Null and empty texts have no words; null item ids are skipped; repeated
-    rows are judged once each; with an empty benchmark nothing is hit.  The
+    Null and empty texts have no words; items without an id are matched too,
+    but no list names them; repeated rows are judged once each; with an empty
+    benchmark nothing is hit.  The
     benchmark is matched in blocks of about ``block_chars`` characters, which
     bounds what each task holds of it; larger benchmarks take more passes."""
     source = docs.select(
@@ -214,7 +215,7 @@ def find_contamination(
     )
     items = benchmark.select(
         F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")
-    ).where("item is not null and text is not null")
+    ).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = -(-chars // block_chars) or 1
     if n_blocks > 1:  # every pass must see the same row numbers
