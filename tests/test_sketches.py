@@ -74,7 +74,7 @@ def test_heavy_receivers_among_many_small_ones(spark, lines_df):
     assert sketches.approx_top_receivers(least).collect() == []
 
 
-def test_count_min_never_under_and_rarely_over(recs):
+def test_receive_counts_never_under_and_rarely_over(recs):
     exact = {r.host: r.n for r in totals.receive_counts(recs).collect()}
     n = sum(exact.values())
     est = {r.host: r.n_estimate for r in sketches.approx_receive_counts(recs).collect()}
@@ -82,3 +82,10 @@ def test_count_min_never_under_and_rarely_over(recs):
     assert all(est[h] >= exact[h] for h in exact)
     close = sum(1 for h in exact if est[h] <= exact[h] + 0.001 * n)
     assert close >= 0.99 * len(exact)
+
+
+def test_receive_counts_of_many_hosts_are_exact(lines_df):
+    lines = [f"ADU: 1.0 10.0.0.1.5 > 198.18.{i // 250}.{i % 250}.80 1" for i in range(20000)]
+    recs_ = records.parse_records(lines_df(lines + lines[:5000]))
+    got = {(r.n_estimate, r["count"]) for r in sketches.approx_receive_counts(recs_).groupBy("n_estimate").count().collect()}
+    assert got == {(1, 15000), (2, 5000)}

@@ -7,9 +7,7 @@ share of the trace, and partial states are merged after the shuffle:
 * distinct counts: HyperLogLog sketches (``hll_sketch_agg``), which keep an
   exact list of hashed coupons while a group is small and switch to a
   fixed register array when it grows;
-* quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* per-host counts from a fixed-size table: a count-min sketch (Cormode and
-  Muthukrishnan, 2005) built as a grouped count over hashed cells.
+* quantiles: Greenwald-Khanna summaries (``percentile_approx``).
 """
 
 from __future__ import annotations
@@ -123,33 +121,7 @@ def approx_top_receivers(recs: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
     )
 
 
-# Count-min sketch shape: 5 rows of 8192 cells.  A cell over-counts by more
-# than N/1000 with probability at most 1000/8192 per row, so a host's minimum
-# over five rows does so with probability below 3e-5.
-CMS_DEPTH = 5
-CMS_WIDTH = 8192
-
-
-def _cells(host: F.Column, depth: int, width: int) -> F.Column:
-    return F.array(
-        *[
-            F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(host, F.lit(i)), F.lit(width)).alias("cell"))
-            for i in range(depth)
-        ]
-    )
-
-
-def approx_receive_counts(recs: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH) -> DataFrame:
-    """Records received per host read from a count-min sketch: never below the
-    true count, and above it by at most N/1000 for nearly every host.
-
-    The sketch is a grouped count over (row, cell), at most depth x width rows
-    whatever the trace size, so broadcasting it to the per-host lookup is
-    bounded.  Records are counted per host before they are spread over the
-    cells, so each host, not each record, is sent on ``depth`` times."""
-    hosts = cut_lineage(
-        R.receiver_hosts(recs).groupBy("host").agg(F.count(F.lit(1)).alias("n")), "count_min"
-    )
-    cells = hosts.select("host", "n", F.inline(_cells(F.col("host"), depth, width)))
-    sketch = cells.groupBy("row", "cell").agg(F.sum("n").alias("count"))
-    return cells.join(F.broadcast(sketch), ["row", "cell"]).groupBy("host").agg(F.min("count").alias("n_estimate"))
+def approx_receive_counts(recs: DataFrame) -> DataFrame:
+    """Records received per host.  One row per host is wanted, so a grouped
+    count needs no more memory or shuffle than a summary, and is exact."""
+    return R.receiver_hosts(recs).groupBy("host").agg(F.count(F.lit(1)).alias("n_estimate"))

@@ -250,7 +250,7 @@ def approx_top_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_receive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records received per host read from a count-min sketch."""
+    """Records received per host, never under the true count."""
     return sketches.approx_receive_counts(_records(spark, tables_dir))
 
 
