@@ -29,6 +29,8 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
 SAMPLES = 4096
 SAMPLE_CHARS = 2000
+DIGESTS = 8
+ORDINARY, FOUND, DIGEST = "ordinary", "found", "digest"
 UNSEEN = 0.1
 MIN_LOG_RATIO = 12.0
 MIN_LOG_RATIO_PER_CHAR = 0.75
@@ -73,10 +75,12 @@ def base_spans(text: Column) -> Column:
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """Sample to learn from: ``value`` and ``is_random``.
+    """Sample to learn from: ``value`` and ``label``.
 
-    Random strings are the values that the fixed patterns find; ordinary ones
-    are the words of the same texts outside them.  Texts and values are dealt
+    Random strings are the values that the fixed patterns find, and digests of
+    the texts in base64, as written and in lower case: found values are often
+    all hexadecimal, and keys use the whole alphabet.  Ordinary strings are the
+    words of the same texts outside the patterns.  Texts and values are dealt
     over ``samples`` hash buckets, of which each keeps one, so the sample is
     bounded, fixed by the data and never gathers a group."""
     text = docs.select(F.col(text_col).cast("string").alias("text")).where("text is not null")
@@ -94,13 +98,17 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", samples: int = SAM
         .groupBy(F.pmod("key", F.lit(samples)))
         .agg(F.min_by("part", "key").alias("part"))
     )
-    plain = parts
+    digest = lambda n: F.base64(F.unhex(F.sha2(F.concat("part", n.cast("string")), 256)))
+    digests = F.transform(F.sequence(F.lit(1), F.lit(DIGESTS)), digest)
+    plain = parts.withColumn("keys", F.concat(digests, F.transform(digests, F.lower)))
     for pattern in (ASSIGN, ACCESS, HEX):
         plain = plain.withColumn("part", F.regexp_replace("part", pattern, " "))
-    words = plain.select(F.explode(F.regexp_extract_all("part", F.lit(WORD), F.lit(0))).alias("value"))
-    return random.select("value", F.lit(True).alias("is_random")).unionByName(
-        words.select("value", F.lit(False).alias("is_random"))
+    labelled = lambda values, label: F.transform(
+        values, lambda value: F.struct(value.alias("value"), F.lit(label).alias("label"))
     )
+    words = F.regexp_extract_all("part", F.lit(WORD), F.lit(0))
+    made = plain.select(F.inline(F.concat(labelled(words, ORDINARY), labelled(F.col("keys"), DIGEST))))
+    return random.select("value", F.lit(FOUND).alias("label")).unionByName(made)
 
 
 def _codes(value: Column) -> Column:
@@ -111,24 +119,26 @@ def learn_log_ratios(labelled: DataFrame) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of each pair of neighbouring
     characters, at index 128 x first + second.
 
-    Only the counts of character pairs reach the driver.  Each model gives the
+    Found values and digests have a model each, and a pair counts by the one
+    that makes it likelier, so neither alphabet thins out the other.  Only the
+    counts of character pairs reach the driver.  Each model gives the
     share ``UNSEEN`` to all characters alike, so a pair that neither has seen
     decides nothing, and a model without examples is uniform.  Only pairs of
     two different letters or digits count: rulers and dashes are no secrets."""
-    codes = labelled.select("is_random", _codes(F.col("value")).alias("codes"))
+    codes = labelled.select("label", _codes(F.col("value")).alias("codes"))
     pairs = codes.select(
-        "is_random",
+        "label",
         F.explode(F.zip_with("codes", F.slice("codes", 2, F.size("codes")), lambda a, b: a * ASCII + b)).alias("pair"),
     ).where(F.col("pair").between(0, ASCII * ASCII - 1))
-    counts: dict[bool, dict[int, int]] = {True: {}, False: {}}
-    for row in pairs.groupBy("is_random", "pair").agg(F.count(F.lit(1)).alias("n")).collect():
-        counts[row["is_random"]][row["pair"]] = row["n"]
+    counts: dict[str, dict[int, int]] = {ORDINARY: {}, FOUND: {}, DIGEST: {}}
+    for row in pairs.groupBy("label", "pair").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[row["label"]][row["pair"]] = row["n"]
     after = {label: [0] * ASCII for label in counts}
     for label, seen in counts.items():
         for pair, n in seen.items():
             after[label][pair // ASCII] += n
 
-    def log_chance(label: bool, pair: int) -> float:
+    def log_chance(label: str, pair: int) -> float:
         seen = after[label][pair // ASCII]
         learned = counts[label].get(pair, 0) / seen if seen else 1 / ALPHABET
         return math.log((1 - UNSEEN) * learned + UNSEEN / ALPHABET)
@@ -136,7 +146,8 @@ def learn_log_ratios(labelled: DataFrame) -> list[float]:
     def ratio(first: int, second: int) -> float:
         if first == second or not (chr(first).isalnum() and chr(second).isalnum()):
             return 0.0
-        return log_chance(True, first * ASCII + second) - log_chance(False, first * ASCII + second)
+        pair = first * ASCII + second
+        return max(log_chance(FOUND, pair), log_chance(DIGEST, pair)) - log_chance(ORDINARY, pair)
 
     return [ratio(first, second) for first in range(ASCII) for second in range(ASCII)]
 
