@@ -8,8 +8,11 @@ sketches agree in a bin as often as their sets overlap.  Bins are banded: sets
 that agree in a whole band share a bucket.  Every link is confirmed on full sets.
 
 A bucket is never expanded into all its pairs.  Its members are first compared
-with two of them; what that joins counts as one class from then on, and only
-members of different classes whose sketches allow it are compared further.
+with the one that meets most others; what that joins counts as one class from then
+on.  Members of different classes are compared
+further only if their sketches and their counts of shingles per hash range allow
+the overlap.  The counts give a strict bound: what one set has more in a range, the
+other lacks.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ BAND_BINS = 5
 # bins, five standard deviations below the least overlap.
 SKETCH_SLACK = 0.15
 BLOCK_MEMBERS = 256
+HASH_RANGES = 512
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -71,8 +75,9 @@ def _band_keys(sketch: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _signed(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64)
+def _range_counts(hashes: np.ndarray) -> np.ndarray:
+    """Number of hashes per hash range, 255 at most; a lower count never widens a difference."""
+    return np.minimum(np.bincount((hashes % np.uint64(HASH_RANGES)).astype(np.int64), minlength=HASH_RANGES), 255)
 
 
 def _set_marks(text: Column, shingle_words: int, bands: int) -> Column:
@@ -92,17 +97,19 @@ def _set_marks(text: Column, shingle_words: int, bands: int) -> Column:
 
 
 def _full_sets(text: Column, shingle_words: int, bands: int) -> Column:
-    """Per text: the name of its shingle set, all its hashes and its sketch, two bytes a bin."""
+    """Per text: the name of its shingle set, all its hashes, its sketch (two bytes a
+    bin) and its counts by hash range (one byte each)."""
 
-    @F.pandas_udf("name binary, shingles array<long>, sketch binary")
+    @F.pandas_udf("name binary, shingles array<long>, sketch binary, counts binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text in texts:
                 shingles = np.unique(shingle_hashes(text, shingle_words))
-                sketch = _mixed(similarity_sketch(shingles, bands * BAND_BINS)).astype(np.uint16)
-                rows.append((xxhash.xxh3_128_digest(shingles.tobytes()), _signed(shingles), sketch.tobytes()))
-            yield pd.DataFrame(rows, columns=["name", "shingles", "sketch"])
+                sketch = _mixed(similarity_sketch(shingles, bands * BAND_BINS)).astype(np.uint16).tobytes()
+                counts = _range_counts(shingles).astype(np.uint8).tobytes()
+                rows.append((xxhash.xxh3_128_digest(shingles.tobytes()), shingles.view(np.int64), sketch, counts))
+            yield pd.DataFrame(rows, columns=["name", "shingles", "sketch", "counts"])
 
     return of(text)
 
@@ -125,25 +132,28 @@ def _plausible_pairs(min_percent: int, bands: int):
     bins = bands * BAND_BINS
     least = (min_percent / 100 - SKETCH_SLACK) * bins
 
+    def columns(block: np.ndarray) -> tuple[np.ndarray, ...]:
+        nodes, roots, sizes = (np.array([m[name] for m in block], np.int64) for name in ("node", "root", "n"))
+        sketches = np.frombuffer(b"".join(m["sketch"] for m in block), np.uint16).reshape(-1, bins)
+        counts = np.frombuffer(b"".join(m["counts"] for m in block), np.uint8).reshape(-1, HASH_RANGES)
+        return nodes, roots, sizes, sketches, counts.astype(np.int16)
+
     @F.pandas_udf("array<struct<u bigint, v bigint>>")
     def pairs(left: pd.Series, right: pd.Series) -> pd.Series:
         """Of two blocks of one bucket, the pairs of different classes that may overlap enough."""
         found = []
         for a, b in zip(left, right):
-            nodes, others = (np.array([m["node"] for m in x], np.int64) for x in (a, b))
-            classes, other_classes = (np.array([m["root"] for m in x], np.int64) for x in (a, b))
-            sizes, other_sizes = (np.array([m["n"] for m in x], np.int64) for x in (a, b))
-            sketches, other_sketches = (
-                np.frombuffer(b"".join(m["sketch"] for m in x), np.uint16).reshape(-1, bins) for x in (a, b)
-            )
-            near = []
-            for k, node in enumerate(nodes):
-                may = (other_classes != classes[k]) & (others != node)
-                small, large = np.minimum(other_sizes, sizes[k]), np.maximum(other_sizes, sizes[k])
-                may = np.flatnonzero(may & (100 * small >= min_percent * large))
-                agree = (other_sketches[may] == sketches[k]).sum(axis=1)
-                near.extend((int(min(node, v)), int(max(node, v))) for v in others[may[agree >= least]])
-            found.append([{"u": u, "v": v} for u, v in set(near)])
+            nodes, roots, sizes, sketches, counts = columns(b)
+            near = set()
+            for node, root, size, sketch, count in zip(*columns(a)):
+                may = np.flatnonzero((roots != root) & (100 * np.minimum(sizes, size) >= min_percent * np.maximum(sizes, size)))
+                may = may[(sketches[may] == sketch).sum(axis=1) >= least]
+                more = np.maximum(counts[may] - count, 0).sum(axis=1, dtype=np.int64)
+                less = np.maximum(count - counts[may], 0).sum(axis=1, dtype=np.int64)
+                shared = np.minimum(sizes[may] - more, size - less)
+                may = may[100 * shared >= min_percent * (sizes[may] + size - shared)]
+                near.update((int(min(node, v)), int(max(node, v))) for v in nodes[may])
+            found.append([{"u": u, "v": v} for u, v in near])
         return pd.Series(found)
 
     return pairs
@@ -153,11 +163,17 @@ def overlap_links(members: DataFrame, sets: DataFrame, min_percent: int, bands:
     """Links ``u``, ``v`` between sets that connect all sets which overlap enough.
 
     ``members`` has a row ``bucket``, ``node`` for each set in a shared bucket,
-    ``sets`` each set's ``node``, ``shingles`` and ``sketch``."""
-    ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    to_ends = members.join(ends, "bucket").select(F.explode(F.array("low", "high")).alias("u"), F.col("node").alias("v"))
-    to_ends = to_ends.where("u != v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    links = cut_lineage(_overlapping(to_ends, sets, min_percent), "overlaps")
+    ``sets`` each set's ``node``, ``shingles``, ``sketch`` and ``counts``."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    met = members.join(sizes, "bucket").groupBy("node").agg(F.sum("n").alias("met"))
+    centres = (
+        members.join(met, "node")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
+    )
+    pairs = members.join(centres, "bucket").where("node != centre")
+    pairs = pairs.select(F.least("node", "centre").alias("u"), F.greatest("node", "centre").alias("v")).distinct()
+    links = cut_lineage(_overlapping(pairs, sets, min_percent), "overlaps")
     roots = smallest_connected(links)
 
     classed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
@@ -168,7 +184,7 @@ def overlap_links(members: DataFrame, sets: DataFrame, min_percent: int, bands:
         .where("low != high and n > 2")
         .select("bucket", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
     )
-    member = F.struct("node", "root", F.size("shingles").alias("n"), "sketch")
+    member = F.struct("node", "root", F.size("shingles").alias("n"), "sketch", "counts")
     blocks = cut_lineage(
         classed.join(mixed, "bucket")
         .join(sets, "node")
@@ -220,10 +236,9 @@ def overlap_groups(
     wanted = cut_lineage(wanted, "shingle-sets")
     texts = own.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     full = texts.select(_full_sets(F.col("text"), shingle_words, bands).alias("set")).select("set.*")
-    sets = cut_lineage(
-        full.join(wanted.select("node", "name"), "name").dropDuplicates(["node"]).select("node", "shingles", "sketch"),
-        "shingle-sets",
-    )
+    full = cut_lineage(full, "shingle-sets")
+    sets = full.join(wanted.select("node", "name"), "name").dropDuplicates(["node"]).drop("name")
+    sets = cut_lineage(sets, "shingle-sets")
     roots = smallest_connected(overlap_links(members, sets, min_percent, bands))
     rooted = distinct.select("name", "first_id", "node").join(roots, "node", "left")
     rooted = cut_lineage(rooted.select("name", "first_id", F.coalesce("root", "node").alias("root")), "shingle-sets")
