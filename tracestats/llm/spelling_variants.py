@@ -33,9 +33,11 @@ MIN_COUNT = 3
 # One in so many occurrences gets a letter left out, to plant variants of known origin.
 TYPO_EVERY = 97
 MIN_GRAM, MAX_GRAM = 3, 8
-LIST_WORDS = 300
+LIST_WORDS = 100
 LONG_WORD = 40
 GRAMS_AT_ONCE = 50_000
+SIZES = 16
+KEY_BITS = (1 << 63) - 1
 # A word is taken for a variant of one that occurs at least so many times as often.
 FORM_RATIO = 2
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -65,12 +67,12 @@ def count_words(docs: DataFrame, id_col: str, text_col: str, typo_every: int | N
     return own.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_grams(word: str) -> Iterator[tuple[int, int, str]]:
-    """(start, size, gram) of all grams; the end of the word counts as a letter."""
+def word_grams(word: str) -> Iterator[tuple[int, str]]:
+    """All grams with their places (start * SIZES + size); the end of the word counts as a letter."""
     ended = word + "$"
     for start in range(len(ended) + 1 - MIN_GRAM):
         for size in range(MIN_GRAM, min(MAX_GRAM, len(ended) - start) + 1):
-            yield start, size, ended[start : start + size]
+            yield start * SIZES + size, ended[start : start + size]
 
 
 def rests(word: str) -> set[str]:
@@ -85,14 +87,14 @@ def rests(word: str) -> set[str]:
     return found
 
 
-def index_keys(word: str, frequent: set[tuple[int, int]]) -> set[int]:
+def index_keys(word: str, frequent: set[int]) -> set[int]:
     """Keys of which a word shares at least one with every word one edit away.
 
-    ``frequent`` holds the (start, size) of the word's frequent grams."""
+    ``frequent`` holds the places (start * SIZES + size) of the word's frequent grams."""
     ended, grams, changes = word + "$", [], [0] * (len(word) + 1)
     for start in range(len(ended) + 1 - MIN_GRAM):
         size = MIN_GRAM
-        while (start, size) in frequent:
+        while start * SIZES + size in frequent:
             size += 1
         if size <= min(MAX_GRAM, len(ended) - start):
             grams.append((xxhash.xxh64_intdigest(ended[start : start + size]), start))
@@ -101,10 +103,11 @@ def index_keys(word: str, frequent: set[tuple[int, int]]) -> set[int]:
     affected = max(accumulate(changes))
     keys = set()
     for gram, start in sorted(grams)[: affected + 1]:
-        keys |= {f"{gram}<{start}", f"{gram}>{len(word) - start}"}
+        keys.add(gram + 2 * start + 1 & KEY_BITS)
+        keys.add(gram - 2 * (len(word) - start) & KEY_BITS)
     if len(grams) <= affected:
-        keys |= rests(word)
-    return {xxhash.xxh64_intdigest(key) >> 1 for key in keys}
+        keys.update(xxhash.xxh64_intdigest(rest) & KEY_BITS for rest in rests(word))
+    return keys
 
 
 def _frequent_grams(words: DataFrame, list_words: int) -> DataFrame:
@@ -115,8 +118,8 @@ def _frequent_grams(words: DataFrame, list_words: int) -> DataFrame:
             rows = []
             for number, word in zip(batch["id"].to_pylist(), batch["word"].to_pylist()):
                 seen = set()
-                for start, size, gram in word_grams(word):
-                    rows.append((number, start, size, gram, gram not in seen))
+                for place, gram in word_grams(word):
+                    rows.append((number, place, gram, gram not in seen))
                     seen.add(gram)
                 if len(rows) >= GRAMS_AT_ONCE:
                     yield gram_rows(rows)
@@ -125,12 +128,12 @@ def _frequent_grams(words: DataFrame, list_words: int) -> DataFrame:
                 yield gram_rows(rows)
 
     def gram_rows(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["id", "start", "size", "gram", "new"])
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["id", "place", "gram", "new"])
 
-    placed = words.select("id", "word").mapInArrow(split, "id bigint, start bigint, size bigint, gram string, new boolean")
+    placed = words.select("id", "word").mapInArrow(split, "id bigint, place bigint, gram string, new boolean")
     held = placed.where("new").groupBy("gram").agg(F.count(F.lit(1)).alias("words"))
     frequent = cut_lineage(held.where(F.col("words") > list_words).select("gram"), "grams")
-    return placed.join(frequent, "gram").groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("at"))
+    return placed.join(frequent, "gram").groupBy("id").agg(F.collect_list("place").alias("at"))
 
 
 def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
@@ -141,7 +144,7 @@ def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
         for batch in batches:
             rows = [], [], []
             for word, n, at in zip(*(batch[name].to_pylist() for name in ("word", "n", "at"))):
-                keys = index_keys(word, {(place["start"], place["size"]) for place in at or ()})
+                keys = index_keys(word, set(at or ()))
                 for column, values in zip(rows, (keys, [word] * len(keys), [n] * len(keys))):
                     column.extend(values)
             types = pa.int64(), pa.string(), pa.int64()
