@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("adu_lines", "trace_files", "menu_requests")
+TABLES = ("adu_lines", "edge_lines", "trace_files", "menu_requests")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

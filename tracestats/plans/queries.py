@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracestats import session
-from tracestats.operators import billing, exchanges, graph, menu, profiles, quality, ranking, records, sketches, timeline, totals
+from tracestats.operators import (
+    billing,
+    connections,
+    exchanges,
+    graph,
+    menu,
+    profiles,
+    quality,
+    ranking,
+    records,
+    sketches,
+    timeline,
+    totals,
+)
 from tracestats.plans import jobs
 from tracestats.sources import tables, text
 
@@ -432,6 +445,12 @@ def port_scan_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exchanges.port_scan_suspects(tables.edge_lines(spark, tables_dir))
 
 
+def peak_open_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most connections each server had open at once, and when."""
+    log = connections.connections(connections.connection_events(tables.edge_lines(spark, tables_dir)))
+    return connections.peak_open_connections(log)
+
+
 def link_billing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """95th percentile and peak of each link's load in 5-minute slots."""
     return billing.link_billing_report(tables.adu_lines(spark, tables_dir), tables.trace_files(spark, tables_dir))

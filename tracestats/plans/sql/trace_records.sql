@@ -1,5 +1,5 @@
 -- Typed trace records and per-host totals, written for DuckDB over the tables
--- adu_lines, trace_files and menu_requests.  Every expected-result statement starts
+-- adu_lines, edge_lines, trace_files and menu_requests.  Every expected-result statement starts
 -- with this WITH block and adds one final SELECT.
 WITH tokens AS (
   SELECT path, line_no, line, string_split(rtrim(line, ' '), ' ') AS t FROM adu_lines
@@ -61,4 +61,27 @@ WITH tokens AS (
               WHEN choice = 5 THEN coalesce(len(string_split(rtrim(a, '.'), '.')) = 4, false)
               ELSE false END AS ok
   FROM (SELECT *, trim(argument, chr(32) || chr(9) || chr(13) || chr(10)) AS a FROM menu_requests)
+), edge_tokens AS (
+  SELECT link, line, min(line_id) AS line_id, string_split(rtrim(line, ' '), ' ') AS t FROM edge_lines GROUP BY link, line
+), edge_events AS (
+  SELECT link, line_id, t[3] AS client, t[5] AS server, t[4] AS direction,
+         CASE t[1] WHEN 'SYN:' THEN 'SYN' WHEN 'END:' THEN 'END' ELSE 'ADU' END AS tag,
+         CASE WHEN t[1] NOT IN ('SYN:', 'END:') THEN TRY_CAST(t[6] AS BIGINT) END AS n_bytes,
+         CAST(split_part(t[2], '.', 1) AS BIGINT) * 1000000 + CAST(rpad(split_part(t[2], '.', 2), 6, '0') AS BIGINT) AS micros
+  FROM edge_tokens
+  WHERE regexp_full_match(t[2], '[0-9]{1,10}(\.[0-9]{1,6})?') AND t[4] IN ('<', '>')
+    AND len(string_split(rtrim(t[3], '.'), '.')) = 5 AND len(string_split(rtrim(t[5], '.'), '.')) = 5
+    AND (t[1] IN ('SYN:', 'END:')
+         OR contains(t[1], 'ADU') AND regexp_full_match(t[6], '[+-]?[0-9]+') AND TRY_CAST(t[6] AS BIGINT) IS NOT NULL)
+), connections AS (
+  SELECT min_by(line_id, (micros, line_id)) AS first_line_id, link, client, server, min(micros) AS first_micros,
+         max(micros) AS last_micros,
+         CAST(coalesce(sum(n_bytes) FILTER (direction = '>'), 0) AS BIGINT) AS bytes_up,
+         CAST(coalesce(sum(n_bytes) FILTER (direction = '<'), 0) AS BIGINT) AS bytes_down,
+         count(n_bytes) AS n_units, bool_or(tag = 'END') AS closed
+  FROM (
+    SELECT *, count(*) FILTER (tag = 'SYN')
+                OVER (PARTITION BY link, client, server ORDER BY micros, line_id ROWS UNBOUNDED PRECEDING) AS number
+    FROM edge_events
+  ) GROUP BY link, client, server, number
 )

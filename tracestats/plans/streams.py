@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracestats import session
 from tracestats.plans import incremental
 from tracestats.sources import tables
-from tracestats.streaming import ingest, menu, runner, sources, totals
+from tracestats.streaming import connections, ingest, menu, runner, sources, totals
 
 
 def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -53,6 +53,13 @@ def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.streaming_quarantine(sources.adu_lines_stream(spark, tables_dir), out, ck)
 
 
+def streaming_connection_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections of the edge trace, logged while its lines stream in."""
+    out, ck = _dirs(spark, "streaming_connection_log")
+    lines = sources.table_stream(spark, tables_dir, tables.EDGE_LINES).select("line_id", "link", "line")
+    return connections.streaming_connection_log(lines, out, ck)
+
+
 def streaming_menu_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keeps the per-host totals table current from the trace stream and
     answers the request stream against it."""

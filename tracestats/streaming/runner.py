@@ -69,7 +69,7 @@ def run_to_files(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     _wait(query)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table, or an empty frame of ``schema`` when nothing was written
     yet.  Any other failure to read is raised: taking an unreadable log for an
     empty one would count stored work again."""
@@ -108,14 +108,14 @@ class BatchOutputs:
         # One short path per committed batch: metadata, never data rows.
         return [r.folder for r in self.committed(spark, before).orderBy("batch_id").collect()]
 
-    def read_all(self, spark: SparkSession, schema: StructType, before: int | None = None) -> DataFrame:
+    def read_all(self, spark: SparkSession, schema: StructType | str, before: int | None = None) -> DataFrame:
         """The union of every committed batch's result."""
         folders = self._folders(spark, before)
         if not folders:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*folders)
 
-    def read_latest(self, spark: SparkSession, schema: StructType, before: int | None = None) -> DataFrame:
+    def read_latest(self, spark: SparkSession, schema: StructType | str, before: int | None = None) -> DataFrame:
         """The result of the newest committed batch (a snapshot)."""
         row = self.committed(spark, before).orderBy(F.col("batch_id").desc()).select("folder").first()
         if row is None:
