@@ -35,6 +35,9 @@ SIZE_PATTERN = r"\A[+-]?[0-9]+\z"
 # A record time: ASCII digits, optionally a dot and one to six fraction digits.
 TIME_PATTERN = r"\A[0-9]+(\.[0-9]{1,6})?\z"
 
+# Four dot-joined numbers from 0 to 255 without leading zeros.
+IPV4_PATTERN = r"\A((25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(\.(?!\z)|\z)){4}\z"
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
@@ -74,6 +77,10 @@ def has_five_parts(endpoint: Column | str) -> Column:
     return F.coalesce(n_dots == 4, F.lit(False))
 
 
+def is_ipv4(host: Column | str) -> Column:
+    return F.coalesce(_col(host).rlike(IPV4_PATTERN), F.lit(False))
+
+
 def parse_size(field: Column | str) -> Column:
     """A size token as a signed 64-bit integer, or null unless it is an optional
     sign followed by ASCII digits that fit in 64 bits."""

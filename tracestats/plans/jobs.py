@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.operators import ranking, records, totals
+from tracestats.operators import anonymise, ranking, records, totals
 from tracestats.session import cut_lineage
 from tracestats.sources import text
 
@@ -140,3 +140,18 @@ def trace_ingest_job(
     ).parquet(quarantine_path)
     typed = stored.select("path", "line_no", *[c for c in records.RECORD_COLUMNS if c != "line"])
     return typed, spark.read.parquet(quarantine_path)
+
+
+def text_trace_ingest_job(
+    spark: SparkSession, trace_path: str | list[str], out_path: str, name: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`trace_ingest_job` for plain text files, whose lines are numbered as they are read."""
+    return trace_ingest_job(spark, text.read_numbered_trace(spark, trace_path, name), out_path)
+
+
+def anonymised_trace_job(lines: DataFrame, key: str, out_path: str, mode: str = "errorifexists") -> DataFrame:
+    """Writes a copy of the trace with pseudonyms for hosts as text files, one folder per
+    trace file, and returns its rows (path, line_no, line)."""
+    copy = anonymise.anonymised_trace(lines, key)
+    text.write_trace(copy, out_path, mode)
+    return copy

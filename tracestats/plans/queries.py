@@ -9,6 +9,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracestats import session
@@ -426,6 +428,13 @@ def trace_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed
 
 
+def anonymised_trace_job(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Writes a copy of the trace with pseudonyms for hosts.  Without a ``key`` a new one
+    is drawn, so that nobody can link the copy to another."""
+    out = session.new_work_dir(spark, "anonymised_trace_job")
+    return jobs.anonymised_trace_job(tables.adu_lines(spark, tables_dir), key or secrets.token_hex(32), out)
+
+
 # Connections and links
 
 
