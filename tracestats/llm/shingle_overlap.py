@@ -9,10 +9,9 @@ that agree in a whole band share a bucket.  Every link is confirmed on full sets
 
 A bucket is never expanded into all its pairs.  Its members are first compared
 with the one that meets most others; what that joins counts as one class from then
-on.  Members of different classes are compared
-further only if their sketches and their counts of shingles per hash range allow
-the overlap.  The counts give a strict bound: what one set has more in a range, the
-other lacks.
+on.  Members of different classes are compared further only if their sketches and
+their counts of shingles per hash range allow the overlap.  The counts give a strict
+bound: what one set has more in a range, the other lacks.
 """
 
 from __future__ import annotations
