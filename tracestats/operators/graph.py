@@ -1,6 +1,6 @@
 """Graph measures over the who-talks-to-whom graph of clean records.
 
-Both algorithms are iterative DataFrame plans driven by a short loop on the
+The algorithms are iterative DataFrame plans driven by a short loop on the
 driver that only reads one or two numbers per round (whether to stop).
 Each round's working relation is written to the shared checkpoint folder
 and reread, so the plan never grows past one round and a lost executor
@@ -9,9 +9,10 @@ recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracestats.functions import trace as T
 from tracestats.operators import records as R
 from tracestats.session import cut_lineage
 
@@ -106,6 +107,73 @@ def host_components(recs: DataFrame, max_rounds: int = 200) -> DataFrame:
     return labelled.join(sizes, "component").select("host", "component", "component_size")
 
 
+def host_core_numbers(recs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """How deep each host sits in the densely connected core: the largest k for which
+    some set of hosts contains it and gives each member k neighbours within the set.
+
+    Every host starts with its number of neighbours.  In each round it takes the largest
+    k such that k neighbours have at least k, until nothing changes (Lu et al., 2016).
+    Neighbours are counted per value first, so a hub's group has few rows."""
+    pairs = cut_lineage(_host_pairs(recs), "cores")
+    other = pairs.where("u != v")
+    edges = cut_lineage(
+        other.select(F.col("u").alias("host"), F.col("v").alias("peer")).unionByName(
+            other.select(F.col("v").alias("host"), F.col("u").alias("peer"))
+        ),
+        "cores",
+    )
+    cores = cut_lineage(edges.groupBy("host").agg(F.count(F.lit(1)).alias("core")), "cores")
+    at_least = Window.partitionBy("host").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
+    for _ in range(max_rounds):
+        values = edges.join(cores.select(F.col("host").alias("peer"), F.col("core").alias("value")), "peer")
+        counted = values.groupBy("host", "value").agg(F.count(F.lit(1)).alias("n"))
+        reached = counted.withColumn("n", F.sum("n").over(at_least))
+        lower = reached.groupBy("host").agg(F.max(F.least("n", "value")).alias("next"))
+        step = cut_lineage(cores.join(lower, "host"), "cores")
+        cores = step.select("host", F.col("next").alias("core"))
+        if step.where("next != core").limit(1).count() == 0:
+            break
+    else:
+        raise RuntimeError(f"core numbers did not settle in {max_rounds} rounds")
+    return _nodes_of(pairs).join(cores, "host", "left").select("host", F.coalesce("core", F.lit(0)).alias("core_number"))
+
+
+def hosts_reachable_in_time(recs: DataFrame, host: str, start_micros: int, max_rounds: int = 1000) -> DataFrame:
+    """Hosts that something on ``host`` could have spread to from ``start_micros`` on.
+
+    A host is reached at the earliest record it receives from a host reached before that
+    time.  Returns ``host``, ``reached_at`` and ``via``, that record's sender (the smallest
+    of several).  ``recs`` are parsed with their time.
+
+    Each round follows the records of the hosts whose time the last round improved.
+    Equal records are reduced to one; a hub's records are split by the join."""
+    roles = R.with_roles(R.clean_records(recs)).where(T.is_plausible_time("record_micros"))
+    later = roles.where((F.col("record_micros") > start_micros) & (F.col("sender") != F.col("receiver")))
+    contacts = later.where(F.col("receiver") != host).select("sender", "receiver", F.col("record_micros").alias("at"))
+    contacts = cut_lineage(contacts.distinct(), "reach")
+    first = contacts.sparkSession.createDataFrame([(host, start_micros)], "host string, reached bigint")
+    reached, improved = first, first
+    for _ in range(max_rounds):
+        spread = contacts.join(improved.withColumnRenamed("host", "sender"), "sender").where("at > reached")
+        found = spread.groupBy(F.col("receiver").alias("host")).agg(F.min("at").alias("at"))
+        both = found.join(reached, "host", "full")
+        both = cut_lineage(
+            both.select("host", F.least("at", "reached").alias("reached"), (F.coalesce("reached", F.col("at") + 1) > F.col("at")).alias("new")),
+            "reach",
+        )
+        reached, improved = both.select("host", "reached"), both.where("new").select("host", "reached")
+        if improved.limit(1).count() == 0:
+            break
+    else:
+        raise RuntimeError(f"times did not settle in {max_rounds} rounds")
+    ends = reached.select(F.col("host").alias("receiver"), F.col("reached").alias("at"))
+    senders = reached.select(F.col("host").alias("sender"), F.col("reached").alias("had"))
+    last = contacts.join(ends, ["receiver", "at"]).join(senders, "sender").where("had < at")
+    return last.groupBy(F.col("receiver").alias("host")).agg(
+        T.micros_to_timestamp(F.min("at")).alias("reached_at"), F.min("sender").alias("via")
+    )
+
+
 PAGERANK_DAMPING = 0.85
 CUT_EVERY = 10
 

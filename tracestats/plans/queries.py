@@ -9,6 +9,7 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tracestats.operators import (
     exchanges,
     graph,
     menu,
+    prefixes,
     profiles,
     quality,
     ranking,
@@ -285,6 +287,24 @@ def host_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Time and deliveries
 
 
+def host_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each host sits in the densely connected core of the network."""
+    return graph.host_core_numbers(_records(spark, tables_dir))
+
+
+def hosts_reachable_in_time(
+    spark: SparkSession, tables_dir: str, host: str = "198.18.0.10", start: str = "2026-03-02T12:00:00+00:00"
+) -> DataFrame:
+    """Hosts that something on ``host`` could have spread to from ``start`` on, when and from whom."""
+    start_micros = round(dt.datetime.fromisoformat(start).timestamp() * 1_000_000)
+    return graph.hosts_reachable_in_time(_timed_records(spark, tables_dir), host, start_micros)
+
+
+def heavy_prefixes(spark: SparkSession, tables_dir: str, share: str = prefixes.HEAVY_SHARE) -> DataFrame:
+    """Networks of any size that receive much of the traffic without their heavy parts."""
+    return prefixes.heavy_prefixes(_records(spark, tables_dir), share)
+
+
 def _timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.parse_records(tables.trace_lines(spark, tables_dir), with_time=True)
 
