@@ -61,16 +61,6 @@ def test_sums_beyond_64_bits_are_null(spark):
     assert (row.bytes_up, row.bytes_down, row.n_units) == (None, 0, 2)
 
 
-def test_a_busy_server_is_summed_hour_by_hour(spark):
-    changes = [("s", hour * 3_600_000_000 + k, 1 if k % 3 else -1) for hour in (1, 2, 7) for k in range(10)]
-    got = C.running_totals(spark.createDataFrame(changes, "s string, at long, d long"), "s", "at", "d", "total")
-    total, want = 0, []
-    for _, at, change in changes:
-        total += change
-        want.append((at, total))
-    assert sorted((r["at"], r["total"]) for r in got.collect()) == want
-
-
 def stream(spark, folder):
     source = spark.readStream.schema("line_id long, link string, line string").option("maxFilesPerTrigger", 1)
     return source.parquet(folder)

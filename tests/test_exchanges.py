@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 
@@ -59,3 +60,21 @@ def test_billing_takes_the_95th_percentile_with_empty_slots(spark):
         spark.createDataFrame(files, "delivery_id long, path string, link string, hour_start timestamp, arrived_at timestamp"),
     )
     assert sorted(map(tuple, report.collect())) == [("a", 12, 960.0, 960.0), ("b", 24, 0.0, 1000.0)]
+
+
+def test_billing_of_a_line_that_claims_nearly_all_64_bits(spark):
+    at = dt.datetime(2023, 11, 14, 23)
+    lines = [("f1", k, unit(1, ">", size)) for k, size in enumerate([2 * 10**18, 9 * 10**18, 9 * 10**18])]
+    report = billing.link_billing_report(
+        spark.createDataFrame(lines, "path string, line_no long, line string"),
+        spark.createDataFrame([(1, "f1", "a", at, at)], "delivery_id long, path string, link string, hour_start timestamp, arrived_at timestamp"),
+    )
+    assert [tuple(r) for r in report.collect()] == [("a", 12, 20e18 * 8 / 300, 20e18 * 8 / 300)]
+
+
+def test_medians_of_a_busy_key_that_spans_many_ranges(spark):
+    chance = random.Random(2)
+    values = [("busy", int(chance.expovariate(1e-5))) for _ in range(3001)] + [("calm", 7), ("calm", 20_000)]
+    frame = spark.createDataFrame(values, "server string, micros long")
+    got = {r["server"]: (r["median"], r["n_values"]) for r in exchanges.exact_medians(frame, ("server",), "micros", "median").collect()}
+    assert got == {"busy": (statistics.median(v for k, v in values if k == "busy"), 3001), "calm": (10003.5, 2)}

@@ -32,3 +32,13 @@ def test_ranks_are_dense_across_partitions(spark):
     df = spark.range(5000).select(F.col("id").cast("string").alias("host"), (F.col("id") % 97).alias("bytes_sent"))
     ranks = [r["rank"] for r in ranking.with_rank(df, ranking.by_measure("bytes_sent")).select("rank").collect()]
     assert sorted(ranks) == list(range(1, 5001))
+
+
+def test_running_totals_carry_over_ranges(spark):
+    changes = [("s", k * 7 - 40, 1 if k % 3 else -1) for k in range(30)] + [("t", 5, 9)]
+    got = ranking.running_totals(spark.createDataFrame(changes, "s string, at long, d long"), ("s",), "at", "d", "total", 20)
+    total, want = 0, [("t", 5, 9)]
+    for key, at, change in changes[:-1]:
+        total += change
+        want.append((key, at, total))
+    assert sorted((r["s"], r["at"], r["total"]) for r in got.collect()) == sorted(want)

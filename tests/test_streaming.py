@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from datasets import tables_dir
 from tracestats.operators import ranking, records, totals
 from tracestats.sources import tables
-from tracestats.streaming import hourly, ingest, runner, sources
+from tracestats.streaming import hourly, ingest, menu, runner, sources
 from tracestats.streaming import totals as stotals
 
 
@@ -136,3 +136,20 @@ def test_replayed_batch_output_counts_once(spark):
     replay.write(spark.createDataFrame([("b", 2)], "host string, n bigint"), 1)
     assert sorted(tuple(r) for r in replay.read_all(spark, df.schema).collect()) == [("a", 1), ("b", 2)]
     assert [tuple(r) for r in replay.read_latest(spark, df.schema).collect()] == [("b", 2)]
+
+
+def test_a_question_asked_later_sees_more_of_the_trace(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    asked_at = dt.datetime(2026, 3, 9)
+    for k in range(8):
+        line = [("f", k, f"ADU: 1.0 10.0.0.1.5 > 10.0.0.2.80 {10 ** k}")]
+        deliver(spark.createDataFrame(line, "path string, line_no long, line string"), f"{root}/lines", 1)
+    for k in range(3):
+        ask = [(k, 1, asked_at, 5, "10.0.0.1")]
+        schema = "request_id long, session_id long, asked_at timestamp, choice int, argument string"
+        deliver(spark.createDataFrame(ask, schema), f"{root}/requests", 1)
+    requests = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/requests")
+    lines = sources.landing_stream(spark, f"{root}/lines", max_files_per_trigger=1)
+    answers = menu.answer_while_totals_grow(lines, requests, f"{root}/out", f"{root}/ck")
+    sent = [r["bytes_sent"] for r in answers.orderBy("request_id").collect()]
+    assert len(sent) == 3 and 0 < sent[0] < sent[1] <= sent[2] <= 11_111_111

@@ -22,7 +22,9 @@ def link_billing_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     file was delivered.  Bytes are summed per file and slot before the join, so
     it sees a few rows per file."""
     clean = R.clean_records(R.parse_records(lines, keep=("path", "line_no"), with_time=True))
-    once = clean.where(T.is_plausible_time("record_micros")).select("path", "line_no", "record_micros", "n_bytes").distinct()
+    # A single line may claim nearly 2^63 bytes: sums and bits are taken in decimals.
+    size = F.col("n_bytes").cast("decimal(28,0)").alias("n_bytes")
+    once = clean.where(T.is_plausible_time("record_micros")).select("path", "line_no", "record_micros", size).distinct()
     slot = F.col("record_micros") - F.pmod("record_micros", F.lit(SLOT_MICROS))
     sums = once.groupBy("path", slot.alias("slot")).agg(F.sum("n_bytes").alias("n_bytes"))
     per_link = sums.join(timeline.first_deliveries(files).select("path", "link"), "path").groupBy("link", "slot").agg(
@@ -32,7 +34,7 @@ def link_billing_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     slots = files.select("link", hour.alias("hour")).distinct().select(
         "link", F.explode(F.transform(F.sequence(F.lit(0), F.lit(11)), lambda k: F.col("hour") + k.cast("bigint") * SLOT_MICROS)).alias("slot")
     )
-    load = F.coalesce("n_bytes", F.lit(0)) * 8 / SLOT_SECONDS
+    load = (F.coalesce("n_bytes", F.lit(0)) * 8).cast("double") / SLOT_SECONDS
     # A link has twelve slots per hour it was watched: a small ordered group.
     of_link = Window.partitionBy("link")
     ranked = slots.join(per_link, ["link", "slot"], "left").select("link", load.alias("bps")).withColumns(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracestats.functions import trace as T
 from tracestats.operators import records as R
+from tracestats.operators.ranking import running_totals
 
 ENDPOINTS = ("link", "client", "server")
 EVENT = ("record_micros", "line_id", "tag", "direction", "n_bytes", "text_mark")
@@ -77,26 +78,6 @@ def connections(events: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(changes: DataFrame, key: str, at: str, change: str, into: str) -> DataFrame:
-    """Adds the running sum of ``change`` per ``key`` in order of ``at`` (microseconds).
-
-    Sums run within an hour, and each hour starts from the sum of the hours before
-    it, so a busy key is spread over as many groups as it has hours."""
-    hour = F.col(at) - F.pmod(at, F.lit(T.MICROS_PER_HOUR))
-    hourly = changes.withColumn("_hour", hour)
-    before = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hourly.groupBy(key, "_hour").agg(F.sum(change).alias("_total")).select(
-        key, "_hour", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carried")
-    )
-    within = Window.partitionBy(key, "_hour").orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        hourly.withColumn("_within", F.sum(change).over(within))
-        .join(carried, [key, "_hour"])
-        .withColumn(into, F.col("_carried") + F.col("_within"))
-        .drop("_hour", "_within", "_carried")
-    )
-
-
 def peak_open_connections(log: DataFrame) -> DataFrame:
     """Per server the number of connections, the most open at one time, and the first
     such time.  ``log`` is the result of :func:`connections`; a connection is open from
@@ -113,7 +94,7 @@ def peak_open_connections(log: DataFrame) -> DataFrame:
     changes = log.select(T.host_of("server").alias("host"), F.inline(ends)).groupBy("host", "at").agg(
         F.sum("change").alias("change"), F.sum("started").alias("started")
     )
-    counted = running_totals(changes, "host", "at", "change", "n_open")
+    counted = running_totals(changes, ("host",), "at", "change", "n_open", T.MICROS_PER_HOUR)
     return counted.groupBy(F.col("host").alias("server")).agg(
         F.sum("started").alias("n_connections"),
         F.max("n_open").alias("peak_open"),

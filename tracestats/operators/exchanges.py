@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tracestats.functions import trace as T
 from tracestats.operators import records as R
+from tracestats.operators.ranking import running_totals
 
 ENDPOINTS = ("link", "left_endpoint", "right_endpoint")
 PROBE_BYTES = 64
 PROBE_SPAN_SECONDS = 60
 PROBE_TARGETS = 50
+MEDIAN_RANGE_MICROS = 5_000
 
 
 def _seconds(micros: Column) -> Column:
@@ -79,11 +81,11 @@ def request_response_exchanges(lines: DataFrame) -> DataFrame:
 def exact_medians(values: DataFrame, keys: tuple[str, ...], value: str, into: str) -> DataFrame:
     """Median of ``value`` per ``keys``; of an even number, the mean of the middle two.
 
-    Equal values are counted first and a running count finds the middle, so a
-    large group is sorted on disk if need be and never held in memory."""
+    Equal values are counted first, and a running count over ranges of values finds the
+    middle, so no task needs all values of a busy key."""
     counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
-    sizes = Window.partitionBy(*keys)
-    placed = counted.withColumns({"upto": F.sum("n").over(sizes.orderBy(value)), "total": F.sum("n").over(sizes)})
+    totals = counted.groupBy(*keys).agg(F.sum("n").alias("total"))
+    placed = running_totals(counted, keys, value, "n", "upto", MEDIAN_RANGE_MICROS).join(totals, list(keys))
     low = F.min(F.when(F.expr("upto >= (total + 1) div 2"), F.col(value)))
     high = F.min(F.when(F.expr("upto >= total div 2 + 1"), F.col(value)))
     return placed.groupBy(*keys).agg(((low + high) / 2).alias(into), F.max("total").alias("n_values"))
@@ -125,7 +127,8 @@ def port_scan_suspects(
     A probe adds one target to every span that starts after the host's last
     probe of the same target and not after this one; the most targets in any
     span is then the peak of a running sum over the starts and ends of these
-    ranges.  No pair of probes is ever formed."""
+    ranges.  No pair of probes is ever formed, and the sum of a busy host runs over
+    one hour at a time."""
     recs = R.clean_records(R.parse_records(lines, with_time=True))
     probes = (
         recs.where((F.col("direction") == ">") & (F.col("n_bytes") <= max_bytes) & T.is_plausible_time("record_micros"))
@@ -139,9 +142,8 @@ def port_scan_suspects(
         F.inline(F.expr("array(struct(from AS start, 1 AS more, new), struct(at + 1 AS start, -1 AS more, 0 AS new))")),
     )
     summed = changes.groupBy("host", "start").agg(F.sum("more").alias("more"), F.sum("new").alias("new"))
-    running = F.sum("more").over(Window.partitionBy("host").orderBy("start"))
     return (
-        summed.withColumn("targets", running)
+        running_totals(summed, ("host",), "start", "more", "targets", T.MICROS_PER_HOUR)
         .groupBy("host")
         .agg(F.max("targets").alias("peak_targets"), F.sum("new").alias("n_targets"))
         .where(F.col("peak_targets") >= min_targets)

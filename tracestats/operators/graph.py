@@ -188,65 +188,48 @@ def host_pagerank(
     weights are clean record counts (repeats and self loops included).  Mass
     of hosts that never send is spread evenly.
 
-    Power iteration.  Each round reads the previous ranks once: a left join
-    with the edge table gives every edge's share of its sender's rank, and
-    one designated row per sender also carries the sender's own old rank, so
-    a single aggregation by host yields the inflow, the old rank and the
-    dangling flag together.  Ranks are cached per round and written to the
-    shared checkpoint folder every ``CUT_EVERY`` rounds, which bounds the plan
-    depth and the work a lost executor can cost.  Stops when the largest
-    change of any rank, times N, is below ``tolerance``; each round
-    shrinks the error by the damping factor, and on host graphs the remaining
-    relative error of every rank is about a hundredth of the last change
-    times N (below 1e-6 for the default)."""
+    Power iteration.  In each round an inner join with the edge table gives every
+    edge's share of its sender's rank; a sender with very many receivers can be split.
+    The table also holds one edge from each host to itself that passes nothing on but
+    carries the old rank, so a single aggregation by host yields the inflow, the old
+    rank and whether the host never sends.  Ranks are cached per round and written to
+    the shared checkpoint folder every ``CUT_EVERY`` rounds, which bounds the plan
+    depth and the work a lost executor can cost.  Stops when the largest change of any
+    rank, times N, is below ``tolerance``; each round shrinks the error by the damping
+    factor, and on host graphs the remaining relative error of every rank is about a
+    hundredth of the last change times N (below 1e-6 for the default)."""
     clean = R.with_roles(R.clean_records(recs))
     weights = cut_lineage(
         clean.groupBy(F.col("sender").alias("u"), F.col("receiver").alias("v")).agg(F.count(F.lit(1)).alias("w")),
         "pagerank",
     )
-    per_sender = weights.groupBy("u").agg(F.sum("w").alias("out_w"), F.min("v").alias("first_v"))
-    edges = cut_lineage(
-        weights.join(per_sender, "u").select(
-            "u", "v", (F.col("w") / F.col("out_w")).alias("p"), (F.col("v") == F.col("first_v")).alias("first")
-        ),
-        "pagerank",
-    ).persist()
-    nodes = cut_lineage(_nodes_of(weights), "pagerank")
-    stats = nodes.agg(F.count(F.lit(1)).alias("n")).first()
+    per_sender = cut_lineage(weights.groupBy("u").agg(F.sum("w").alias("out_w")), "pagerank")
+    never = F.lit(False)
+    passing = weights.join(per_sender, "u").select(
+        "u", "v", (F.col("w") / F.col("out_w")).alias("p"), never.alias("own"), never.alias("dangling")
+    )
+    own = _nodes_of(weights).join(per_sender, F.col("host") == F.col("u"), "left").select(
+        F.col("host").alias("u"), F.col("host").alias("v"), F.lit(0.0).alias("p"), F.lit(True).alias("own"), F.col("u").isNull().alias("dangling")
+    )
+    edges = cut_lineage(passing.unionByName(own), "pagerank").persist()
+    stats = edges.agg(F.count_if("own").alias("n"), F.count_if("dangling").alias("dangling")).first()
     n = int(stats["n"])
     if n == 0:
-        return nodes.select("host", F.lit(0.0).alias("rank"))
+        return edges.select(F.col("u").alias("host"), F.col("p").alias("rank"))
     base = (1.0 - damping) / n
-    ranks = nodes.select("host", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = None
+    ranks = edges.where("own").select(F.col("u").alias("host"), F.lit(1.0 / n).alias("rank"))
+    dangling_mass = stats["dangling"] / n
     cached: DataFrame | None = None
     for iteration in range(1, max_iterations + 1):
-        joined = ranks.join(edges, ranks["host"] == edges["u"], "left")
-        keep_self = F.col("first") | F.col("v").isNull()
-        contributions = joined.select(
-            F.inline(
-                F.array(
-                    F.struct(
-                        F.col("v").alias("host"),
-                        (F.col("rank") * F.col("p")).alias("inflow"),
-                        F.lit(0.0).alias("old"),
-                        F.lit(False).alias("dangling"),
-                    ),
-                    F.struct(
-                        F.when(keep_self, F.col("host")).alias("host"),
-                        F.lit(0.0).alias("inflow"),
-                        F.col("rank").alias("old"),
-                        F.col("v").isNull().alias("dangling"),
-                    ),
-                )
-            )
-        ).where(F.col("host").isNotNull())
+        contributions = ranks.join(edges, F.col("host") == F.col("u")).select(
+            F.col("v").alias("host"),
+            (F.col("rank") * F.col("p")).alias("inflow"),
+            F.when(F.col("own"), F.col("rank")).otherwise(0.0).alias("old"),
+            "dangling",
+        )
         per_host = contributions.groupBy("host").agg(
             F.sum("inflow").alias("inflow"), F.sum("old").alias("old"), F.max("dangling").alias("dangling")
         )
-        if dangling_mass is None:
-            dangling_mass = edges.select("u").distinct().count()
-            dangling_mass = (n - dangling_mass) / n
         new_rank = F.lit(base) + F.lit(damping) * (F.col("inflow") + F.lit(dangling_mass / n))
         updated = per_host.select("host", new_rank.alias("rank"), "old", "dangling")
         if iteration % CUT_EVERY == 0:

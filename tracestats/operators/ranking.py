@@ -173,3 +173,18 @@ def ranked_senders_with_share(traffic: DataFrame) -> DataFrame:
     return ranked.select(
         "host", "bytes_sent", "rank", share.alias("share"), cumulative.alias("cumulative_share")
     ).orderBy("rank")
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], by: str, value: str, into: str, span: int) -> DataFrame:
+    """Adds the running sum of ``value`` per ``keys`` in order of the whole number ``by``.
+
+    Sums run within ranges of ``span`` and each range starts from the sum of those before
+    it, so the rows of a busy key are spread over as many groups as it has ranges."""
+    ranged = rows.withColumn("_range", F.col(by) - F.pmod(by, F.lit(span)))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(*keys, "_range").agg(F.sum(value).alias("_sum")).select(
+        *keys, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carried")
+    )
+    within = Window.partitionBy(*keys, "_range").orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("_within", F.sum(value).over(within)).join(carried, [*keys, "_range"])
+    return summed.withColumn(into, F.col("_carried") + F.col("_within")).drop("_range", "_within", "_carried")

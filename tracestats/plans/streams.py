@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracestats import session
 from tracestats.plans import incremental
 from tracestats.sources import tables
-from tracestats.streaming import connections, ingest, menu, runner, sources, totals
+from tracestats.streaming import connections, ingest, menu, sources, totals
 
 
 def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -61,18 +61,10 @@ def streaming_connection_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_menu_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keeps the per-host totals table current from the trace stream and
-    answers the request stream against it."""
+    """Answers the request stream while the trace streams into the per-host totals."""
     out, ck = _dirs(spark, "streaming_menu_answers")
-    lines = sources.adu_lines_stream(spark, tables_dir)
-    totals.streaming_traffic_totals(lines, f"{out}/totals", f"{ck}/totals")
-
-    def current_totals() -> DataFrame:
-        return runner.BatchOutputs(f"{out}/totals").read_latest(spark, totals.TRAFFIC_SCHEMA)
-
-    return menu.answer_requests_stream(
-        sources.menu_requests_stream(spark, tables_dir), current_totals, f"{out}/answers", f"{ck}/answers"
-    )
+    lines, requests = sources.adu_lines_stream(spark, tables_dir), sources.menu_requests_stream(spark, tables_dir)
+    return menu.answer_while_totals_grow(lines, requests, out, ck)
 
 
 def incremental_traffic_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,20 +1,22 @@
 """Answering tool requests as they stream in.
 
-A totals stream keeps the per-host byte totals table current; a second
-stream of requests answers each micro-batch of requests against the totals
-table as it stands when the batch runs.
+A totals stream keeps the per-host byte totals table current; at the same time a
+second stream answers each micro-batch of requests against the totals table as it
+stands when the batch runs.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tracestats.operators import menu
-from tracestats.streaming import runner
+from tracestats.streaming import runner, totals
 
+POLL_SECONDS = 0.5
 
 ANSWER_SCHEMA = StructType(
     [
@@ -40,3 +42,29 @@ def answer_requests_stream(
 
     runner.run(requests, answer, checkpoint_dir, "append")
     return answers.read_all(spark, ANSWER_SCHEMA).select(*menu.ANSWER_COLUMNS)
+
+
+def answer_while_totals_grow(lines: DataFrame, requests: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Answers streamed requests while trace ``lines`` stream into the totals.
+
+    Both streams run at once.  As long as the trace brings new totals, every batch of
+    requests waits for totals newer than those its predecessor was answered from; so the
+    same question asked later sees more of the trace."""
+    spark = lines.sparkSession
+    growing, snapshots = totals.start_traffic_totals(lines, f"{out_dir}/totals", f"{checkpoint_dir}/totals")
+    used = snapshots.newest(spark)
+
+    def fresh_totals() -> DataFrame:
+        nonlocal used
+        while snapshots.newest(spark) == used and growing.isActive:
+            time.sleep(POLL_SECONDS)
+        used = snapshots.newest(spark)
+        return snapshots.read_latest(spark, totals.TRAFFIC_SCHEMA)
+
+    try:
+        answers = answer_requests_stream(requests, fresh_totals, f"{out_dir}/answers", f"{checkpoint_dir}/answers")
+    except BaseException:
+        growing.stop()
+        raise
+    runner.wait(growing)
+    return answers

@@ -39,7 +39,8 @@ def start(
     return writer.start()
 
 
-def _wait(query: StreamingQuery) -> None:
+def wait(query: StreamingQuery) -> None:
+    """Waits for the end of a query and raises what ended it early."""
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
@@ -53,7 +54,7 @@ def run(
     output_mode: str = "append",
 ) -> None:
     """Processes everything available now through ``on_batch`` and waits."""
-    _wait(start(stream, on_batch, checkpoint_dir, output_mode))
+    wait(start(stream, on_batch, checkpoint_dir, output_mode))
 
 
 def run_to_files(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
@@ -66,7 +67,7 @@ def run_to_files(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
         .trigger(availableNow=True)
         .start()
     )
-    _wait(query)
+    wait(query)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -104,6 +105,10 @@ class BatchOutputs:
             log = log.where(F.col("batch_id") < before)
         return log.groupBy("batch_id").agg(F.min("folder").alias("folder"))
 
+    def newest(self, spark: SparkSession) -> int:
+        """The number of the newest committed batch, -1 before the first."""
+        return self.committed(spark).agg(F.coalesce(F.max("batch_id"), F.lit(-1)).alias("newest")).first()["newest"]
+
     def _folders(self, spark: SparkSession, before: int | None = None) -> list[str]:
         # One short path per committed batch: metadata, never data rows.
         return [r.folder for r in self.committed(spark, before).orderBy("batch_id").collect()]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tracestats.operators import ranking, records, totals
@@ -25,6 +26,14 @@ def _run_snapshot(lines: DataFrame, aggregate, out_dir: str, checkpoint_dir: str
     return snapshots.read_latest(lines.sparkSession, result.schema)
 
 
+def start_traffic_totals(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> tuple[StreamingQuery, runner.BatchOutputs]:
+    """Starts keeping per-host byte totals without waiting for the end of the lines.
+    Returns the running query and the snapshots that it publishes."""
+    snapshots = runner.BatchOutputs(out_dir)
+    traffic = totals.host_traffic(records.parse_records(lines))
+    return runner.start(traffic, snapshots.write, checkpoint_dir, "complete"), snapshots
+
+
 def streaming_traffic_totals(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Per-host bytes sent and received over all streamed lines."""
     return _run_snapshot(lines, totals.host_traffic, out_dir, checkpoint_dir)
