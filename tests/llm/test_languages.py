@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from datasets import tables_dir
-from tracestats.llm.languages import document_languages, identify_languages, learn_dictionaries
+from tracestats.llm.languages import document_languages, identify_languages, learn_dictionaries, letters_only
 
 ENGLISH = "the house stands on the hill and the people of the town walk there when it is warm"
 GERMAN = "das haus steht auf dem hügel und die leute aus der stadt gehen dorthin wenn es warm ist"
@@ -45,3 +45,8 @@ def test_held_out_accuracy(spark):
     truth = spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "lang")
     held = document_languages(spark, tables).where("held_out").join(truth, "doc_id").where("lang is not null")
     assert held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.96
+
+
+def test_letters_of_all_scripts_count_and_number_signs_do_not():
+    assert [letters_only(text) for text in ("½ ²", "①", "Ⅷ 8_", "\u0301")] == [b""] * 4
+    assert letters_only("हिन्दी, भाषा!") == " हिन्दी भाषा ".encode()

@@ -8,12 +8,12 @@ and takes the language of the smallest result.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +31,15 @@ LEVEL = 9
 FILLER = b"\n" * 32
 MIN_MARGIN = 0.005
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Marks belong to the letters before them, as vowel signs of Hindi do; number signs are no letters.
+_NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 
 def letters_only(text: str) -> bytes:
     """Lower-cased words of letters in UTF-8, a space before, between and after
     them; empty if there are none."""
     words = _NOT_LETTERS.sub(" ", text.lower()).strip()
-    return f" {words} ".encode() if words else b""
+    return f" {words} ".encode() if any(map(str.isalpha, words)) else b""
 
 
 def learn_dictionaries(
