@@ -81,3 +81,25 @@ def test_columns_rows_and_empty_table(spark):
     found = sorted((r["page_id"], len(r["text"]) > 0) for r in extract_articles(pages).collect())
     assert found == [(1, True), (1, True), (2, False)]
     assert extract_articles(pages.limit(0)).collect() == []
+
+
+def test_comments_and_adverts_under_longer_names_stay_out():
+    text = "<h1>Title</h1><p>one, two, three</p><p>four, five, six</p>"
+    for name in ("comment-thread", "user-comments", "ad-slot", "newsletter-signup", "sponsored-content", "x ad_unit"):
+        for page in (f"<article>{text}<div class='{name}'><p>So nice</p></div></article>", f"<div>{text}</div><div id='{name}'>So nice</div>"):
+            assert article_text(page) == "Title\none, two, three\nfour, five, six", page
+    for name in ("no-comments", "has-ads", "ad-free-reading with-comments"):
+        assert article_text(f"<div class='{name}'>{text}</div>").startswith("Title\none"), name
+
+
+def test_header_of_the_article_holds_its_title():
+    text = "<p>one, two, three</p>"
+    for header in ("<header class=entry-header><h1>Title</h1></header>", "<header class=header><div><h2>Title</h2></div></header>"):
+        assert article_text(f"<header><h1>Site</h1></header><article>{header}{text}</article>") == "Title\none, two, three"
+    assert article_text(f"<article><header>Share this</header>{text}</article>") == "one, two, three"
+
+
+def test_a_comment_that_never_ends_hides_the_rest():
+    assert article_text("<p>one</p><!-- a --><p>two</p><!-- <p>three</p> <!-- four") == "one\ntwo"
+    assert article_text("<script>var a = '<!--';</script><p>one</p><style><!-- p {}</style><p>two</p>") == "one\ntwo"
+    assert article_text("<!--" * 50_000 + "-->" + "<p>one</p>" + "<!--" * 50_000) == "one"

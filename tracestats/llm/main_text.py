@@ -46,6 +46,10 @@ PLACES = frozenset(
     "area bar block bottom box buttons container global inner item items left links list main posts primary right "
     "secondary section site text top wrap wrapper".split()
 )
+# Names that begin or end with these belong to comments or adverts: "user-comments", "ad-slot".
+TELLING = frozenset("ad ads advert advertisement comment comments newsletter sponsor sponsored".split())
+# Unless they begin with these: "has-ads", "no-comments".
+STATES = frozenset("has no not with without".split())
 # With these, a header is the article's own, which holds its title; comments stay comments.
 OWNERS = frozenset(("article", "entry", "page", "post"))
 ARTICLES = frozenset(("main", "article"))
@@ -57,6 +61,7 @@ SIBLING_SHARE = 0.2
 LINK_SHARE = 0.5
 
 _WORDS = re.compile(r"[a-z]+")
+_CODE_TAG = re.compile(r"<(/?)(?:script|style)\b", re.IGNORECASE)
 _CUT_TAG = re.compile(r"<(?:[A-Za-z/!][^>]*)?")
 
 
@@ -66,6 +71,7 @@ class Element:
     parent: Element | None
     noise: bool
     marked: bool = False
+    titled: bool = False
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -90,10 +96,14 @@ class Block:
 
 
 def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
-    """Words of the class, id and role names that consist of names of furniture and places only."""
+    """Words of the class, id and role names that consist of names of furniture and places
+    only, and ``advert`` for names that begin or end like comments or adverts."""
     found: set[str] = set()
     for name in " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower().split():
         words = set(_WORDS.findall(name))
+        ends = _WORDS.findall(name)
+        if ends and ends[0] not in STATES and not TELLING.isdisjoint((ends[0], ends[-1])):
+            found.add("advert")
         if words <= OTHER_TEXTS | FURNITURE | PLACES or words - OTHER_TEXTS <= OWNERS | PLACES:
             found |= words
     return found
@@ -145,10 +155,14 @@ class ArticleParser(HTMLParser):
         if tag in VOID or tag not in BLOCKS and tag not in NOISE_TAGS:
             return
         names = set() if tag in WHOLE else _names(attrs)
-        noise = self.inside.noise or tag in NOISE_TAGS or not OTHER_TEXTS.isdisjoint(names)
+        own_header = tag == "header" and any(self._open[article] for article in ARTICLES)
+        noise = self.inside.noise or tag in NOISE_TAGS and not own_header or not OTHER_TEXTS.isdisjoint(names)
         self.inside = Element(tag, self.inside, noise, tag == "form" or not FURNITURE.isdisjoint(names))
         self.elements.append(self.inside)
         self._open[tag] += 1
+        if tag in HEADINGS:
+            for element in self.inside.around():
+                element.titled = True
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -173,9 +187,16 @@ class ArticleParser(HTMLParser):
 def _drop_furniture(page: ArticleParser) -> None:
     """Turns marked elements into noise and removes their blocks.
 
+    An article's own header stays if it holds a heading.
+
     A form or an element named like furniture that holds most of the page's
     points is a wrapper and stays, unless an ``article`` or ``main`` element
     with text stands beside it."""
+    for element in page.elements[1:]:
+        untitled = element.tag == "header" and not element.titled
+        element.noise = element.noise or element.parent.noise or untitled
+        element.marked = element.marked and (element.tag != "header" or untitled)
+    page.blocks = [block for block in page.blocks if not block.inside.noise]
     for block in page.blocks:
         block.inside.points += block.points
         block.inside.chars += len(block.text)
@@ -199,6 +220,17 @@ def _drop_furniture(page: ArticleParser) -> None:
     page.blocks = [block for block in page.blocks if not block.inside.noise]
 
 
+def _without_open_comment(html: str) -> str:
+    """The page up to a comment that never ends; in scripts and style sheets it is none."""
+    start = html.find("<!--", html.rfind("-->") + 1)
+    while start >= 0:
+        tag = _CODE_TAG.search(html, start)
+        if tag is None or not tag[1]:
+            return html[:start]
+        start = html.find("<!--", tag.end())
+    return html
+
+
 def article_text(html: str | None) -> str:
     """The page's article, one line per block; empty if there is no text.
 
@@ -206,7 +238,7 @@ def article_text(html: str | None) -> str:
     element is taken.  Otherwise the best element is taken with all that stands
     around it on the page, short blocks included, except page furniture and
     parts that are mostly links; headings stay even as links."""
-    html = html or ""
+    html = _without_open_comment(html or "")
     last = html.rfind("<")
     if last >= 0 and _CUT_TAG.fullmatch(html, last):
         html = html[:last]
