@@ -35,6 +35,9 @@ SIZE_PATTERN = r"\A[+-]?[0-9]+\z"
 # A record time: ASCII digits, optionally a dot and one to six fraction digits.
 TIME_PATTERN = r"\A[0-9]+(\.[0-9]{1,6})?\z"
 
+# The start of a line whose record time has at most ten digits of seconds.
+TIMED_LINE_PATTERN = r"\A[^ ]* [0-9]{1,10}(\.[0-9]{1,6})?( |\z)"
+
 # Four dot-joined numbers from 0 to 255 without leading zeros.
 IPV4_PATTERN = r"\A((25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(\.(?!\z)|\z)){4}\z"
 
@@ -106,6 +109,11 @@ def is_plausible_time(micros: Column | str) -> Column:
     return F.coalesce(_col(micros) < F.lit(10**10 * MICROS_PER_SECOND), F.lit(False))
 
 
+def is_timed(line: Column | str = "line") -> Column:
+    """True for a line whose second field is a record time of one to ten digits of seconds."""
+    return F.coalesce(_col(line).rlike(TIMED_LINE_PATTERN), F.lit(False))
+
+
 def micros_to_timestamp(micros: Column | str) -> Column:
     return F.timestamp_micros(_col(micros))
 

@@ -13,23 +13,28 @@ SLOT_SECONDS = 300
 SLOT_MICROS = SLOT_SECONDS * T.MICROS_PER_SECOND
 
 
-def link_billing_report(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per link the number of 5-minute slots, the load at their 95th percentile
-    and the highest load, in bits per second.
+def slot_bytes(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Bytes per ``link`` and 5-minute ``slot`` (its start in microseconds) of record time.
 
-    A link's slots are those of the hours it delivered files for; slots without
-    traffic count with load zero.  A file's line counts once however often the
-    file was delivered.  Bytes are summed per file and slot before the join, so
-    it sees a few rows per file."""
+    A file's line counts once however often the file was delivered.  Bytes are summed per
+    file and slot before the join, so it sees a few rows per file."""
     clean = R.clean_records(R.parse_records(lines, keep=("path", "line_no"), with_time=True))
     # A single line may claim nearly 2^63 bytes: sums and bits are taken in decimals.
     size = F.col("n_bytes").cast("decimal(28,0)").alias("n_bytes")
-    once = clean.where(T.is_plausible_time("record_micros")).select("path", "line_no", "record_micros", size).distinct()
+    once = clean.where(T.is_timed()).select("path", "line_no", "record_micros", size).distinct()
     slot = F.col("record_micros") - F.pmod("record_micros", F.lit(SLOT_MICROS))
     sums = once.groupBy("path", slot.alias("slot")).agg(F.sum("n_bytes").alias("n_bytes"))
-    per_link = sums.join(timeline.first_deliveries(files).select("path", "link"), "path").groupBy("link", "slot").agg(
-        F.sum("n_bytes").alias("n_bytes")
-    )
+    per_file = sums.join(timeline.first_deliveries(files).select("path", "link"), "path")
+    return per_file.groupBy("link", "slot").agg(F.sum("n_bytes").alias("n_bytes"))
+
+
+def link_billing_report(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per link the number of 5-minute slots, the load at their 95th percentile
+    and the highest load, in bits per second.
+
+    A link's slots are those of the hours it delivered files for; slots without
+    traffic count with load zero."""
+    per_link = slot_bytes(lines, files)
     hour = F.unix_micros(T.hour_start_of(F.unix_micros("hour_start")))
     slots = files.select("link", hour.alias("hour")).distinct().select(
         "link", F.explode(F.transform(F.sequence(F.lit(0), F.lit(11)), lambda k: F.col("hour") + k.cast("bigint") * SLOT_MICROS)).alias("slot")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracestats.operators import anonymise, ranking, records, totals
+from tracestats.operators import anonymise, archive, ranking, records, totals
 from tracestats.session import cut_lineage
 from tracestats.sources import text
 
@@ -155,3 +155,20 @@ def anonymised_trace_job(lines: DataFrame, key: str, out_path: str, mode: str =
     copy = anonymise.anonymised_trace(lines, key)
     text.write_trace(copy, out_path, mode)
     return copy
+
+
+def hourly_archive_job(
+    lines: DataFrame, files: DataFrame, out_path: str, mode: str = "errorifexists"
+) -> tuple[DataFrame, DataFrame]:
+    """Rebuilds the trace as an archive by record time, each line once.
+
+    ``out_path/lines`` gets the text, a folder per link and hour; ``out_path/index`` a table
+    of the same lines with their places and times; ``out_path/quarantine`` the lines without
+    a usable time or link, with their old path and line number.  Returns the last two."""
+    spark = lines.sparkSession
+    known = cut_lineage(archive.lines_with_link(lines, files), "archive")
+    archive.placed_by_hour(known.where(archive.is_archived())).write.mode(mode).parquet(f"{out_path}/index")
+    index = spark.read.parquet(f"{out_path}/index")
+    text.write_hourly_lines(index, f"{out_path}/lines", mode)
+    known.where(~archive.is_archived()).select("path", "line_no", "line").write.mode(mode).parquet(f"{out_path}/quarantine")
+    return index, spark.read.parquet(f"{out_path}/quarantine")

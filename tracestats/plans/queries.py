@@ -20,12 +20,15 @@ from tracestats.operators import (
     connections,
     exchanges,
     graph,
+    load_changes,
     menu,
+    periods,
     prefixes,
     profiles,
     quality,
     ranking,
     records,
+    seen_hosts,
     sketches,
     timeline,
     totals,
@@ -455,6 +458,13 @@ def anonymised_trace_job(spark: SparkSession, tables_dir: str, key: str | None =
     return jobs.anonymised_trace_job(tables.adu_lines(spark, tables_dir), key or secrets.token_hex(32), out)
 
 
+def hourly_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds the trace by record time and returns the archived lines with their places."""
+    out = session.new_work_dir(spark, "hourly_archive_job")
+    index, _ = jobs.hourly_archive_job(tables.adu_lines(spark, tables_dir), tables.trace_files(spark, tables_dir), out)
+    return index
+
+
 # Connections and links
 
 
@@ -483,3 +493,26 @@ def peak_open_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_billing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """95th percentile and peak of each link's load in 5-minute slots."""
     return billing.link_billing_report(tables.adu_lines(spark, tables_dir), tables.trace_files(spark, tables_dir))
+
+
+def link_load_changes(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 3, 2)) -> DataFrame:
+    """Stretches of steady load of each link on one day."""
+    return load_changes.link_load_changes(tables.adu_lines(spark, tables_dir), tables.trace_files(spark, tables_dir), day)
+
+
+MORNING = (dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2, 12))
+AFTERNOON = (dt.datetime(2026, 3, 2, 12), dt.datetime(2026, 3, 3))
+
+
+def hosts_seen_between(
+    spark: SparkSession, tables_dir: str, span_a: seen_hosts.Span = MORNING, span_b: seen_hosts.Span = AFTERNOON
+) -> DataFrame:
+    """Hosts each link saw in two spans of hours, in either and in both, from stored hourly summaries."""
+    lines = tables.adu_lines(spark, tables_dir, ("path", "line"))
+    summaries = seen_hosts.hourly_host_summaries(lines, tables.trace_files(spark, tables_dir))
+    return seen_hosts.hosts_seen_between(session.cut_lineage(summaries, "seen_hosts"), span_a, span_b)
+
+
+def periodic_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest period of each pair of hosts that connects often enough to have one."""
+    return periods.periodic_connections(tables.edge_lines(spark, tables_dir))
