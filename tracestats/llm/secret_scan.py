@@ -36,7 +36,41 @@ MIN_LOG_RATIO = 12.0
 MIN_LOG_RATIO_PER_CHAR = 0.75
 MASK = "[secret]"
 
-SPANS = "array<struct<start int, rank int, end int>>"
+SPAN = "struct<start: int, rank: int, end: int>"
+BLOCK = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def in_order(
+    values: Column, carry: Column, carry_type: str, found_type: str, step: Callable[[Column, Column], tuple[Column, Column]]
+) -> Column:
+    """What ``step`` finds along an array: it takes the carry and the next value, and
+    returns the next carry and an array with nothing or one find.
+
+    Arrays cannot grow in place: each find copies those before it.  So finds are gathered
+    in blocks, which keeps the time for long arrays nearly in proportion to their length."""
+
+    def within(state: Column, value: Column) -> Column:
+        carried, found = step(state["carry"], value)
+        return F.struct(carried.alias("carry"), F.concat(state["found"], found).alias("found"))
+
+    def next_block(blocks: Column, block: Column) -> Column:
+        last = F.coalesce(F.get(blocks, F.size(blocks) - 1)["carry"], carry)
+        nothing = F.array().cast(f"array<{found_type}>")
+        return F.array_append(blocks, F.aggregate(block, F.struct(last.alias("carry"), nothing.alias("found")), within))
+
+    cut = lambda all: F.transform(F.sequence(F.lit(0), F.size(all), F.lit(BLOCK)), lambda at: F.slice(all, at + 1, F.lit(BLOCK)))
+    none_yet = F.array().cast(f"array<struct<carry: {carry_type}, found: array<{found_type}>>>")
+    return F.flatten(F.aggregate(bound(values, cut), none_yet, next_block, lambda blocks: blocks["found"]))
+
+
+def _if(condition: Column, found: Column, found_type: str) -> Column:
+    """An array of ``found``, or an empty one."""
+    return F.when(condition, F.array(found)).otherwise(F.array().cast(f"array<{found_type}>"))
 
 
 def located(text: Column, pattern: str, kind: str, keep: Callable[[Column], Column] | None = None) -> Column:
@@ -48,16 +82,14 @@ def located(text: Column, pattern: str, kind: str, keep: Callable[[Column], Colu
     between = F.split(text, pattern, -1)
     steps = F.zip_with(between, matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
 
-    def step(state: Column, found: Column) -> Column:
-        start = state["at"] + found["gap"]
+    def step(at: Column, found: Column) -> tuple[Column, Column]:
+        start = at + found["gap"]
         end = start + F.coalesce(F.length(found["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
         wanted = found["match"].isNotNull() if keep is None else found["match"].isNotNull() & keep(found["match"])
-        spans = F.when(wanted, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return end, _if(wanted, span, SPAN)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(steps, start, step, lambda state: state["spans"])
+    return in_order(steps, F.lit(0), "int", SPAN, step)
 
 
 def _is_long_value(match: Column) -> Column:
@@ -190,22 +222,48 @@ def find_secrets(
 
     found = docs.withColumn(into, F.struct(base_spans(text).alias("base"), located(text, TOKEN, "random", looks_random).alias("random")))
     base, random = F.col(f"{into}.base"), F.col(f"{into}.random")
-    further = lambda upto, b: F.when(b["start"] <= upto, F.greatest(upto, b["end"])).otherwise(upto)
-    covered = lambda a: F.aggregate(base, a["start"], further) >= a["end"]
-    return found.withColumn(into, F.array_sort(F.concat(base, F.filter(random, lambda a: ~covered(a)))))
+    return found.withColumn(into, F.array_sort(F.concat(base, _not_covered(random, base))))
+
+
+def _not_covered(spans: Column, base: Column) -> Column:
+    """Those of ``spans`` that the spans in ``base`` do not cover from end to end.
+
+    One pass over both, with each of ``spans`` at its end: what begins later cannot cover it."""
+    event = lambda at, order: lambda s: F.struct(s[at].alias("at"), F.lit(order).alias("order"), s.alias("span"))
+    events = F.array_sort(F.concat(F.transform(spans, event("end", 0)), F.transform(base, event("start", 1))))
+
+    def step(run: Column, event: Column) -> tuple[Column, Column]:
+        span, covers = event["span"], event["order"] == 1
+        joins = span["start"] <= run["end"]
+        longer = F.struct(
+            F.when(joins, run["start"]).otherwise(span["start"]).alias("start"),
+            F.when(joins, F.greatest(run["end"], span["end"])).otherwise(span["end"]).alias("end"),
+        )
+        inside = (run["start"] <= span["start"]) & (span["end"] <= run["end"])
+        return F.when(covers, longer).otherwise(run), _if(~covers & ~inside, span, SPAN)
+
+    nowhere = F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end"))
+    return in_order(events, nowhere, "struct<start: int, end: int>", SPAN, step)
 
 
 def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
-    """``text`` with each run of overlapping spans replaced by ``mask``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    """``text`` with each run of overlapping spans replaced by ``mask``.
+
+    In UTF-32 every code point takes four bytes, so a piece is cut out without counting
+    through the text before it.  A byte order mark in front keeps one that is text."""
+
+    def joined(wide: Column) -> Column:
+        cut = lambda start, end: F.substring(wide, start * 4 + 1, (end - start) * 4)
+        piece = lambda start, end: F.decode(F.concat(F.unhex(F.lit("0000FEFF")), cut(start, end)), "UTF-32")
+
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            return F.greatest(at, span["end"]), _if(span["start"] >= at, piece(at, span["start"]), "string")
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        joined = F.when(span["start"] >= state["at"], F.concat(state["text"], before, F.lit(mask))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), joined.alias("text"))
+        before = in_order(spans, F.lit(0), "int", "string", step)
+        last = F.array_max(F.transform(spans, lambda span: span["end"]))
+        return F.array_join(F.array_append(before, piece(last, (F.length(wide) / 4).cast("int"))), mask)
 
-    rest = lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(F.encode(text, "UTF-32"), joined)).otherwise(text)
 
 
 def joined_spans(spans: Column) -> Column:
