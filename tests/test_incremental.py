@@ -55,3 +55,13 @@ def test_commit_is_one_file_and_an_unreadable_log_is_no_empty_one(spark):
     with pytest.raises(Exception) as failure:
         incremental.committed_version(spark, unreadable)
     assert not isinstance(failure.value, AnalysisException) or failure.value.getCondition() != "PATH_NOT_FOUND"
+
+
+def test_many_files_make_few_batches(spark):
+    rows_of = [(f"f{i:03}", f"ADU: 1.0 10.0.0.{i % 7}.5 > 198.18.0.1.80 {i}") for i in range(300)]
+    lines = spark.createDataFrame(rows_of, "path string, line string")
+    files = lines.selectExpr("path", "cast(substr(path, 2) as bigint) as delivery_id", "timestamp'2026-03-02' as arrived_at", "'a' as link", "timestamp'2026-03-02' as hour_start")
+    store = os.path.join(tempfile.mkdtemp(prefix="run-"), "store")
+    final = incremental.incremental_traffic_upsert(spark, lines, files, store)
+    assert 1 < incremental.committed_version(spark, store) <= 12
+    assert rows(final) == rows(totals.host_traffic(records.parse_records(lines.select("line"))))

@@ -30,17 +30,17 @@ def receive_counts(recs: DataFrame) -> DataFrame:
     return _count_by_host(R.receiver_hosts(recs))
 
 
-def _sum_legs(legs: DataFrame) -> DataFrame:
-    return legs.groupBy("host").agg(
+def _sum_legs(legs: DataFrame, *keys: str) -> DataFrame:
+    return legs.groupBy(*keys, "host").agg(
         F.sum("bytes_sent").alias("bytes_sent"),
         F.sum("bytes_received").alias("bytes_received"),
     )
 
 
-def host_traffic(recs: DataFrame) -> DataFrame:
+def host_traffic(recs: DataFrame, *keys: str) -> DataFrame:
     """Bytes sent and received per host over clean records; a one-way host has
-    0 in its other column."""
-    return _sum_legs(R.traffic_legs(recs))
+    0 in its other column.  With ``keys``, kept columns of ``recs``, per their values too."""
+    return _sum_legs(R.traffic_legs(recs, keys), *keys)
 
 
 def cache_traffic(traffic: DataFrame) -> DataFrame:
