@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tracestats.functions import menu as M
 from tracestats.operators import ranking
+from tracestats.session import cut_lineage
 
-POSITION_BLOCK = 10_000
+POSITION_BLOCK = 1_000
 ANSWER_COLUMNS = ("request_id", "position", "host", "bytes_sent", "bytes_received")
 
 
@@ -130,26 +131,51 @@ def _threshold_answers(requests: DataFrame, ranked: DataFrame, choice: int, meas
     return blocks.join(hosts, "block").where(F.col("position") <= F.col("n_at_least")).drop("block", "n_at_least")
 
 
-def interactive_menu_session(requests: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Every answer line of every logged request: top N (1, 2), at least K MB
+def with_question(requests: DataFrame) -> DataFrame:
+    """Requests that can be answered, as ``request_id`` and the ``question`` they ask."""
+    asks = requests.where(F.col("choice").between(1, 5) & M.argument_ok())
+    return asks.select("request_id", F.struct("choice", M.trimmed("argument").alias("argument")).alias("question"))
+
+
+def answers_by_question(asked: DataFrame, traffic: DataFrame) -> DataFrame:
+    """The answer lines of every different question of ``asked``: top N (1, 2), at least K MB
     (3, 4) and host lookups (5), each with its 1-based position.
 
-    ``traffic`` should be cached by the caller (``cache_traffic``): all five
-    request kinds read it."""
+    ``traffic`` should be stored by the caller: all five kinds of question read it."""
+    questions = asked.select("question").distinct().select("question.*", F.col("question").alias("request_id"))
     full = ["host", "bytes_sent", "bytes_received"]
     by_sent = ranking.with_rank(traffic.select(*full), ranking.by_measure("bytes_sent"))
     by_received = ranking.with_rank(traffic.select(*full), ranking.by_measure("bytes_received"))
-    lookups = lookup_hosts_batch(requests, traffic).where("found").select(
+    lookups = lookup_hosts_batch(questions, traffic).where("found").select(
         "request_id", F.lit(1).alias("position"), F.col("ip").alias("host"), "bytes_sent", "bytes_received"
     )
     parts = [
-        _top_answers(requests, traffic, M.TOP_SENDERS, "bytes_sent"),
-        _top_answers(requests, traffic, M.TOP_RECEIVERS, "bytes_received"),
-        _threshold_answers(requests, by_sent, M.SENDERS_AT_LEAST, "bytes_sent"),
-        _threshold_answers(requests, by_received, M.RECEIVERS_AT_LEAST, "bytes_received"),
+        _top_answers(questions, traffic, M.TOP_SENDERS, "bytes_sent"),
+        _top_answers(questions, traffic, M.TOP_RECEIVERS, "bytes_received"),
+        _threshold_answers(questions, by_sent, M.SENDERS_AT_LEAST, "bytes_sent"),
+        _threshold_answers(questions, by_received, M.RECEIVERS_AT_LEAST, "bytes_received"),
         lookups,
     ]
     answers = parts[0].select(*ANSWER_COLUMNS)
     for p in parts[1:]:
         answers = answers.unionByName(p.select(*ANSWER_COLUMNS))
-    return answers.withColumn("position", F.col("position").cast("int"))
+    return answers.withColumn("position", F.col("position").cast("int")).withColumnRenamed("request_id", "question")
+
+
+def answers_by_request(asked: DataFrame, answers: DataFrame, *keys: str) -> DataFrame:
+    """Gives every request the answer lines of its question (and of its ``keys``).
+
+    Few questions are asked again and again and have long answers, so these are dealt out
+    in blocks of ``POSITION_BLOCK`` lines.  ``answers`` should be stored: it is read twice."""
+    n_parts = int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    on = [*keys, "question", "block"]
+    lines = answers.withColumn("block", F.expr(f"(position - 1) div {POSITION_BLOCK}"))
+    wanted = asked.join(lines.select(*on).distinct(), on[:-1]).repartition(n_parts, *on)
+    return wanted.join(lines, on).select(*ANSWER_COLUMNS)
+
+
+def interactive_menu_session(requests: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Every answer line of every logged request.  Each different question is answered once
+    (see :func:`answers_by_question`), then its answer goes to all who asked it."""
+    asked = with_question(requests)
+    return answers_by_request(asked, cut_lineage(answers_by_question(asked, traffic), "answers"))
