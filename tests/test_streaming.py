@@ -153,3 +153,16 @@ def test_a_question_asked_later_sees_more_of_the_trace(spark):
     answers = menu.answer_while_totals_grow(lines, requests, f"{root}/out", f"{root}/ck")
     sent = [r["bytes_sent"] for r in answers.orderBy("request_id").collect()]
     assert len(sent) == 3 and 0 < sent[0] < sent[1] <= sent[2] <= 11_111_111
+
+
+def test_a_question_asked_often_is_answered_once(spark):
+    """Requests and totals made up for the test."""
+    root = tempfile.mkdtemp(prefix="run-")
+    asked = [(i, 1, "2026", 1 + i % 2, " 5") for i in range(50)]
+    spark.createDataFrame(asked, "request_id long, session_id long, asked_at string, choice int, argument string").write.parquet(f"{root}/requests")
+    traffic = spark.createDataFrame([(f"10.0.0.{i}", i, 9 - i) for i in range(9)], stotals.TRAFFIC_SCHEMA)
+    requests = spark.readStream.schema(spark.read.parquet(f"{root}/requests").schema).parquet(f"{root}/requests")
+    answers = menu.answer_requests_stream(requests, lambda: traffic, f"{root}/out", f"{root}/ck")
+    assert answers.count() == 250
+    assert {(r.position, r.host) for r in answers.where("request_id = 4").collect()} == {(p, f"10.0.0.{9 - p}") for p in range(1, 6)}
+    assert spark.read.parquet(f"{root}/out/answers/data/*").count() == 10

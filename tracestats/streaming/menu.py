@@ -11,37 +11,37 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from tracestats.operators import menu
 from tracestats.streaming import runner, totals
 
 POLL_SECONDS = 0.5
 
-ANSWER_SCHEMA = StructType(
-    [
-        StructField("request_id", LongType()),
-        StructField("position", IntegerType()),
-        StructField("host", StringType()),
-        StructField("bytes_sent", LongType()),
-        StructField("bytes_received", LongType()),
-    ]
-)
+QUESTION = "batch bigint, question struct<choice: int, argument: string>"
+ASKED_SCHEMA = f"request_id bigint, {QUESTION}"
+ANSWER_SCHEMA = f"{QUESTION}, position int, host string, bytes_sent bigint, bytes_received bigint"
 
 
 def answer_requests_stream(
     requests: DataFrame, current_totals: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Answers every streamed request batch against ``current_totals()`` as it
-    stands when the batch runs; each batch's answers are committed once."""
+    stands when the batch runs; each batch's answers are committed once.
+
+    A batch stores the answer to each different question once, beside the requests that
+    asked it; reading the result gives every request its answer lines."""
     spark = requests.sparkSession
-    answers = runner.BatchOutputs(out_dir)
+    asked, answers = runner.BatchOutputs(f"{out_dir}/asked"), runner.BatchOutputs(f"{out_dir}/answers")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        answers.write(menu.interactive_menu_session(batch, current_totals()), batch_id)
+        number = F.lit(batch_id).cast("bigint")
+        questions = menu.with_question(batch).withColumn("batch", number)
+        asked.write(questions, batch_id)
+        answers.write(menu.answers_by_question(questions, current_totals()).withColumn("batch", number), batch_id)
 
     runner.run(requests, answer, checkpoint_dir, "append")
-    return answers.read_all(spark, ANSWER_SCHEMA).select(*menu.ANSWER_COLUMNS)
+    return menu.answers_by_request(asked.read_all(spark, ASKED_SCHEMA), answers.read_all(spark, ANSWER_SCHEMA), "batch")
 
 
 def answer_while_totals_grow(lines: DataFrame, requests: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
