@@ -92,3 +92,14 @@ def test_pagerank_on_trace_within_tolerance(spark):
     got = {r.host: r.rank for r in graph.host_pagerank(recs).collect()}
     assert set(got) == set(want)
     assert all(abs(got[h] - want[h]) <= 1e-3 * want[h] for h in want)
+
+
+def test_ranks_between_clients_and_servers_settle_in_few_rounds(spark, lines_df):
+    """Made-up clients that talk to two servers only, where plain rounds swing for long."""
+    lines = [f"ADU: 1.0 10.0.0.{i}.5 {'<>'[i % 3 > 0]} 198.18.0.{1 + i % 2}.80 1" for i in range(40)]
+    lines += [f"ADU: 1.0 10.0.0.{i}.5 < 198.18.0.{1 + i % 2}.80 1" for i in range(40)]
+    recs = records.parse_records(lines_df(lines))
+    roles = records.with_roles(records.clean_records(recs)).select("sender", "receiver").collect()
+    want = dense_pagerank([(r.sender, r.receiver) for r in roles])
+    got = {r.host: r.rank for r in graph.host_pagerank(recs, max_iterations=15).collect()}
+    assert set(got) == set(want) and all(abs(got[h] - want[h]) <= 1e-3 * want[h] for h in want)
