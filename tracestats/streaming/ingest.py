@@ -1,9 +1,9 @@
 """Stateless streaming ingest: typed clean records and a quarantine.
 
-Each micro-batch is read and parsed once and split in two: clean records go
-on to the record table, refused lines with their reason to the quarantine.
-Both tables are per-batch folders with a commit log (see
-:class:`tracestats.streaming.runner.BatchOutputs`), so a batch replayed after
+Each micro-batch is read, parsed and written once: clean records with their typed
+fields, refused lines with their text and reason.  The record table and the quarantine
+are the two parts of what is stored, so one commit makes both visible.  Batches have
+folders with a commit log (see :class:`tracestats.streaming.runner.BatchOutputs`), so a batch replayed after
 a restart neither loses nor repeats rows, and the checkpoint's offset log
 makes sure no file is skipped.
 """
@@ -11,50 +11,30 @@ makes sure no file is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from tracestats.operators import records
 from tracestats.streaming import runner
 
 CLEAN_COLUMNS = ("path", "line_no", "sender", "receiver", "n_bytes")
 QUARANTINE_COLUMNS = ("path", "line_no", "line", "reject_reason")
-
-
-CLEAN_SCHEMA = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("line_no", LongType()),
-        StructField("sender", StringType()),
-        StructField("receiver", StringType()),
-        StructField("n_bytes", LongType()),
-    ]
-)
-QUARANTINE_SCHEMA = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("line_no", LongType()),
-        StructField("line", StringType()),
-        StructField("reject_reason", StringType()),
-    ]
+STORED_SCHEMA = (
+    "path string, line_no bigint, sender string, receiver string, n_bytes bigint, line string, reject_reason string"
 )
 
 
 def _ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> tuple[DataFrame, DataFrame]:
-    clean_out = runner.BatchOutputs(f"{out_dir}/records")
-    quarantine_out = runner.BatchOutputs(f"{out_dir}/quarantine")
-    keep = ("path", "line_no")
+    stored = runner.BatchOutputs(out_dir)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        parsed = records.with_roles(records.parse_records(batch, keep=keep)).persist()
-        try:
-            quarantine_out.write(records.rejected_lines(parsed, keep=keep), batch_id)
-            clean_out.write(records.clean_records(parsed).select(*CLEAN_COLUMNS), batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = records.with_roles(records.parse_records(batch, keep=("path", "line_no")))
+        clean = {c: F.when(records.is_clean(), F.col(c)) for c in CLEAN_COLUMNS[2:]}
+        refused = F.when(~records.is_clean(), F.col("line"))
+        stored.write(parsed.select("path", "line_no", *[v.alias(c) for c, v in clean.items()], refused.alias("line"), "reject_reason"), batch_id)
 
     runner.run(lines, split, checkpoint_dir, "append")
-    spark = lines.sparkSession
-    return clean_out.read_all(spark, CLEAN_SCHEMA), quarantine_out.read_all(spark, QUARANTINE_SCHEMA)
+    both = stored.read_all(lines.sparkSession, STORED_SCHEMA)
+    return both.where(records.is_clean()).select(*CLEAN_COLUMNS), both.where(~records.is_clean()).select(*QUARANTINE_COLUMNS)
 
 
 def streaming_quarantine(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
