@@ -66,3 +66,9 @@ def test_steady_host_and_silent_hours_are_flagged(lines_df):
     flagged = profiles.hourly_volume_anomalies(records.parse_records(lines_df(lines), with_time=True))
     rows = {(r.hour_start.hour, r.kind, r.n_bytes) for r in flagged.where(F.col("host") == "10.0.0.6").collect()}
     assert rows == {(9, "spike", 50_000_000), (15, "drop", 0)}
+
+
+def test_features_are_computed_once(lines_df):
+    recs = records.parse_records(lines_df([line(i, f"10.0.0.{i}", "198.18.0.10", 100 * i) for i in range(1, 9)]), with_time=True)
+    plan = profiles.host_traffic_clusters(recs, k=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftOuter" not in plan

@@ -114,7 +114,8 @@ def host_traffic_clusters(recs: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     is ``scanner`` when its hosts meet a new peer on most records (fan-out
     at least 0.8); otherwise a cluster is ``server`` when its hosts send more
     than they receive (answers outweigh requests), and ``client`` if not."""
-    feats = _model_features(host_features(recs))
+    # Written once: scaling, training and naming the clusters all read the features.
+    feats = cut_lineage(_model_features(host_features(recs)), "host_features")
     cols = list(MODEL_COLUMNS)
     pipeline = Pipeline(
         stages=[
