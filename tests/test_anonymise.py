@@ -50,7 +50,9 @@ def test_only_the_hosts_of_a_line_change(spark):
     frame = spark.createDataFrame([row[:3] for row in lines], "path string, line_no long, line string")
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "copy")
     want = sorted((path, at, new) for path, at, _, new in lines if new)
-    assert sorted(map(tuple, jobs.anonymised_trace_job(frame, "k", out).collect())) == want
+    copy = jobs.anonymised_trace_job(frame, "k", out)
+    assert sorted(map(tuple, copy.collect())) == want
+    assert "Python" not in copy._jdf.queryExecution().toString()  # hosts are renamed once, for text and rows
     written = text.read_numbered_trace(spark, out, "trace").select("path", "line").collect()
     assert sorted(map(tuple, written)) == sorted((path, new) for path, _, new in want)
     with pytest.raises(ValueError):

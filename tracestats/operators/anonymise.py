@@ -48,7 +48,8 @@ def pseudonym_column(host: Column, key: str) -> Column:
     def named(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         stand_in = lru_cache(CACHED_HOSTS)(partial(pseudonym, secret))
         for hosts in batches:
-            yield hosts.map(stand_in)
+            codes, different = pd.factorize(hosts)
+            yield pd.Series([stand_in(host) for host in different], dtype=object).take(codes)
 
     return named(host)
 

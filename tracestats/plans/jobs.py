@@ -152,7 +152,8 @@ def text_trace_ingest_job(
 def anonymised_trace_job(lines: DataFrame, key: str, out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Writes a copy of the trace with pseudonyms for hosts as text files, one folder per
     trace file, and returns its rows (path, line_no, line)."""
-    copy = anonymise.anonymised_trace(lines, key)
+    # Stored once: the text and the returned rows share the work of renaming.
+    copy = cut_lineage(anonymise.anonymised_trace(lines, key), "anonymised")
     text.write_trace(copy, out_path, mode)
     return copy
 
