@@ -10,6 +10,7 @@ import pytest
 
 from tracestats.operators import archive, load_changes, periods, seen_hosts
 from tracestats.plans import jobs
+from tracestats.sources import text
 
 DAY = dt.date(2023, 11, 14)
 START = 1_699_920_000  # the day's first second, UTC
@@ -145,3 +146,21 @@ def test_archive_places_run_on_over_the_seconds_of_an_hour(spark):
         hour = list(hour)
         assert [r[1] for r in hour] == list(range(1, len(hour) + 1))
         assert [r[2] for r in hour] == sorted(r[2] for r in hour)
+
+
+def test_archive_places_come_from_stored_order(spark):
+    rows = [("a", "f1", k, "x", 1_000_000 * (k % 7)) for k in range(40)] * 2
+    placed = archive.placed_by_hour(spark.createDataFrame(rows, "link string, path string, line_no long, line string, at long"))
+    assert sorted(r["line_no"] for r in placed.collect()) == list(range(1, 41))
+    # Only the lines' counts are shuffled once the lines are stored; the lines would need a sort.
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan and "RepartitionByExpression" not in plan
+
+
+def test_hourly_text_is_read_back_as_written(spark, tmp_path):
+    at = dt.datetime(2023, 11, 14, 5)
+    rows = [(link, at, 1, "f", k, line) for link in ("007", "", "a/b") for k, line in enumerate(["x ", "", "y\r"])]
+    lines = spark.createDataFrame(rows, "link string, hour_start timestamp, at long, path string, line_no long, line string")
+    text.write_hourly_lines(lines, str(tmp_path / "lines"))
+    got = text.read_hourly_lines(spark, str(tmp_path / "lines")).select("link", "hour_start", "line")
+    assert sorted(map(tuple, got.collect())) == sorted((r[0], r[1], r[5]) for r in rows)

@@ -167,9 +167,15 @@ def hourly_archive_job(
     of the same lines with their places and times; ``out_path/quarantine`` the lines without
     a usable time or link, with their old path and line number.  Returns the last two."""
     spark = lines.sparkSession
-    known = cut_lineage(archive.lines_with_link(lines, files), "archive")
-    archive.placed_by_hour(known.where(archive.is_archived())).write.mode(mode).parquet(f"{out_path}/index")
+    known = archive.lines_with_link(lines, files)
+
+    def as_text(ordered: DataFrame) -> DataFrame:
+        text.write_hourly_lines(ordered, f"{out_path}/lines", mode)
+        return text.read_hourly_lines(spark, f"{out_path}/lines").withColumn("at", archive.record_time())
+
+    # The text is in order, so the index is read off it instead of sorting the lines again.
+    archive.placed_by_hour(known.where(archive.is_archived()), as_text).write.mode(mode).parquet(f"{out_path}/index")
+    refused = known.where(~archive.is_archived()).select("path", "line_no", "line").dropDuplicates(["path", "line_no"])
+    refused.write.mode(mode).parquet(f"{out_path}/quarantine")
     index = spark.read.parquet(f"{out_path}/index")
-    text.write_hourly_lines(index, f"{out_path}/lines", mode)
-    known.where(~archive.is_archived()).select("path", "line_no", "line").write.mode(mode).parquet(f"{out_path}/quarantine")
     return index, spark.read.parquet(f"{out_path}/quarantine")
