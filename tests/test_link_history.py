@@ -137,6 +137,19 @@ def test_archive_puts_late_and_repeated_lines_in_their_hour(spark, files, tmp_pa
     assert b"".join(p.read_bytes() for p in parts).decode() == "".join(f"{line}\n" for link, at, _, line in want[:4])
 
 
+def test_the_time_of_a_line_is_read_without_splitting_it(spark, files):
+    times = {
+        None: None, "": None, "ADU: 12 a > b": 12_000_000, "ADU: 12 a > ": None, "ADU: 12 a >  b": 12_000_000, " 12.5 a > b ": 12_500_000,
+        "ADU: 0000000012.000001 a > \n": 12_000_001, "ADU: 9999999999.999999 a > b 1": 9_999_999_999_999_999, "ADU: 12345678901 a > b": None,
+        "ADU:  12 a > b": None, "ADU: 1.1234567 a > b": None, "ADU: 12. a > b": None, "ADU: -12 a > b": None, "ADU: 12\t a > b": None,
+    }
+    lines = spark.createDataFrame([("f1", k, line) for k, line in enumerate(times)], LINES)
+    known = archive.lines_with_link(lines, files)
+    assert {r["line"]: r["at"] for r in known.collect()} == times
+    # The time is worked out again for each filter on it, so it has to be cheap.
+    assert "split(" not in known.where(archive.is_archived())._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_archive_places_run_on_over_the_seconds_of_an_hour(spark):
     chance = random.Random(5)
     rows = [("a", f"f{chance.randint(1, 3)}", k, "x", chance.randint(0, 7_200 * 4) * 250_000) for k in range(3_000)]
