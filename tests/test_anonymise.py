@@ -57,3 +57,9 @@ def test_only_the_hosts_of_a_line_change(spark):
     assert sorted(map(tuple, written)) == sorted((path, new) for path, _, new in want)
     with pytest.raises(ValueError):
         anonymised_trace(frame, "")
+
+
+def test_both_hosts_of_a_line_are_renamed_in_one_pass(spark):
+    frame = spark.createDataFrame([], "path string, line_no long, line string")
+    plan = anonymised_trace(frame, "k")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1, plan

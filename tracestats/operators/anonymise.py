@@ -9,8 +9,7 @@ keyed digest of the octets before it.
 from __future__ import annotations
 
 import hmac
-from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,6 +27,7 @@ def _flips(key: bytes, octets_before: str) -> int:
     return int.from_bytes(hmac.digest(key, octets_before.encode(), "sha512"))
 
 
+@lru_cache(CACHED_HOSTS)
 def pseudonym(key: bytes, host: str) -> str:
     """The IPv4 address that stands for ``host`` under ``key``."""
     before, octets = "", []
@@ -41,15 +41,16 @@ def pseudonym(key: bytes, host: str) -> str:
 
 
 def pseudonym_column(host: Column, key: str) -> Column:
-    """Pseudonyms of a column of IPv4 addresses.  The key does not show in query plans."""
+    """Pseudonyms of a column of IPv4 addresses.  The key does not show in query plans.
+
+    Several such columns of a frame are worked out in one exchange with Python, which
+    Spark does not do for functions over iterators of batches."""
     secret = key.encode()
 
     @F.pandas_udf("string")
-    def named(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        stand_in = lru_cache(CACHED_HOSTS)(partial(pseudonym, secret))
-        for hosts in batches:
-            codes, different = pd.factorize(hosts)
-            yield pd.Series([stand_in(host) for host in different], dtype=object).take(codes)
+    def named(hosts: pd.Series) -> pd.Series:
+        codes, different = pd.factorize(hosts)
+        return pd.Series([pseudonym(secret, host) for host in different], dtype=object).take(codes)
 
     return named(host)
 
